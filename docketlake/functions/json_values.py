@@ -1,0 +1,32 @@
+"""Strict JSON as Spark variants."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from docketlake.functions.text import as_column, null_if_missing
+
+END_MARK = "end-5f0c1d7e9b"
+
+
+def parse_strict_json(text: Column | str) -> Column:
+    """The text as a variant; null if it is missing or not exactly one JSON value.
+
+    Spark stops reading after the first value and would accept trailing text. So the text is parsed
+    as the first element of an array, and counts only if the end mark comes out as the second.
+    """
+    wrapped = F.concat(F.lit("["), null_if_missing(text), F.lit(f',"{END_MARK}"]'))
+    pair = F.try_parse_json(wrapped).cast("array<variant>")
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == END_MARK), F.get(pair, 0))
+
+
+def json_elements(value: Column | str) -> Column:
+    """The elements of a JSON array, or any other JSON value as an array of one; null stays null."""
+    value = as_column(value)
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("array<variant>"), F.array(value)))
+
+
+def json_text(value: Column | str, key: str) -> Column:
+    """A top-level key as text; null if the key is absent or the value is not an object."""
+    return F.try_variant_get(value, f'$["{key}"]', "string")

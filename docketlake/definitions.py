@@ -1,7 +1,7 @@
 """What the queries return, stated a second time as plain DuckDB SQL, to test the Spark jobs against.
 
 The statements lie in the ``sql`` folders beside the jobs. A line ``-- uses: a, b`` makes the results
-of ``a.sql`` and ``b.sql`` available under those names.
+of ``a.sql`` and ``b.sql`` available under those names, and ``-- inline: a`` stands for all of ``a``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,6 @@ def _used_by(name: str) -> list[str]:
 
 def definition(name: str) -> str:
     """One self-contained statement over the input tables."""
-    statement = _FILES[name].read_text()
+    statement = re.sub(r"-- inline: (\w+)", lambda other: definition(other[1]), _FILES[name].read_text())
     steps = ",\n".join(f"{used} AS (\n{_FILES[used].read_text()})" for used in _used_by(name))
     return f"WITH {steps}\nSELECT * FROM (\n{statement})" if steps else statement

@@ -1,32 +1,50 @@
-"""Strict JSON as Spark variants."""
+"""Strict JSON that holds either one value or an array of them."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketlake.functions.text import as_column, null_if_missing
+from docketlake.functions.text import null_if_missing
 
-END_MARK = "end-5f0c1d7e9b"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_END_MARK = "end-5f0c1d7e9b"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def parse_strict_json(text: Column | str) -> Column:
-    """The text as a variant; null if it is missing or not exactly one JSON value.
+def json_elements(text: Column | str, element_type: str = "string") -> Column:
+    """The elements of a JSON array, or any other JSON value as an array of one.
 
-    Spark stops reading after the first value and would accept trailing text. So the text is parsed
-    as the first element of an array, and counts only if the end mark comes out as the second.
+    Null if the text is missing, is not exactly one JSON value, or has an element of another type.
+    Spark stops reading after the first value and would accept trailing text. So an end mark is put
+    behind the text, which counts only if the mark comes out as the very next value.
     """
-    wrapped = F.concat(F.lit("["), null_if_missing(text), F.lit(f',"{END_MARK}"]'))
-    pair = F.try_parse_json(wrapped).cast("array<variant>")
-    return F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == END_MARK), F.get(pair, 0))
-
+    text = null_if_missing(text)
+    is_array = text.rlike(r"\A\s*\[")
+    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.concat(F.lit('{"values":['), as_array, F.lit(f'],"{_END_MARK}":true}}'))
+    parsed = F.from_json(wrapped, f"values array<array<{element_type}>>, `{_END_MARK}` boolean, fault string", _STRICT)
+    elements = F.get(parsed["values"], 0)
+    is_one_value = (F.array_size(parsed["values"]) == 1) & (is_array | (F.array_size(elements) == 1))
+    return F.when(parsed[_END_MARK] & parsed["fault"].isNull() & is_one_value, elements)
 
-def json_elements(value: Column | str) -> Column:
-    """The elements of a JSON array, or any other JSON value as an array of one; null stays null."""
-    value = as_column(value)
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast("array<variant>"), F.array(value)))
 
+def json_objects(text: Column | str, keys: Sequence[str]) -> Column:
+    """``json_elements`` as structs of the given keys; an element that is not an object is null.
 
-def json_text(value: Column | str, key: str) -> Column:
-    """A top-level key as text; null if the key is absent or the value is not an object."""
-    return F.try_variant_get(value, f'$["{key}"]', "string")
+    Of a repeated key the last counts. A number stays as written; a list or object gives compact JSON.
+    """
+    # Unless it is quoted, Spark passes a number through a double: 12345678.90 becomes 1.23456789E7.
+    text = F.regexp_replace(text, rf'("(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    record = f"struct<{', '.join(f'`{key}` string' for key in keys)}>"
+    # Only texts with other elements than objects are taken apart one by one. Emptying their strings
+    # tells an object from a string that merely spells one.
+    outlines = json_elements(F.regexp_replace(text, _JSON_STRING, '""'))
+    one_by_one = F.zip_with(
+        json_elements(text), outlines, lambda element, outline: F.when(outline.startswith("{"), F.from_json(element, record))
+    )
+    return F.coalesce(json_elements(text, record), one_by_one)

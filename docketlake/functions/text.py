@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
@@ -29,13 +30,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def null_if_missing(text: Column | str, *, keep_empty: bool = False) -> Column:
     """Null for the exact text ``NA`` and, unless ``keep_empty``, for ``''``. Nothing is trimmed."""
-    text = as_column(text)
-    return F.when(text != MISSING_MARK if keep_empty else ~text.isin(MISSING_MARK, ""), text)
+    present = F.nullif(text, F.lit(MISSING_MARK))
+    return present if keep_empty else F.nullif(present, F.lit(""))
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether the text holds one of the words; false for null."""
-    return F.coalesce(any_of(text.contains(word) for word in words), F.lit(False))
+    return F.coalesce(F.rlike(text, F.lit("|".join(map(re.escape, words)) or "(?!)")), F.lit(False))
 
 
 def loose_spelling(text: Column | str) -> Column:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.hashing import sample_bucket
-from docketlake.operators.frames import materialize_measured
+from docketlake.operators.frames import materialize
+from docketlake.session import scratch_path
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_PERCENT = 20
@@ -33,27 +35,38 @@ def token_set(*lists: Column) -> Column:
 
 
 def classify(rows: DataFrame, label: str, *, penalty: float) -> DataFrame:
-    """Fit a logistic regression to the ``tokens`` of the train ``split``; give every row ``predicted`` and ``confidence``.
+    """Learn ``label`` from the ``tokens`` of the train ``split``; give every row ``predicted`` and ``confidence``.
 
-    The model weighs the most frequent tokens, so its size does not grow with the input. The higher the
-    ``penalty``, the more rows it takes for a token to gain weight.
+    The model is a logistic regression over the most frequent tokens, so its size does not grow with
+    the input. The higher the ``penalty``, the more rows it takes for a token to gain weight.
     """
     kept = rows.drop("tokens").columns
-    train, measured = materialize_measured(rows.where(F.col("split") == TRAIN).select(label, "tokens"), rows=F.count("*"))
-    labels = train.agg(F.sort_array(F.collect_set(label))).first()[0]
-    if len(labels) < 2:
-        predicted, confidence = (labels[0], 1.0) if labels else (None, None)
-        return rows.select(*kept, F.lit(predicted).cast("string").alias("predicted"), F.lit(confidence).cast("double").alias("confidence"))
+    train = materialize(rows.where(F.col("split") == TRAIN).select(F.col(label).alias("label"), "tokens"))
+    size, labels = train.agg(F.count("*"), F.sort_array(F.collect_set("label"))).first()
+    if not labels:
+        return rows.selectExpr(*kept, "string(null) AS predicted", "double(null) AS confidence")
+    if len(labels) == 1:
+        return rows.select(*kept, F.lit(labels[0]).alias("predicted"), F.lit(1.0).alias("confidence"))
 
+    model = _fit(train.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1), penalty / size)
+    # Sums over partitions differ in their last bits from run to run; four decimals don't show that.
+    chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.round(chance, 4))
+    best = F.array_max("chances")
+    predicted = F.element_at(F.lit(labels), F.array_position("chances", best).cast("int"))
+    scored = model.transform(rows).select(*kept, chances.alias("chances"))
+    return scored.select(*kept, predicted.alias("predicted"), best.alias("confidence"))
+
+
+def _fit(train: DataFrame, regularization: float) -> PipelineModel:
     counts = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
     vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
     features = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
-    examples = features.transform(train).withColumn("index", F.array_position(F.lit(labels), F.col(label)) - 1)
     regression = LogisticRegression(
-        labelCol="index", family="multinomial", regParam=penalty / measured["rows"], standardization=False, maxIter=TRAINING_PASSES
-    )
-    # Sums over partitions differ in their last bits from run to run; four decimals don't show that.
-    chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.round(chance, 4))
-    scored = regression.fit(examples).transform(features.transform(rows)).select(*kept, chances.alias("chances"))
-    best = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.select(*kept, F.element_at(F.lit(labels), best).alias("predicted"), F.array_max("chances").alias("confidence"))
+        family="multinomial", regParam=regularization, standardization=False, maxIter=TRAINING_PASSES
+    ).fit(features.transform(train))
+    if regression.numClasses == 2:
+        # A two-class training summary holds the session, which cannot be sent to tasks. Saving drops it.
+        path = scratch_path(train.sparkSession, "model")
+        regression.save(path)
+        regression = LogisticRegressionModel.load(path)
+    return PipelineModel([features, regression])

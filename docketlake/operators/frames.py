@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketlake.functions.text import all_of
-from docketlake.session import scratch_path, shared_folder
+from docketlake.session import run_together, scratch_path, shared_folder
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -40,12 +40,21 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on shared columns in which null equals null."""
+    """An inner, left, semi or anti join on shared columns in which null equals null.
+
+    Spark splits a hot key only if both sides come straight from a shuffle. Null-safe keys shuffle a
+    side anew even if it was just grouped by them, so this is also the way to join rows to an aggregate.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def left_join_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join whose right side may have hot keys, which Spark splits in inner joins only. Reads both twice."""
+    return union_all([left.join(right, key), join_null_safe(left, right.select(key).dropna().distinct(), [key], "left_anti")])
+
+
 def write_parquet(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:
     """Write to a new folder and return the aggregates ``measures``, taken during the same pass."""
     observation = Observation()
@@ -64,14 +73,16 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, where they outlive any executor.
-
-    Later joins see the table's true size. They can also split hot keys against it, which Spark
-    cannot do against an aggregate that is computed in the same stage as the join.
-    """
+    """Compute the rows once, into the shared folder. They outlive any executor, and joins see their true size."""
     return materialize_measured(rows)[0]
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at once."""
+    actions = {str(index): partial(materialize, frame) for index, frame in enumerate(frames)}
+    return list(run_together(frames[0].sparkSession, actions).values())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix the rows and their partitioning in the shared folder."""
     shared_folder(rows.sparkSession)
@@ -80,4 +91,4 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows. Unlike a window, no group has to fit one task."""
-    return join_null_safe(rows, materialize(rows.groupBy(*keys).agg(*aggregates)), keys)
+    return join_null_safe(rows, rows.groupBy(*keys).agg(*aggregates), keys)

@@ -6,12 +6,13 @@ folder, which keeps plans short and lets a walk outlive its executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import materialize, materialize_measured, union_all
+from docketlake.operators.frames import join_null_safe, materialize, materialize_measured, union_all
 
 ENDS = ["source", "target"]
 
@@ -21,19 +22,25 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ENDS).distinct()
 
 
-def shortest_paths(edges: DataFrame, not_through: Sequence[str] = ()) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, *, starts: Sequence[str] = (), max_depth: float = math.inf, not_through: Sequence[str] = ()
+) -> DataFrame:
     """``source``, ``target`` and the least ``depth`` for all different nodes that a path connects.
 
     A pass extends only the longest paths known. While those are few, as along chains, it extends them
     by whole known paths and so doubles the depth reached. Where paths fan out it adds single edges,
-    which finds each pair far fewer times. Paths may start or end at the nodes ``not_through``.
+    which finds each pair far fewer times.
+
+    With ``starts``, only paths from those nodes are walked. Paths may begin or end at the nodes
+    ``not_through``, but not cross them.
     """
     steps, measured = materialize_measured(simple_edges(edges).withColumn("depth", F.lit(1)), longest=F.count("*"))
     edge_count = measured["longest"]
-    found, reached = [steps], 1
-    while measured["longest"]:
+    found, reached = [steps.where(F.col("source").isin(list(starts))) if starts else steps], 1
+    while measured["longest"] and reached < max_depth:
         known = union_all(found)
-        onward, stride = (known, reached) if measured["longest"] <= 2 * edge_count else (steps, 1)
+        can_double = not starts and measured["longest"] <= 2 * edge_count and 2 * reached <= max_depth
+        onward, stride = (known, reached) if can_double else (steps, 1)
         longest = found[-1].where((F.col("depth") == reached) & ~F.col("target").isin(list(not_through)))
         longer = (
             longest.select("source", F.col("target").alias("via"))
@@ -92,7 +99,8 @@ def dependency_levels(edges: DataFrame) -> DataFrame:
     while measured["edges"] not in (0, edges_before):
         passes.append(waiting.select("target", F.lit(len(passes) + 1).alias("level")))
         edges_before = measured["edges"]
-        still_waiting = waiting.join(waiting.select(F.col("target").alias("source")), "source", "left_semi")
+        unbuilt = waiting.select(F.col("target").alias("source")).distinct()
+        still_waiting = join_null_safe(waiting, unbuilt, ["source"], "left_semi")
         waiting, measured = materialize_measured(still_waiting, edges=F.count("*"))
     return (
         union_all([*passes, waiting.select("target", F.lit(None).cast("int").alias("level"))])

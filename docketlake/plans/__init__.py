@@ -1,7 +1,7 @@
 """The jobs and reports, by subject.
 
-Each subject's ``queries`` module runs them over a folder of tables as ``query(spark, data_dir)``.
-A query that stores results does so in a scratch warehouse and leaves ``data_dir`` as it is.
+Each subject's ``queries`` module runs them as ``query(spark, data_dir)`` over a folder of tables or a
+warehouse. A query that stores results does so in a scratch warehouse and leaves ``data_dir`` as it is.
 """
 
 from datetime import datetime

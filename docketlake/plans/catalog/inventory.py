@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import any_of
-from docketlake.operators.frames import materialize
+from docketlake.operators.frames import join_null_safe
 from docketlake.sources.warehouse import Replace, Warehouse
 
 COLUMN_KEY = ["asset", "column_name"]
@@ -104,8 +104,8 @@ def merge_crawls(stored: DataFrame, crawls: DataFrame, *, mark_deleted: bool = F
     both = kept.join(seen, COLUMN_KEY, "full")
     is_vanished = F.lit(False)
     if mark_deleted:
-        present = materialize(crawls.select("asset", F.lit(True).alias("is_present")).distinct())
-        both, is_vanished = both.join(present, "asset", "left"), F.col("is_present").isNull()
+        present = crawls.select("asset", F.lit(True).alias("is_present")).distinct()
+        both, is_vanished = join_null_safe(both, present, ["asset"], "left"), F.col("is_present").isNull()
     is_stale = F.col("crawled").isNull() | (F.col("crawled.last_seen") < F.col("stored.last_seen"))
     change = (
         F.when(F.col("stored").isNull(), "added")

@@ -17,18 +17,17 @@ from docketlake.plans.catalog import inventory, learning, lineage, refresh, sens
 from docketlake.plans.court import curation, verification
 from docketlake.plans.governance.model import distributions
 from docketlake.sources.schemas import RECORD_COLUMNS, ROW_KEYS
-from docketlake.sources.tables import TableFolder
-from docketlake.sources.warehouse import Warehouse
+from docketlake.sources.warehouse import Warehouse, open_tables
 
 _COUNTS = ["row_count", "null_count", "distinct_count"]
 
 
 def _latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.latest_crawl(TableFolder(spark, data_dir)["catalog_inventory"])
+    return inventory.latest_crawl(open_tables(spark, data_dir)["catalog_inventory"])
 
 
 def _query_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["query_log"]
+    return open_tables(spark, data_dir)["query_log"]
 
 
 def refresh_court_catalog(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -93,7 +92,7 @@ def learn_column_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_source_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable sample of the landing table that the court catalog job profiles."""
     key, percent = refresh.COURT_SAMPLES["source_data"]
-    sample = sample_percent(TableFolder(spark, data_dir)["source_data"], key, percent)
+    sample = sample_percent(open_tables(spark, data_dir)["source_data"], key, percent)
     return sample.select(key, sample_bucket(key).alias("bucket"), *sample.drop(key).columns)
 
 
@@ -112,17 +111,17 @@ def sample_example_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of every text column of the landing table."""
-    return profiling.text_profile(TableFolder(spark, data_dir)["source_data"].select(*RECORD_COLUMNS))
+    return profiling.text_profile(open_tables(spark, data_dir)["source_data"].select(*RECORD_COLUMNS))
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts and length quartiles of every text column of the landing table."""
-    return profiling.approx_text_profile(TableFolder(spark, data_dir)["source_data"].select(*RECORD_COLUMNS))
+    return profiling.approx_text_profile(open_tables(spark, data_dir)["source_data"].select(*RECORD_COLUMNS))
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, deviation and exact quartiles of every column that measures something."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return profiling.integer_profile(
         {
             "file_load_metadata": tables["file_load_metadata"].select("file_size_bytes", "rows_loaded"),

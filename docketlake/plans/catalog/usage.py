@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.dates import timestamp_literal
-from docketlake.operators.frames import materialize, union_all
+from docketlake.operators.frames import join_null_safe, union_all
 from docketlake.operators.profiling import QUANTILE_ACCURACY, approx_distinct
 from docketlake.operators.ranking import with_rank
 from docketlake.plans.catalog.sensitivity import sensitive_assets
@@ -77,7 +77,7 @@ def sensitive_readers(crawl: DataFrame, log: DataFrame, now: datetime, days: int
         .groupBy("user_name", "asset")
         .agg(F.count("*").alias("queries"), F.max("executed_at").alias("last_read"))
     )
-    return readers.join(materialize(sensitive_assets(crawl)), "asset").select(*readers.columns, "tags")
+    return join_null_safe(readers, sensitive_assets(crawl), ["asset"])
 
 
 def unread_assets(

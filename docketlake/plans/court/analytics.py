@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import five_digit_zip, null_if_missing, tidy
-from docketlake.operators.frames import materialize, with_group_summary
+from docketlake.operators.frames import join_null_safe, materialize, materialize_together, with_group_summary
 from docketlake.operators.ranking import top_per_group
 from docketlake.plans.court.routing import DEBT, EVICTION
 
@@ -71,10 +71,12 @@ def serial_evictions(cases: DataFrame, plaintiffs: DataFrame, defendants: DataFr
         .groupBy("row_id")
         .agg(F.min("file_date").alias("filed"))
     )
-    sued = materialize(_party_names(defendants, "defendant").join(materialize(filings), "row_id"))
+    sued, suing = materialize_together(
+        join_null_safe(_party_names(defendants, "defendant"), filings, ["row_id"]),
+        _party_names(plaintiffs, "plaintiff"),
+    )
     sued_again = with_group_summary(sued, ["defendant"], F.count("*").alias("times")).where("times > 1").drop("times")
-    widths = materialize(sued_again.groupBy("row_id").agg(F.count("*").alias("width")))
-    suing = materialize(_party_names(plaintiffs, "plaintiff").join(widths, "row_id"))
+    suing = materialize(join_null_safe(suing, sued_again.groupBy("row_id").agg(F.count("*").alias("width")), ["row_id"]))
     pairs = (
         with_group_summary(suing, ["plaintiff"], F.max_by("row_id", F.struct("width", "row_id")).alias("widest"))
         .where(F.col("row_id") != F.col("widest"))

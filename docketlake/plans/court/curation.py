@@ -42,6 +42,12 @@ FINAL_TABLES = {
 }
 
 
+def final_table(tables: Tables, subject: str) -> DataFrame:
+    """The final ``cases``, ``defendants`` or ``plaintiffs``: as stored, or else computed from the landed rows."""
+    name = f"final_{subject}"
+    return tables[name] if name in tables else FINAL_TABLES[name](tables)
+
+
 def replace_final_tables(warehouse: Warehouse, names: Sequence[str] = tuple(FINAL_TABLES)) -> dict[str, int]:
     """Replace the named final tables and the quarantine of rows whose id is not an integer."""
     return warehouse.write(

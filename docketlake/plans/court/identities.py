@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.functions.hashing import derived_uuid, fingerprint
+from docketlake.functions.hashing import derived_uuid
 from docketlake.functions.text import five_digit_zip, null_if_missing, tidy
 from docketlake.operators.frames import materialize, union_all, with_group_summary
 from docketlake.operators.graph import connected_components
@@ -35,9 +35,11 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 
 
 def _plain_words(text: Column) -> Column:
-    """Upper-case words without accents or punctuation."""
-    unmarked = F.translate(F.upper(text), f"{_ACCENTED}ØŁ.'’", f"{_UNACCENTED}OL")
-    return F.trim(F.regexp_replace(F.replace(unmarked, F.lit("&"), F.lit(" AND ")), r"[^\p{L}\p{N}]+", " "))
+    """An upper-case text without accents or punctuation."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    unaccented = F.when(is_ascii, text).otherwise(F.translate(text, f"{_ACCENTED}ØŁ", f"{_UNACCENTED}OL"))
+    spelled_out = F.replace(F.regexp_replace(unaccented, "[.'’]", ""), F.lit("&"), F.lit(" AND "))
+    return F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
 
 
 def _without_spaces(text: Column) -> Column:
@@ -81,14 +83,11 @@ def _name_keys(spellings: DataFrame) -> DataFrame:
     """The keys under which records of the same name meet."""
     place = F.coalesce("zip5", "street")
     is_one_party = F.some("is_firm") | F.min(place).eqNullSafe(F.max(place))
-    shared = materialize(
-        spellings.groupBy("name_key")
-        .agg(is_one_party.alias("is_one_party"), (F.min("record") != F.max("record")).alias("is_shared"))
-        .where("is_shared")
-    )
+    is_shared = F.min("record") != F.max("record")
+    named = with_group_summary(spellings, ["name_key"], is_one_party.alias("is_one_party"), is_shared.alias("is_shared"))
     scopes = F.when(F.col("is_one_party"), F.array(F.lit(""))).otherwise(F.array_compact(F.array("street", "zip5")))
-    scoped = spellings.join(shared, "name_key").withColumn("scope", F.explode(scopes))
-    return scoped.select("record", fingerprint("name_key", "scope").alias("key"))
+    scoped = named.where("is_shared").withColumn("scope", F.explode(scopes))
+    return scoped.select("record", F.xxhash64("scope").alias("place_hash"), F.xxhash64("name_key").alias("name_hash"))
 
 
 def _typo_keys(spellings: DataFrame) -> DataFrame:
@@ -97,18 +96,16 @@ def _typo_keys(spellings: DataFrame) -> DataFrame:
     Two names share such a key if a letter is missing, wrong or swapped. What sets relatives apart
     must be equal: numbers and numerals in a firm's name, and the last letter of a given name.
     """
-    place = ["street", "zip5"]
-    is_shared = (F.min("name_key") != F.max("name_key")).alias("is_shared")
-    shared = materialize(spellings.dropna(subset=place).groupBy(*place).agg(is_shared).where("is_shared"))
     numbers = F.array_join(F.regexp_extract_all("core", F.lit(r"\d+|\b[IVX]+\b"), 0), " ")
     marks = F.when(F.col("is_firm"), numbers).otherwise(F.right(F.substring_index("core", " ", 1), F.lit(1)))
+    placed = spellings.dropna(subset=["street", "zip5"]).withColumn("place_hash", F.xxhash64("street", "zip5", marks))
     return (
-        spellings.join(shared, place)
-        .select("record", *place, marks.alias("marks"), F.explode(F.array("name_key", _without_spaces(F.col("words")))).alias("form"))
+        with_group_summary(placed, ["place_hash"], (F.min("name_key") != F.max("name_key")).alias("is_shared"))
+        .where("is_shared")
+        .withColumn("form", F.explode(F.array_distinct(F.array("name_key", _without_spaces(F.col("words"))))))
         .where(F.length("form").between(*TYPO_LENGTHS))
-        .distinct()
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
-        .select("record", fingerprint(*place, "marks", F.overlay("form", F.lit(""), "gap", 1)).alias("key"))
+        .select("record", "place_hash", F.xxhash64(F.overlay("form", F.lit(""), "gap", 1)).alias("name_hash"))
     )
 
 
@@ -121,8 +118,8 @@ def resolve(parties: Mapping[str, DataFrame]) -> DataFrame:
     mentions = materialize(_normalized(_mentions(parties)))
     spellings = materialize(mentions.groupBy("record", "name_key", "street", "zip5", "party_name", "words", "core", "is_firm").count())
     keys = materialize(union_all([_name_keys(spellings), _typo_keys(spellings)]))
-    links = with_group_summary(keys, ["key"], F.min("record").alias("source")).withColumnRenamed("record", "target")
-    components = connected_components(links).toDF("record", "identity_id")
+    links = with_group_summary(keys, ["place_hash", "name_hash"], F.min("record").alias("source"))
+    components = connected_components(links.withColumnRenamed("record", "target")).toDF("record", "identity_id")
 
     def with_identity(rows: DataFrame) -> DataFrame:
         return rows.join(components, "record", "left").withColumn("identity_id", F.coalesce("identity_id", "record"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.dates import parse_date
-from docketlake.functions.json_values import json_elements, json_text, parse_strict_json
+from docketlake.functions.json_values import json_elements, json_objects
 from docketlake.functions.text import null_if_missing
 
 SIDES = ("defendant", "plaintiff")
@@ -32,46 +32,45 @@ PARTY_KEYS = {
 
 def both_sides(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Two rows for each: ``side`` names the party column and ``party_json`` holds its text."""
-    return rows.unpivot(list(keep), list(SIDES), "side", "party_json")
+    return rows.select(*keep, F.stack(F.lit(2), *[part for side in SIDES for part in (F.lit(side), side)]).alias("side", "party_json"))
 
 
-def parse_parties(rows: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the variant ``parties``, which is null for missing or broken JSON."""
-    return rows.select(*keep, parse_strict_json(column).alias("parties"))
+def parse_parties(rows: DataFrame, column: str, keep: Sequence[str], keys: Mapping[str, str] = PARTY_KEYS) -> DataFrame:
+    """The ``keep`` columns and the list ``parties``, which is null for missing or broken JSON."""
+    return rows.select(*keep, json_objects(column, tuple(keys.values())).alias("parties"))
 
 
 def explode_parties(parsed: DataFrame) -> DataFrame:
     """One row per array element, or one for any other JSON value, as ``position`` and ``party``."""
-    exploded = parsed.select("*", F.posexplode(json_elements("parties")).alias("position", "party"))
-    return exploded.drop("parties").withColumn("position", F.col("position") + 1)
+    # A plain explode would make Spark test for empty lists beforehand, parsing every text once more.
+    exploded = parsed.select("*", F.posexplode_outer("parties").alias("position", "party")).drop("parties")
+    return exploded.dropna(subset="position").withColumn("position", F.col("position") + 1)
 
 
 def spread_parties(exploded: DataFrame, keys: Mapping[str, str] = PARTY_KEYS) -> DataFrame:
-    """Replace the variant ``party`` by one column per key."""
-    spread = exploded.withColumns({name: json_text("party", key) for name, key in keys.items()})
+    """Replace the struct ``party`` by one column per key."""
+    spread = exploded.selectExpr("*", *[f"party.`{key}` AS {name}" for name, key in keys.items()])
     return spread.drop("party").withColumn("removal_date", parse_date("removal_date", month_first=True))
 
 
-def unpack(rows: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+def unpack(rows: DataFrame, column: str, keep: Sequence[str], keys: Mapping[str, str] = PARTY_KEYS) -> DataFrame:
     """One typed row per party in the JSON ``column``. Each text is parsed once and nothing is shuffled."""
-    return spread_parties(explode_parties(parse_parties(rows, column, keep)))
+    return spread_parties(explode_parties(parse_parties(rows, column, keep, keys)), keys)
 
 
 def json_shapes(source: DataFrame) -> DataFrame:
     """Per load and side, how many party texts have each shape and how many parties they give."""
-    parsed = parse_parties(both_sides(source, ["load_id"]), "party_json", ["load_id", "side", "party_json"])
-    length = F.array_size(F.col("parties").try_cast("array<variant>"))
     shape = (
         F.when(null_if_missing("party_json").isNull(), "missing")
-        .when(F.col("parties").isNull(), "invalid")
+        .when(F.col("length").isNull(), "invalid")
         .when(F.col("length") == 0, "empty_array")
-        .when(F.col("length") > 0, "array")
+        .when(F.col("party_json").rlike(r"\A\s*\["), "array")
         .when(F.col("party_json").rlike(r"\A\s*\{"), "object")
         .otherwise("scalar")
     )
-    parties = F.coalesce("length", F.col("parties").isNotNull().cast("int"))
     return (
-        parsed.withColumn("length", length)
+        both_sides(source, ["load_id"])
+        .withColumn("length", F.array_size(json_elements("party_json")))
         .groupBy("load_id", "side", shape.alias("shape"))
-        .agg(F.count("*").alias("row_count"), F.sum(parties).alias("parties"))
+        .agg(F.count("*").alias("row_count"), F.sum(F.coalesce("length", F.lit(0))).alias("parties"))
     )

@@ -29,12 +29,12 @@ from docketlake.plans.court import (
     routing,
     verification,
 )
-from docketlake.plans.court.curation import final_cases, final_parties
+from docketlake.plans.court.curation import final_table
 from docketlake.sources.court_files import find_court_files, is_court_file
 from docketlake.sources.files import unpack_files
 from docketlake.sources.schemas import RECORD_COLUMNS
-from docketlake.sources.tables import TableFolder, Tables
-from docketlake.sources.warehouse import Warehouse
+from docketlake.sources.tables import Tables
+from docketlake.sources.warehouse import Warehouse, open_tables
 
 # Incremental processing takes the loads from this day on first, and catches up on older ones afterwards.
 RECENT_LOADS_FROM = datetime(2023, 7, 1)
@@ -45,6 +45,10 @@ def _warehouse_and_inbox(spark: SparkSession, data_dir: str) -> tuple[Warehouse,
     return warehouse, unpack_files(warehouse["intake_files"])
 
 
+def _final_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return final_table(open_tables(spark, data_dir), "cases")
+
+
 def load_and_curate_court_files(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The whole loader, from the inbound folder to the final tables; gives its five totals."""
     return loader.load_and_curate(*_warehouse_and_inbox(spark, data_dir), now).totals
@@ -96,53 +100,53 @@ def intake_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Court files that were delivered again under another name."""
-    return ledger.find_duplicate_files(TableFolder(spark, data_dir)["intake_files"].where(is_court_file("file_name")))
+    return ledger.find_duplicate_files(open_tables(spark, data_dir)["intake_files"].where(is_court_file("file_name")))
 
 
 def load_status_report(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
     """Loads, newest first, with duration and error."""
-    return ledger.status_report(TableFolder(spark, data_dir)["file_load_metadata"], status)
+    return ledger.status_report(open_tables(spark, data_dir)["file_load_metadata"], status)
 
 
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial, miscounted and untracked loads, found by counting what landed."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return ledger.reconcile(tables["file_load_metadata"], tables["source_data"])
 
 
 def load_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed loads, newest first, beside the overall number of final cases."""
-    tables = TableFolder(spark, data_dir)
-    return ledger.yield_report(tables["file_load_metadata"], final_cases(tables))
+    tables = open_tables(spark, data_dir)
+    return ledger.yield_report(tables["file_load_metadata"], final_table(tables, "cases"))
 
 
 def label_and_route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its category and the branch that keeps or drops it."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     routed = routing.route_rows(tables["source_data"], tables["case_types"])
     return routed.select("source_id", "subtype", "id", "case_type", "category", "branch")
 
 
 def unpack_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per defendant and plaintiff of every raw row."""
-    sides = parties.both_sides(TableFolder(spark, data_dir)["source_data"], ["source_id"])
+    sides = parties.both_sides(open_tables(spark, data_dir)["source_data"], ["source_id"])
     return parties.unpack(sides, "party_json", ["source_id", "side"])
 
 
 def parse_case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date texts of every raw row as dates."""
-    return cleaning.typed_dates(TableFolder(spark, data_dir)["source_data"])
+    return cleaning.typed_dates(open_tables(spark, data_dir)["source_data"])
 
 
 def clean_missing_values(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
     """Every raw row with real nulls in place of its placeholders."""
-    source = TableFolder(spark, data_dir)["source_data"].select("source_id", *RECORD_COLUMNS)
+    source = open_tables(spark, data_dir)["source_data"].select("source_id", *RECORD_COLUMNS)
     return cleaning.null_placeholders(source, keep_empty=keep_empty)
 
 
 def check_party_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each load's party JSON is missing, broken or oddly shaped."""
-    return parties.json_shapes(TableFolder(spark, data_dir)["source_data"])
+    return parties.json_shapes(open_tables(spark, data_dir)["source_data"])
 
 
 def rebuild_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,81 +231,81 @@ def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_cases(spark: SparkSession, data_dir: str, pattern: str = "%County%") -> DataFrame:
     """The final cases of the courts whose name matches a pattern."""
-    return reports.cases_in_courts(final_cases(TableFolder(spark, data_dir)), pattern)
+    return reports.cases_in_courts(_final_cases(spark, data_dir), pattern)
 
 
 def cases_with_defendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final case with the name, city and state of its defendants."""
-    tables = TableFolder(spark, data_dir)
-    return reports.cases_and_defendants(final_cases(tables), final_parties(tables, "defendant"))
+    tables = open_tables(spark, data_dir)
+    return reports.cases_and_defendants(final_table(tables, "cases"), final_table(tables, "defendants"))
 
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at five stages from the landing table to the final cases."""
-    tables = TableFolder(spark, data_dir)
-    return reports.funnel(tables["source_data"], tables["case_types"], final_cases(tables))
+    tables = open_tables(spark, data_dir)
+    return reports.funnel(tables["source_data"], tables["case_types"], final_table(tables, "cases"))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of the final cases in each category."""
-    return reports.category_shares(final_cases(TableFolder(spark, data_dir)))
+    return reports.category_shares(_final_cases(spark, data_dir))
 
 
 def filing_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that the final cases cover."""
-    return reports.filing_period(final_cases(TableFolder(spark, data_dir)))
+    return reports.filing_period(_final_cases(spark, data_dir))
 
 
 def busiest_courts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten courts and the ten court systems with most final cases."""
-    cases = final_cases(TableFolder(spark, data_dir))
+    cases = _final_cases(spark, data_dir)
     return reports.most_frequent(cases, ["court", "court_system"], keep_null=["court"])
 
 
 def preview_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five final cases with short captions."""
-    return reports.preview(final_cases(TableFolder(spark, data_dir)))
+    return reports.preview(_final_cases(spark, data_dir))
 
 
 def monthly_filings_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filings per court, category and month, against the year before."""
-    return analytics.monthly_filings(final_cases(TableFolder(spark, data_dir)))
+    return analytics.monthly_filings(_final_cases(spark, data_dir))
 
 
 def top_plaintiffs_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten plaintiffs with most debt cases, and with most eviction cases, in each court."""
-    tables = TableFolder(spark, data_dir)
-    return analytics.top_plaintiffs(final_cases(tables), final_parties(tables, "plaintiff"))
+    tables = open_tables(spark, data_dir)
+    return analytics.top_plaintiffs(final_table(tables, "cases"), final_table(tables, "plaintiffs"))
 
 
 def serial_eviction_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plaintiffs who file for eviction against the same person again and again."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return analytics.serial_evictions(
-        final_cases(tables), final_parties(tables, "plaintiff"), final_parties(tables, "defendant")
+        final_table(tables, "cases"), final_table(tables, "plaintiffs"), final_table(tables, "defendants")
     )
 
 
 def cases_by_defendant_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the people who are sued live, by ZIP code."""
-    tables = TableFolder(spark, data_dir)
-    return analytics.cases_by_zip(final_cases(tables), final_parties(tables, "defendant"))
+    tables = open_tables(spark, data_dir)
+    return analytics.cases_by_zip(final_table(tables, "cases"), final_table(tables, "defendants"))
 
 
 def latest_case_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per case id, with how its versions differ."""
-    return analytics.latest_versions(final_cases(TableFolder(spark, data_dir)))
+    return analytics.latest_versions(_final_cases(spark, data_dir))
 
 
 def unmapped_case_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case types that the lookup lacks, with their weight and any near match."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return lookup.unmapped_types(tables["source_data"], tables["case_types"])
 
 
 def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows the waiting lookup sheet would move between categories."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     stored = tables["case_types"]
     sheet = lookup.parse_sheet(tables["intake_files"].where(F.col("file_name") == lookup.SHEET_NAME))
     return lookup.change_impact(tables["source_data"], stored, stored if sheet.problems else sheet.rows)
@@ -309,11 +313,11 @@ def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_case_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every raw row, learned from the rows that the lookup is sure of."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return learning.suggest_categories(tables["source_data"], tables["case_types"])
 
 
 def resolve_party_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named final party with the firm or person that it is, however it is spelled."""
-    tables = TableFolder(spark, data_dir)
-    return identities.resolve({side: final_parties(tables, side) for side in parties.SIDES})
+    tables = open_tables(spark, data_dir)
+    return identities.resolve({side: final_table(tables, f"{side}s") for side in parties.SIDES})

@@ -59,11 +59,11 @@ def is_excluded(*, empty_charge_counts: bool = True, dockets: Sequence[str] = EX
 
 
 def is_civil() -> Column:
-    return contains_any(F.upper("court_system"), [CIVIL_DOCKET])
+    return F.upper("court_system").contains(CIVIL_DOCKET)
 
 
 def is_civil_in_capitals() -> Column:
-    return contains_any(F.col("court_system"), [CIVIL_DOCKET])
+    return F.col("court_system").contains(CIVIL_DOCKET)
 
 
 def routing_flags() -> dict[str, Column]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from docketlake.functions.dates import seconds_between, timestamp_literal
 from docketlake.functions.text import loose_spelling
 from docketlake.operators.frames import join_null_safe, materialize, union_all
-from docketlake.operators.graph import shortest_paths, spread_minimum
 from docketlake.operators.ranking import exact_quantiles
 from docketlake.plans.governance import views
 from docketlake.plans.governance.model import entities, linked_entities
@@ -22,7 +21,8 @@ LEVEL_FOR_SENSITIVE_DATA = 2
 DECISION_DAYS = 30
 
 
-def _marking_levels(tables: Tables) -> DataFrame:
+def marking_levels(tables: Tables) -> DataFrame:
+    """The ``level`` of each security marking on each dataset."""
     level = F.array_position(F.lit(SECURITY_LEVELS), F.col("classification_level")).cast("int")
     return linked_entities(tables, "security_marking").select("dataset_id", level.alias("level"))
 
@@ -41,7 +41,7 @@ def gaps_by_agency(tables: Tables, now: datetime) -> DataFrame:
     having = {
         "has_steward": views.role_assignments(tables).where(is_current),
         "has_policy": linked_entities(tables, "policy").where(F.col("name").isNotNull()),
-        "has_marking": _marking_levels(tables).where(F.col("level") >= LEVEL_FOR_SENSITIVE_DATA),
+        "has_marking": marking_levels(tables).where(F.col("level") >= LEVEL_FOR_SENSITIVE_DATA),
     }
     flags = (
         union_all(rows.select("dataset_id", F.lit(True).alias(flag)) for flag, rows in having.items())
@@ -85,30 +85,3 @@ def request_turnaround(tables: Tables, now: datetime, due_days: int = DECISION_D
     )
     medians = exact_quantiles(requests.where(F.col("seconds") >= 0), group, "seconds", {"median": 0.5})
     return join_null_safe(counts, medians.select(*group, (F.col("median") / 3600).alias("median_hours")), group, "left")
-
-
-def _lineage_edges(tables: Tables) -> DataFrame:
-    return tables["dataset_lineage"].selectExpr("upstream_dataset_id AS source", "downstream_dataset_id AS target")
-
-
-def lineage_closure(tables: Tables) -> DataFrame:
-    """Every pair of datasets of which one derives from the other, with the shortest distance."""
-    return shortest_paths(_lineage_edges(tables)).toDF("upstream_dataset_id", "downstream_dataset_id", "depth")
-
-
-def inherited_markings(tables: Tables) -> DataFrame:
-    """Each dataset's own security level, the highest level upstream of it, and where that comes from."""
-    datasets = tables["dataset"].select("dataset_id")
-    edges = _lineage_edges(tables)
-    for end in edges.columns:
-        edges = edges.join(datasets.toDF(end), end, "left_semi")
-    own = materialize(_marking_levels(tables).where("level > 0").groupBy("dataset_id").agg(F.max("level").alias("own_level")))
-    strictest_first = F.struct((-F.col("own_level")).alias("rank"), F.col("dataset_id").alias("origin"))
-    strictest = spread_minimum(edges, own.select(F.col("dataset_id").alias("node"), strictest_first.alias("label")))
-    levels = (
-        datasets.join(own, "dataset_id", "left")
-        .join(strictest.selectExpr("node AS dataset_id", "-label.rank AS effective_level", "label.origin"), "dataset_id", "left")
-        .fillna(0)
-        .withColumn("under_marked", F.col("effective_level") > F.col("own_level"))
-    )
-    return levels.withColumn("inherited_from", F.when(F.col("under_marked"), F.col("origin"))).drop("origin")

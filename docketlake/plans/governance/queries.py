@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from docketlake.operators import constraints
 from docketlake.operators.frames import union_all
 from docketlake.plans import AS_OF
-from docketlake.plans.governance import compliance, retention, seeds, submissions, views
+from docketlake.plans.governance import compliance, lineage, retention, seeds, submissions, views
 from docketlake.plans.governance.model import MODEL, entities
-from docketlake.sources.tables import TableFolder
-from docketlake.sources.warehouse import Warehouse
+from docketlake.sources.warehouse import Warehouse, open_tables
 
 
 def _apply(spark: SparkSession, data_dir: str, now: datetime, *parts: str) -> tuple[Warehouse, dict[str, DataFrame]]:
@@ -125,33 +124,33 @@ def assign_stewards(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 
 def resolve_submitted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the policies, markings and roles that submissions name, and the names that have none."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return submissions.resolve_names(tables, tables["metadata_submission"])
 
 
 def catalog_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset with its agency, tags, security markings and policies."""
-    return views.dataset_catalog(TableFolder(spark, data_dir))
+    return views.dataset_catalog(open_tables(spark, data_dir))
 
 
 def permissible_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permissible use with its policy and the list of its conditions."""
-    return views.uses_with_conditions(TableFolder(spark, data_dir))
+    return views.uses_with_conditions(open_tables(spark, data_dir))
 
 
 def permissible_use_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permissible use with its policy, once per condition."""
-    return views.use_conditions(TableFolder(spark, data_dir))
+    return views.use_conditions(open_tables(spark, data_dir))
 
 
 def governance_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who holds which role, for which dataset and period."""
-    return views.role_assignments(TableFolder(spark, data_dir))
+    return views.role_assignments(open_tables(spark, data_dir))
 
 
 def access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each access request with its dataset and its decision."""
-    return views.requests_with_decisions(TableFolder(spark, data_dir))
+    return views.requests_with_decisions(open_tables(spark, data_dir))
 
 
 def delete_datasets_cascade(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -172,34 +171,34 @@ def detach_deleted_references(spark: SparkSession, data_dir: str, now: datetime
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that lack a required value, have an unknown status or an id that is not an integer."""
-    return constraints.broken_checks(TableFolder(spark, data_dir), MODEL)
+    return constraints.broken_checks(open_tables(spark, data_dir), MODEL)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of unique keys that several rows hold."""
-    return constraints.repeated_keys(TableFolder(spark, data_dir), MODEL)
+    return constraints.repeated_keys(open_tables(spark, data_dir), MODEL)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys whose parent is missing."""
-    return constraints.orphans(TableFolder(spark, data_dir), MODEL)
+    return constraints.orphans(open_tables(spark, data_dir), MODEL)
 
 
 def governance_gaps_by_agency(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per agency, the datasets that lack a steward, a policy or a fitting marking."""
-    return compliance.gaps_by_agency(TableFolder(spark, data_dir), now)
+    return compliance.gaps_by_agency(open_tables(spark, data_dir), now)
 
 
 def access_request_turnaround(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per agency and quarter, how many access requests were decided, how fast, and how many are overdue."""
-    return compliance.request_turnaround(TableFolder(spark, data_dir), now)
+    return compliance.request_turnaround(open_tables(spark, data_dir), now)
 
 
 def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything upstream and downstream of each dataset, with the shortest distance."""
-    return compliance.lineage_closure(TableFolder(spark, data_dir))
+    return lineage.closure(open_tables(spark, data_dir))
 
 
 def inherit_security_markings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Security levels carried down the lineage graph, flagging datasets marked lower than their sources."""
-    return compliance.inherited_markings(TableFolder(spark, data_dir))
+    return lineage.inherited_markings(open_tables(spark, data_dir))

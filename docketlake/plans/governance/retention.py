@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from docketlake.functions.dates import timestamp_literal
 from docketlake.operators.cascade import Deletion, plan_deletion
 from docketlake.operators.frames import union_all
-from docketlake.plans.governance.model import AUDIT, ENTITY, MODEL, nested_distributions
+from docketlake.plans.governance.model import AUDIT, ENTITY, LINK, MODEL, nested_distributions
 from docketlake.sources.warehouse import Replace, Warehouse
 
+DELETABLE_TABLES = (ENTITY, "dataset", LINK, AUDIT, "dataset_lineage")
+
+# How long a dataset may go without a harvest, and how long decisions are kept.
 DATASET_MONTHS = 12
 DECISION_MONTHS = 18
 

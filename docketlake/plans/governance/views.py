@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.operators.frames import left_join_to_many
 from docketlake.plans.governance.model import AUDIT, entities, linked_entities, links, of_kind
 from docketlake.sources.tables import Tables
 
@@ -75,7 +76,7 @@ def uses_with_conditions(tables: Tables) -> DataFrame:
 
 def use_conditions(tables: Tables) -> DataFrame:
     """One row per permissible use and condition, or one with nulls for a use without conditions."""
-    return use_details(tables).join(_conditions(tables), "permissible_use_id", "left")
+    return left_join_to_many(use_details(tables), _conditions(tables), "permissible_use_id")
 
 
 def role_assignments(tables: Tables) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.plans.catalog import queries as catalog
 from docketlake.plans.court import queries as court
@@ -18,3 +19,9 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    """Run a query at the time ``now``, if time matters to it."""
+    query = QUERIES[name]
+    return query(spark, data_dir, now=now) if "now" in inspect.signature(query).parameters else query(spark, data_dir)

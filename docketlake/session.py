@@ -17,8 +17,6 @@ T = TypeVar("T")
 
 # What the jobs rely on, whoever built the session.
 REQUIRED_SETTINGS = {
-    # Scraped party JSON repeats keys; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Joins carry no hints. Spark broadcasts a side that it measures as small, and otherwise
     # splits the partitions of hot keys, even where that costs a later step a shuffle.
     "spark.sql.adaptive.enabled": "true",

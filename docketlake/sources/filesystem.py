@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -13,6 +13,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan. The list does not pass through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system."""
 
@@ -21,8 +29,12 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The folder's path with its scheme, which means the same in any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The folder's full address, with its scheme."""
+        """``full_path``, percent-encoded."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def create(self) -> None:

@@ -22,6 +22,8 @@ class Tables(Protocol):
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
+    def __contains__(self, name: str, /) -> bool: ...
+
 
 class TableFolder:
     """The tables ``<path>/<name>.parquet``, each a file or a folder of files."""
@@ -36,7 +38,7 @@ class TableFolder:
         return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{self.path}/{name}.parquet"))
 
     def __contains__(self, name: str) -> bool:
-        return Folder(self.spark, self.path).has(f"{name}.parquet")
+        return name in SCHEMAS and Folder(self.spark, self.path).has(f"{name}.parquet")
 
     def names(self) -> list[str]:
         """The known tables that the folder holds."""

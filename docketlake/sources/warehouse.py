@@ -26,6 +26,8 @@ from docketlake.sources.filesystem import Folder, escape_glob
 from docketlake.sources.schemas import SCHEMAS
 from docketlake.sources.tables import TableFolder
 
+_MANIFESTS = "manifests"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -58,7 +60,7 @@ Change = Replace | Append | ReplaceKeys
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest. Folders are relative to the warehouse."""
+    """A table's entry in the manifest: the folder of tables that it started from, and the writes since."""
 
     schema: str
     base: str | None = None
@@ -68,15 +70,15 @@ class _Table:
 
 
 class Warehouse:
-    """Tables under ``root``. A new warehouse starts from the tables in ``base`` without copying them."""
+    """Tables under ``root``. A new one starts from ``base``, a folder of tables or a warehouse, without copying it."""
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = configure(spark)
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, str(root)).full_path()
         self.counters: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
         self._in_transaction = False
-        self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
         published = self._manifests.names() if self._manifests.exists() else []
         self.version = max((int(name.removesuffix(".json")) for name in published if name.endswith(".json")), default=0)
         if self.version:
@@ -84,7 +86,9 @@ class Warehouse:
             self.counters = manifest["counters"]
             self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         elif base:
-            self._tables = {name: _Table(SCHEMAS[name], str(base)) for name in TableFolder(spark, base).names()}
+            start = open_tables(spark, Folder(spark, str(base)).full_path())
+            is_folder = isinstance(start, TableFolder)
+            self._tables = {name: _Table(SCHEMAS[name], start.path) for name in start.names()} if is_folder else start._tables
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> Warehouse:
@@ -150,17 +154,16 @@ class Warehouse:
             self.write(**{name: Replace(self[name])})
 
     def _read(self, table: _Table, folders: list[str]) -> DataFrame:
-        paths = [escape_glob(f"{self.root}/{folder}") for folder in folders]
-        return self.spark.read.schema(f"{table.schema}, _write int").parquet(*paths)
+        return self.spark.read.schema(f"{table.schema}, _write int").parquet(*map(escape_glob, folders))
 
     def _write_table(self, name: str, change: Change) -> tuple[_Table, int]:
         table = self._tables.get(name)
         if table is None or isinstance(change, Replace):
             table = _Table(SCHEMAS.get(name) or change.rows.schema.toNullable().toDDL())
         number = len(table.row_folders) + 1
-        folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
         rows = conform(change.rows, StructType.fromDDL(table.schema)).withColumn("_write", F.lit(number))
-        count = write_parquet(rows, f"{self.root}/{folder}", count=F.count("*"))["count"]
+        count = write_parquet(rows, folder, count=F.count("*"))["count"]
         table = replace(table, row_folders=[*table.row_folders, folder])
         if isinstance(change, ReplaceKeys) and (table.base or number > 1):
             if table.key not in ([], list(change.key)):
@@ -168,6 +171,11 @@ class Warehouse:
             if change.keys is not None:
                 folder += "-keys"
                 keys = conform(change.keys, rows.select(*change.key).schema)
-                write_parquet(keys.withColumn("_write", F.lit(number)), f"{self.root}/{folder}")
+                write_parquet(keys.withColumn("_write", F.lit(number)), folder)
             table = replace(table, key=list(change.key), replaced_key_folders=[*table.replaced_key_folders, folder])
         return table, count
+
+
+def open_tables(spark: SparkSession, path: str) -> TableFolder | Warehouse:
+    """The tables at a path, whether that is a warehouse or a plain folder of tables."""
+    return Warehouse(spark, path) if Folder(spark, str(path)).has(_MANIFESTS) else TableFolder(spark, path)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from docketlake.functions.dates import seconds_between
 from docketlake.plans.governance import submissions, views
 from docketlake.plans.governance.compliance import DECISION_DAYS
+from docketlake.plans.governance.merges import DATASET_DETAILS
+from docketlake.sources.tables import Tables
 from docketlake.sources.warehouse import Append, ReplaceKeys, Warehouse
 from docketlake.streaming.sink import start_stream
 
@@ -44,6 +46,16 @@ def upsert_datasets(
     return start_stream(stream, warehouse, "dataset_upserts", store, interval, tables)
 
 
+def datasets_with_versions(tables: Tables, before: DataFrame) -> DataFrame:
+    """Every dataset with the last submission applied to it, and its ``stored_id`` if it was there ``before``."""
+    return (
+        tables["dataset"]
+        .join(before.selectExpr("dataset_id", "dataset_id AS stored_id"), "dataset_id", "left")
+        .join(tables["dataset_versions"], "source_identifier", "left")
+        .selectExpr("source_identifier", "stored_id", *DATASET_DETAILS, "applied.submission_id AS last_submission_id")
+    )
+
+
 def match_decisions(
     warehouse: Warehouse, audit: DataFrame, interval: str | None = None, salts: int = DECISION_SALTS
 ) -> StreamingQuery:

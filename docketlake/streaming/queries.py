@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.plans import AS_OF
-from docketlake.plans.governance.merges import DATASET_DETAILS
 from docketlake.sources.files import unpack_files
 from docketlake.sources.tables import TableFolder
 from docketlake.sources.warehouse import Replace, Warehouse
@@ -34,12 +33,7 @@ def stream_dataset_upserts(spark: SparkSession, data_dir: str, now: datetime = A
     """Stream the submissions into the stored datasets; gives every dataset with its last submission."""
     tables, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
     governance.upsert_datasets(warehouse, tables.stream("metadata_submission"), lambda: now).awaitTermination()
-    return (
-        warehouse["dataset"]
-        .join(tables["dataset"].selectExpr("dataset_id", "dataset_id AS stored_id"), "dataset_id", "left")
-        .join(warehouse["dataset_versions"], "source_identifier", "left")
-        .selectExpr("source_identifier", "stored_id", *DATASET_DETAILS, "applied.submission_id AS last_submission_id")
-    )
+    return governance.datasets_with_versions(warehouse, tables["dataset"])
 
 
 def stream_access_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketlake.definitions import definition
-from docketlake.sources.schemas import SCHEMAS
+from docketlake.sources.filesystem import Folder
+from docketlake.sources.schemas import RECORD_COLUMNS, SCHEMAS
 
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
@@ -36,6 +45,31 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def court_file(*rows: dict, header: str = "header", missing: str = "NA") -> str:
+    """The text of a court file."""
+    text = io.StringIO()
+    csv.writer(text).writerows([row.get(name, missing) for name in RECORD_COLUMNS] for row in rows)
+    return f"{header}\r\n{text.getvalue()}"
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_publish(number: int) -> Iterator[None]:
+    """Stop a job when it has written its data and is about to publish for the ``number``-th time."""
+    publish, turns = Folder.publish_text, itertools.count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        if next(turns) == number:
+            raise Stopped
+        publish(*arguments)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises((Stopped, StreamingQueryException)):
+        yield
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as tuples in no order."""
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())

@@ -30,7 +30,7 @@ from docketlake.plans.court import (
     verification,
 )
 from docketlake.plans.court.curation import final_table
-from docketlake.sources.court_files import find_court_files, is_court_file
+from docketlake.sources.court_files import court_files_in, find_court_files, is_court_file
 from docketlake.sources.files import unpack_files
 from docketlake.sources.schemas import RECORD_COLUMNS
 from docketlake.sources.tables import Tables
@@ -64,7 +64,7 @@ def load_intake_files(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 def record_load_ledger(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Load every court file; gives the ledger afterwards."""
     warehouse, inbox = _warehouse_and_inbox(spark, data_dir)
-    loader.load_files(warehouse, find_court_files(spark, inbox), now)
+    loader.load_files(warehouse, court_files_in(spark, inbox), now)
     progress = ["rows_loaded", "load_started_at", "load_completed_at", "load_status", "error_message"]
     return warehouse["file_load_metadata"].select("file_name", "load_id", "file_size_bytes", *progress)
 
@@ -84,7 +84,7 @@ def resume_interrupted_loads(spark: SparkSession, data_dir: str, now: datetime =
 def load_files_by_hand(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Offer every court file to the manual route; gives each file's outcome."""
     warehouse, inbox = _warehouse_and_inbox(spark, data_dir)
-    return loader.add_by_hand(warehouse, find_court_files(spark, inbox), now)
+    return loader.add_by_hand(warehouse, court_files_in(spark, inbox), now)
 
 
 def load_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketlake.functions.hashing import fingerprint
 from docketlake.operators.frames import materialize, union_all
 from docketlake.plans.court import cleaning, curation, incremental, ledger, loader
-from docketlake.sources.court_files import COURT_FILE_PATTERN
+from docketlake.sources.court_files import COURT_FILE_PATTERN, court_files_in
 from docketlake.sources.files import FileSet
 from docketlake.sources.filesystem import escape_glob
 from docketlake.sources.tables import Tables
@@ -49,7 +49,7 @@ def watch_folder(
     )
 
     def store(noticed: DataFrame) -> None:
-        listing = FileSet(spark, (str(folder),), pattern).listing()
+        listing = court_files_in(spark, folder, pattern).listing()
         if arrivals is not None:
             logged = listing.join(arrivals.selectExpr("file_name", "modified_at AS arrived_at"), "file_name", "left")
             listing = logged.withColumn("modified_at", F.coalesce("arrived_at", "modified_at")).drop("arrived_at")

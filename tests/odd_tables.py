@@ -57,7 +57,8 @@ def write_odd_tables(source: Path, target: Path, seed: int) -> str:
 
     tables = {}
     for name in IDENTIFYING:
-        rows = pq.read_table(source / f"{name}.parquet").to_pylist()
+        delivered = pq.read_table(source / f"{name}.parquet").to_pylist()
+        rows = list({tuple(row[column] for column in IDENTIFYING[name]): row for row in delivered}.values())
         odd = [{column: odd_value(name, column, row, rows) for column in row} for row in rows]
         odd += odd[::4] if name in REDELIVERED else []
         tables[name] = chance.sample(odd, len(odd))

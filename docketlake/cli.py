@@ -16,7 +16,7 @@ from docketlake.plans.catalog import inventory, refresh
 from docketlake.plans.court import curation, incremental, ledger, loader, lookup, stages, verification
 from docketlake.plans.governance import lineage, retention, seeds, submissions, views
 from docketlake.registry import QUERIES, run_query
-from docketlake.session import build_session
+from docketlake.session import build_session, temporary_scratch
 from docketlake.sources.court_files import COURT_FILE_PATTERN, find_court_files
 from docketlake.sources.files import FileSet
 from docketlake.sources.schemas import SCHEMAS
@@ -139,7 +139,7 @@ def submit(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     return [submissions.summarize(warehouse, submissions.apply(warehouse, submitted, _now(args)))]
 
 
-@job(("table", {"choices": sorted(retention.DELETABLE_TABLES)}), ("condition", {"help": "SQL that is true for the rows to go"}))
+@job(("table", {"choices": retention.DELETABLE_TABLES}), ("condition", {"help": "SQL that is true for the rows to go"}))
 def delete(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """Delete governance rows with all that depends on them."""
     deletion = retention.delete(warehouse, {args.table: F.expr(args.condition)})
@@ -204,6 +204,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    if args.command != "query":
+        return JOBS[args.command][0](Warehouse(spark, args.warehouse, args.base), args) or []
+    result = run_query(args.name, spark, args.data, _now(args))
+    if not args.output:
+        return [result]
+    result.write.parquet(args.output)
+    return []
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -212,11 +222,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("docketlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if args.command == "query":
-        results = [run_query(args.name, spark, args.data, _now(args))]
-        if args.output:
-            results.pop().write.parquet(args.output)
-    else:
-        results = JOBS[args.command][0](Warehouse(spark, args.warehouse, args.base), args) or []
-    for result in results:
-        result.show(args.rows, truncate=False)
+    with temporary_scratch(spark):
+        for result in _run(spark, args):
+            result.show(args.rows, truncate=False)

@@ -18,7 +18,8 @@ SQL_FUNCTIONS = {
                 WHEN 'MM/DD/YYYY' THEN regexp_replace(regexp_extract(value, r'{MONTH_FIRST}'), r'(.+)\D(\d+)', '$2-$1')
             END, '/.', '--') AS date)""",
     "safe_json(value string) RETURNS variant": """
-        CASE WHEN try_variant_get(try_parse_json('[' || value || ',"' || md5(value) || '"]'), '$[1]', 'string') = md5(value)
+        CASE WHEN md5(value) =
+                  try_variant_get(try_parse_json('[' || value || ',"' || md5(value) || '"]'), '$[1]', 'string')
              THEN try_parse_json(value) END""",
     "extract_court_from_filename(file_name string) RETURNS string": (
         f"coalesce(nullif(regexp_extract(file_name, r'{COUNTY_COURT}'), ''), nvl2(file_name, '{UNKNOWN_COURT}', NULL))"

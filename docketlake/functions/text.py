@@ -30,8 +30,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def null_if_missing(text: Column | str, *, keep_empty: bool = False) -> Column:
     """Null for the exact text ``NA`` and, unless ``keep_empty``, for ``''``. Nothing is trimmed."""
-    present = F.nullif(text, F.lit(MISSING_MARK))
-    return present if keep_empty else F.nullif(present, F.lit(""))
+    text = as_column(text)
+    return F.when(text != MISSING_MARK if keep_empty else ~text.isin(MISSING_MARK, ""), text)
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:
@@ -46,7 +46,7 @@ def loose_spelling(text: Column | str) -> Column:
 
 def tidy(text: Column | str) -> Column:
     """The text in upper case with single inner and no outer spaces; null if nothing is left."""
-    return F.nullif(F.upper(F.trim(F.regexp_replace(text, " {2,}", " "))), F.lit(""))
+    return F.upper(F.regexp_replace(F.nullif(F.trim(text), F.lit("")), " {2,}", " "))
 
 
 def five_digit_zip(text: Column | str) -> Column:

@@ -53,8 +53,9 @@ def plan_deletion(tables: Tables, model: Model, doomed: Mapping[str, Column]) ->
         rows, parents = survivors.get(key.table, tables[key.table]), _as_parents(removed[key.parent].rows)
         lost = references(rows, key, model).join(parents, _PARENT, "left_semi")
         relation = F.lit(key.name or f"{key.table}.{key.column}")
-        detached.append(lost.withColumns({"relation": relation, "old_value": F.col("parent_key")}).to(detached[0].schema))
-        is_lost = key.applies() & (F.col(key.column) == F.col("parent_key")) & (key.wanted_kind() == F.col("parent_kind"))
+        detached.append(lost.select(relation.alias("relation"), "row_key", F.col("parent_key").alias("old_value")))
+        is_parent = (F.col(key.column) == F.col("parent_key")) & (key.wanted_kind() == F.col("parent_kind"))
+        is_lost = key.applies() & is_parent
         survivors[key.table] = (
             rows.join(parents, is_lost, "left")
             .withColumn(key.column, F.when(F.col("parent_key").isNull(), F.col(key.column)))

@@ -52,7 +52,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def left_join_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may have hot keys, which Spark splits in inner joins only. Reads both twice."""
-    return union_all([left.join(right, key), join_null_safe(left, right.select(key).dropna().distinct(), [key], "left_anti")])
+    unmatched = join_null_safe(left, right.select(key).dropna().distinct(), [key], "left_anti")
+    return union_all([left.join(right, key), unmatched])
 
 
 def write_parquet(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:

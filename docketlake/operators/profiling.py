@@ -89,9 +89,9 @@ def integer_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, range, mean, sample deviation and quartiles of each column of each table."""
     keys = ["table_name", "column_name"]
     values = union_all(
-        rows.select(F.lit(name).alias("table_name"), *[F.col(column).cast("bigint") for column in rows.columns]).unpivot(
-            "table_name", rows.columns, "column_name", "value"
-        )
+        rows.select([F.col(column).cast("bigint") for column in rows.columns])
+        .unpivot([], rows.columns, "column_name", "value")
+        .withColumn("table_name", F.lit(name))
         for name, rows in tables.items()
     )
     described = values.groupBy(*keys).agg(

@@ -29,8 +29,8 @@ def reach_summary(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     if hubs:
         downstream, upstream = _tallies_through_hubs(paths, hubs)
     else:
-        downstream, upstream = (paths.select(F.col(end).alias("node"), "depth", F.lit(1).alias("nodes")) for end in ENDS)
-    both = [downstream.withColumnRenamed("nodes", "downstream"), upstream.select("node", F.col("nodes").alias("upstream"))]
+        downstream, upstream = (paths.selectExpr(f"{end} AS node", "depth", "1 AS nodes") for end in ENDS)
+    both = [downstream.withColumnRenamed("nodes", "downstream"), upstream.selectExpr("node", "nodes AS upstream")]
     totals = [F.sum(name).alias(name) for name in ("upstream", "downstream")]
     return union_all(both).groupBy("node").agg(*totals, F.max("depth").alias("max_depth")).fillna(0)
 
@@ -54,7 +54,8 @@ def _hub_distances(paths: DataFrame, hubs: list[str]) -> DataFrame:
 
 def _tallies_through_hubs(paths: DataFrame, hubs: list[str]) -> list[DataFrame]:
     """Per ``node`` and ``depth``, the number of ``nodes`` at that distance: downstream, then upstream."""
-    stays = constant_table(paths.sparkSession, [(hub, hub, 0) for hub in hubs], "source string, target string, depth int")
+    columns = "source string, target string, depth int"
+    stays = constant_table(paths.sparkSession, [(hub, hub, 0) for hub in hubs], columns)
     members, classes = {}, {}
     for end, other_end in zip(ENDS, reversed(ENDS), strict=True):
         legs = paths.unionByName(stays).where(F.col(other_end).isin(hubs))

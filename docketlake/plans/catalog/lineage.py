@@ -29,7 +29,11 @@ def log_edges(log: DataFrame, now: datetime, days: int = LINEAGE_DAYS) -> DataFr
         usage.reads(usage.entries(writes, "table_written", "executed_at"))
         .where(F.col("asset") != F.col("table_written"))
         .groupBy(F.col("asset").alias("source"), F.col("table_written").alias("target"))
-        .agg(F.count("*").alias("queries"), F.min("executed_at").alias("first_seen"), F.max("executed_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("queries"),
+            F.min("executed_at").alias("first_seen"),
+            F.max("executed_at").alias("last_seen"),
+        )
     )
 
 
@@ -53,7 +57,7 @@ def column_origins(crawl: DataFrame) -> DataFrame:
     sources = F.filter("derived_from", lambda source: source["asset"].isNotNull() & source["column_name"].isNotNull())
     columns = materialize(crawl.select(F.struct("asset", "column_name").alias("target"), sources.alias("sources")))
     paths = shortest_paths(columns.select(F.explode("sources").alias("source"), "target"))
-    known = columns.select(F.col("target").alias("source"), F.coalesce(F.array_size("sources"), F.lit(0)).alias("inputs"))
+    known = columns.selectExpr("target AS source", "coalesce(array_size(sources), 0) AS inputs")
     return (
         paths.join(known, "source", "left")
         .where(F.coalesce("inputs", F.lit(0)) == 0)

@@ -5,7 +5,7 @@ Each step replaces what it stored for the same assets before, so a job can be re
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -45,6 +45,10 @@ class Asset:
     by_kind: bool = False
 
 
+def _as_views(frames: Mapping[str, DataFrame]) -> list[Asset]:
+    return [Asset(name, rows, rows.columns[0], table_kind="view") for name, rows in frames.items()]
+
+
 def _columns_of(assets: Sequence[Asset]) -> DataFrame:
     return constant_table(
         assets[0].rows.sparkSession,
@@ -100,8 +104,7 @@ def examples(assets: Sequence[Asset]) -> dict[str, Replace]:
 def refresh_court(warehouse: Warehouse, now: datetime) -> None:
     """Register the court tables and stages, profile samples, record lineage and classify the columns."""
     tables = [Asset(name, warehouse[name], key, percent) for name, (key, percent) in COURT_SAMPLES.items()]
-    steps = [Asset(name, rows, rows.columns[0], table_kind="view") for name, rows in stages.build_stages(warehouse).items()]
-    register(warehouse, [*tables, *steps], now)
+    register(warehouse, [*tables, *_as_views(stages.build_stages(warehouse))], now)
 
     measured = sensitivity.with_tag(materialize(profile(tables, classify=True)))
     warehouse.write(column_profiles=_per_asset(measured.drop("value_count", "tag", "match_rate"), tables))
@@ -112,15 +115,16 @@ def refresh_court(warehouse: Warehouse, now: datetime) -> None:
 
 def refresh_governance_views(warehouse: Warehouse, now: datetime) -> None:
     """Expose and register the four governance views, and profile them in full."""
-    frames = views.register_views(warehouse)
-    _refresh(warehouse, [Asset(name, rows, rows.columns[0], table_kind="view") for name, rows in frames.items()], now)
+    _refresh(warehouse, _as_views(views.register_views(warehouse)), now)
 
 
 def refresh_governance_tables(warehouse: Warehouse, now: datetime) -> None:
     """Register the governance tables and profile them in full, each kind of row apart."""
     frames = {name: warehouse[name] for name in (model.ENTITY, model.LINK, model.AUDIT, "dataset_lineage")}
-    frames |= {"dataset": warehouse["dataset"].drop("distributions"), "distribution": model.distributions(warehouse).drop("dataset_id")}
-    _refresh(warehouse, [Asset(name, rows, ROW_KEYS[name], by_kind="kind" in rows.columns) for name, rows in frames.items()], now)
+    frames["dataset"] = warehouse["dataset"].drop("distributions")
+    frames["distribution"] = model.distributions(warehouse).drop("dataset_id")
+    assets = [Asset(name, rows, ROW_KEYS[name], by_kind="kind" in rows.columns) for name, rows in frames.items()]
+    _refresh(warehouse, assets, now)
 
 
 def _refresh(warehouse: Warehouse, assets: Sequence[Asset], now: datetime) -> None:

@@ -76,7 +76,8 @@ def serial_evictions(cases: DataFrame, plaintiffs: DataFrame, defendants: DataFr
         _party_names(plaintiffs, "plaintiff"),
     )
     sued_again = with_group_summary(sued, ["defendant"], F.count("*").alias("times")).where("times > 1").drop("times")
-    suing = materialize(join_null_safe(suing, sued_again.groupBy("row_id").agg(F.count("*").alias("width")), ["row_id"]))
+    widths = sued_again.groupBy("row_id").agg(F.count("*").alias("width"))
+    suing = materialize(join_null_safe(suing, widths, ["row_id"]))
     pairs = (
         with_group_summary(suing, ["plaintiff"], F.max_by("row_id", F.struct("width", "row_id")).alias("widest"))
         .where(F.col("row_id") != F.col("widest"))

@@ -48,33 +48,35 @@ def _without_spaces(text: Column) -> Column:
 
 def _mentions(parties: Mapping[str, DataFrame]) -> DataFrame:
     """The named parties as they were written."""
-    organization = null_if_missing(tidy("org_name"))
-    street = F.coalesce(null_if_missing(tidy("address")), null_if_missing(tidy("address_ln1")))
+    given = {name: null_if_missing(F.trim(name)) for name in ("org_name", "name", "address", "address_ln1")}
     everyone = union_all(rows.withColumn("side", F.lit(side)) for side, rows in parties.items())
-    return everyone.select(
+    named = everyone.withColumns(given).dropna("all", subset=["org_name", "name"])
+    return named.select(
         "side",
         "row_id",
-        F.coalesce(organization, null_if_missing(tidy("name"))).alias("party_name"),
-        street.alias("address"),
+        tidy(F.coalesce("org_name", "name")).alias("party_name"),
+        tidy(F.coalesce("address", "address_ln1")).alias("address"),
         five_digit_zip(F.trim("zip")).alias("zip5"),
-        organization.isNotNull().alias("is_organization"),
-    ).dropna(subset="party_name")
+        F.isnotnull("org_name").alias("is_organization"),
+    )
 
 
 def _normalized(spellings: DataFrame) -> DataFrame:
     """Add the compared forms of name and street, and the ``record`` that they make."""
     name = F.col("party_name")
     has_legal_form = F.col("words").rlike(rf" ({LEGAL_FORMS})\z")
-    given_name_first = _plain_words(F.regexp_replace(name, r"\A([^,]+),([^,]+)\z", "$2 $1"))
-    core = F.when(F.col("is_firm"), F.regexp_replace("words", rf"\ATHE |( ({LEGAL_FORMS}))+\z", "")).otherwise(given_name_first)
+    without_legal_form = F.regexp_replace("words", rf"\ATHE |(?: (?:{LEGAL_FORMS})\b)++\z", "")
+    core = F.when(F.col("is_firm"), without_legal_form).otherwise(_plain_words(F.col("given_name_first")))
     street = _plain_words(F.col("address"))
     for word, short in STREET_WORDS.items():
         street = F.replace(street, F.lit(f" {word}"), F.lit(f" {short}"))
     return (
         spellings.withColumn("words", _plain_words(name))
         .withColumn("is_firm", F.col("is_organization") | has_legal_form)
-        .withColumn("core", F.coalesce(F.nullif(core, F.lit("")), name))
-        .withColumns({"name_key": _without_spaces(F.col("core")), "street": F.nullif(street, F.lit(""))})
+        .withColumn("given_name_first", F.regexp_replace(name, r"\A([^,]++),([^,]++)\z", "$2 $1"))
+        .withColumns({"core": core, "street": street})
+        .withColumn("name_key", F.when(F.col("core") == "", name).otherwise(_without_spaces(F.col("core"))))
+        .withColumn("street", null_if_missing("street"))
         .withColumn("record", derived_uuid("name_key", "street", "zip5"))
     )
 
@@ -84,7 +86,8 @@ def _name_keys(spellings: DataFrame) -> DataFrame:
     place = F.coalesce("zip5", "street")
     is_one_party = F.some("is_firm") | F.min(place).eqNullSafe(F.max(place))
     is_shared = F.min("record") != F.max("record")
-    named = with_group_summary(spellings, ["name_key"], is_one_party.alias("is_one_party"), is_shared.alias("is_shared"))
+    summary = [is_one_party.alias("is_one_party"), is_shared.alias("is_shared")]
+    named = with_group_summary(spellings, ["name_key"], *summary)
     scopes = F.when(F.col("is_one_party"), F.array(F.lit(""))).otherwise(F.array_compact(F.array("street", "zip5")))
     scoped = named.where("is_shared").withColumn("scope", F.explode(scopes))
     return scoped.select("record", F.xxhash64("scope").alias("place_hash"), F.xxhash64("name_key").alias("name_hash"))
@@ -116,7 +119,8 @@ def resolve(parties: Mapping[str, DataFrame]) -> DataFrame:
     and ``mentions`` counts its rows.
     """
     mentions = materialize(_normalized(_mentions(parties)))
-    spellings = materialize(mentions.groupBy("record", "name_key", "street", "zip5", "party_name", "words", "core", "is_firm").count())
+    forms = ["record", "name_key", "street", "zip5", "party_name", "words", "core", "is_firm"]
+    spellings = materialize(mentions.groupBy(*forms).count())
     keys = materialize(union_all([_name_keys(spellings), _typo_keys(spellings)]))
     links = with_group_summary(keys, ["place_hash", "name_hash"], F.min("record").alias("source"))
     components = connected_components(links.withColumnRenamed("record", "target")).toDF("record", "identity_id")

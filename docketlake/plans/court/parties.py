@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.dates import parse_date
-from docketlake.functions.json_values import json_elements, json_objects
 from docketlake.functions.text import null_if_missing
+from docketlake.operators.json_columns import with_json_elements, with_json_objects
 
 SIDES = ("defendant", "plaintiff")
 
@@ -32,12 +32,13 @@ PARTY_KEYS = {
 
 def both_sides(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Two rows for each: ``side`` names the party column and ``party_json`` holds its text."""
-    return rows.select(*keep, F.stack(F.lit(2), *[part for side in SIDES for part in (F.lit(side), side)]).alias("side", "party_json"))
+    texts = ", ".join(f"'{side}', {side}" for side in SIDES)
+    return rows.selectExpr(*keep, f"stack({len(SIDES)}, {texts}) AS (side, party_json)")
 
 
 def parse_parties(rows: DataFrame, column: str, keep: Sequence[str], keys: Mapping[str, str] = PARTY_KEYS) -> DataFrame:
     """The ``keep`` columns and the list ``parties``, which is null for missing or broken JSON."""
-    return rows.select(*keep, json_objects(column, tuple(keys.values())).alias("parties"))
+    return with_json_objects(rows.select(*keep, column), "parties", column, list(keys.values())).drop(column)
 
 
 def explode_parties(parsed: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def json_shapes(source: DataFrame) -> DataFrame:
         .otherwise("scalar")
     )
     return (
-        both_sides(source, ["load_id"])
-        .withColumn("length", F.array_size(json_elements("party_json")))
+        with_json_elements(both_sides(source, ["load_id"]), "elements", "party_json")
+        .withColumn("length", F.array_size("elements"))
         .groupBy("load_id", "side", shape.alias("shape"))
         .agg(F.count("*").alias("row_count"), F.sum(F.coalesce("length", F.lit(0))).alias("parties"))
     )

@@ -39,7 +39,9 @@ def filing_period(cases: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent(cases: DataFrame, columns: Sequence[str], count: int = 10, keep_null: Sequence[str] = ()) -> DataFrame:
+def most_frequent(
+    cases: DataFrame, columns: Sequence[str], count: int = 10, keep_null: Sequence[str] = ()
+) -> DataFrame:
     """The most frequent values of each column, in one pass. Null competes only in ``keep_null`` columns."""
     values = cases.unpivot([], list(columns), "dimension", "value")
     counted = (

@@ -25,7 +25,9 @@ def closure(tables: Tables) -> DataFrame:
     return shortest_paths(_edges(tables)).toDF(*_FLOW, "depth")
 
 
-def related(tables: Tables, dataset_ids: Sequence[str], *, upstream: bool = False, max_depth: float = math.inf) -> DataFrame:
+def related(
+    tables: Tables, dataset_ids: Sequence[str], *, upstream: bool = False, max_depth: float = math.inf
+) -> DataFrame:
     """What lies downstream, or ``upstream``, of some datasets, without walking the rest of the graph."""
     paths = shortest_paths(_edges(tables, upstream=upstream), starts=dataset_ids, max_depth=max_depth)
     return paths.toDF("dataset_id", "related_dataset_id", "depth")

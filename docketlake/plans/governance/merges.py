@@ -27,7 +27,11 @@ def _elements(accepted: DataFrame, column: str, *keep: str) -> DataFrame:
     """The fields of a list's non-null elements, with their ``position`` and their ``place`` among all offers."""
     exploded = accepted.select("arrival", *keep, F.posexplode(column).alias("index", "element"))
     return exploded.where(F.col("element").isNotNull()).select(
-        "arrival", *keep, "element.*", (F.col("index") + 1).alias("position"), F.struct("arrival", "index").alias("place")
+        "arrival",
+        *keep,
+        "element.*",
+        (F.col("index") + 1).alias("position"),
+        F.struct("arrival", "index").alias("place"),
     )
 
 
@@ -93,13 +97,15 @@ def link_tags(tables: Tables, accepted: DataFrame, defaults: Defaults) -> DataFr
     named = _dataset_elements(accepted, tables, "tags").drop("tag_type", "description")
     offers = named.join(entities(tables, "tag").select("name", "tag_type", "entity_id"), "name")
     key = ["dataset_id", "entity_id", "tag_source"]
-    added = insert_ignore(links(tables, "tag"), offers.withColumn("tag_source", F.lit(SUBMITTED_TAG_SOURCE)), key, "place")
+    offers = offers.withColumn("tag_source", F.lit(SUBMITTED_TAG_SOURCE))
+    added = insert_ignore(links(tables, "tag"), offers, key, "place")
     return _inserted(defaults.fill(added, LINK, "tag", key))
 
 
 def attach(tables: Tables, accepted: DataFrame, defaults: Defaults, *, kind: str, column: str) -> DataFrame:
     """Links to the entities of a kind that the list ``column`` names, with who first asked and why."""
-    offers = _dataset_elements(accepted, tables, column).join(entities(tables, kind).select("name", "entity_id"), "name")
+    known = entities(tables, kind).select("name", "entity_id")
+    offers = _dataset_elements(accepted, tables, column).join(known, "name")
     key = ["dataset_id", "entity_id"]
     return _inserted(defaults.fill(insert_ignore(links(tables, kind), offers, key, "place"), LINK, kind, key))
 

@@ -50,7 +50,9 @@ MODEL = Model(
         ],
     ],
     unique_keys=[
-        UniqueKey(ENTITY, ["agency", "policy", "security_marking", "governance_role", "glossary_term"], ["lower(name)"]),
+        UniqueKey(
+            ENTITY, ["agency", "policy", "security_marking", "governance_role", "glossary_term"], ["lower(name)"]
+        ),
         UniqueKey(ENTITY, ["tag"], ["lower(name)", "tag_type"]),
         UniqueKey(ENTITY, ["permissible_use"], ["parent_id", "lower(name)"]),
         UniqueKey(ENTITY, ["person"], ["lower(email)"]),
@@ -60,7 +62,9 @@ MODEL = Model(
     foreign_keys=[
         ForeignKey("source_data", "load_id", "file_load_metadata"),
         ForeignKey(ENTITY, "parent_id", ENTITY, "policy", CASCADE, "kind IN ('policy_clause', 'permissible_use')"),
-        ForeignKey(ENTITY, "parent_id", ENTITY, "governance_role", SET_NULL, "kind = 'glossary_term'", "glossary_term.role"),
+        ForeignKey(
+            ENTITY, "parent_id", ENTITY, "governance_role", SET_NULL, "kind = 'glossary_term'", "glossary_term.role"
+        ),
         ForeignKey("dataset", "agency_id", ENTITY, "agency", SET_NULL, name="dataset.agency"),
         ForeignKey("distribution", "dataset_id", "dataset", on_delete=CASCADE),
         ForeignKey(LINK, "entity_id", ENTITY, SAME_KIND, CASCADE),
@@ -97,7 +101,8 @@ def linked_entities(tables: Tables, *kinds: str) -> DataFrame:
 
 def nested_distributions(datasets: DataFrame) -> DataFrame:
     """The files that are listed inside dataset rows, one row each."""
-    return datasets.select(F.explode("distributions").alias("file"), "dataset_id").dropna(subset="file").select("file.*", "dataset_id")
+    files = datasets.select(F.explode("distributions").alias("file"), "dataset_id")
+    return files.dropna(subset="file").select("file.*", "dataset_id")
 
 
 def distributions(tables: Tables) -> DataFrame:

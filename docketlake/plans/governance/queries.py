@@ -41,7 +41,7 @@ def seed_governance(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
         entities(warehouse, *seeds.SEED_KINDS)
         .join(added, "entity_id", "left")
         .join(policies, ["parent_id", "kind"], "left")
-        .select("kind", "name", "policy_name", F.when(F.col("is_added").isNull(), F.col("entity_id")).alias("stored_id"))
+        .selectExpr("kind", "name", "policy_name", "if(is_added, NULL, entity_id) AS stored_id")
     )
 
 

@@ -53,7 +53,8 @@ def clean_up(warehouse: Warehouse, now: datetime) -> Deletion:
     return delete(
         warehouse,
         {
-            ENTITY: F.expr("kind = 'agency' AND email IS NULL OR kind = 'governance_role' AND authority_level = 'staff'"),
+            ENTITY: F.expr("kind = 'agency' AND email IS NULL")
+            | F.expr("kind = 'governance_role' AND authority_level = 'staff'"),
             "dataset": _older_than("harvest_timestamp", now, DATASET_MONTHS),
             AUDIT: (F.col("kind") == "decision") & _older_than("recorded_on", now, DECISION_MONTHS),
         },

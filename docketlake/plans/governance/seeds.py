@@ -58,14 +58,17 @@ def seed(warehouse: Warehouse, now: datetime) -> DataFrame:
     named = {
         "governance_role": constant_table(spark, ROLES, "name string, authority_level string, description string"),
         "policy": policies.withColumn("review_cycle_days", F.lit(REVIEW_CYCLE_DAYS)),
-        "security_marking": constant_table(spark, MARKINGS, "name string, classification_level string, description string"),
+        "security_marking": constant_table(
+            spark, MARKINGS, "name string, classification_level string, description string"
+        ),
     }
     offers = union_all(defaults.fill(rows, ENTITY, kind, ["name"]) for kind, rows in named.items())
     new_named = without_stored_keys(offers, stored, ["kind", F.lower("name")])
 
     parents = of_kind(union_all([stored, new_named]), "policy").selectExpr("name AS policy", "entity_id AS parent_id")
-    uses = constant_table(spark, USES, "policy string, name string, requires_approval boolean, approval_authority string")
-    offers = defaults.fill(uses.join(parents, "policy").drop("policy"), ENTITY, "permissible_use", ["parent_id", "name"])
+    use_columns = "policy string, name string, requires_approval boolean, approval_authority string"
+    uses = constant_table(spark, USES, use_columns).join(parents, "policy").drop("policy")
+    offers = defaults.fill(uses, ENTITY, "permissible_use", ["parent_id", "name"])
     new_uses = without_stored_keys(offers, entities(warehouse, "permissible_use"), ["parent_id", F.lower("name")])
 
     added = materialize(union_all([new_named, new_uses]))

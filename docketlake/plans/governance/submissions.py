@@ -112,7 +112,7 @@ def summarize(tables: Tables, changes: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in changes.items()
     )
-    return counts.select("table_name", (F.col("rows_after") - F.col(INSERTED)).alias("rows_before"), *actions, "rows_after")
+    return counts.selectExpr("table_name", f"rows_after - {INSERTED} AS rows_before", *actions, "rows_after")
 
 
 def with_outcome(rows: DataFrame, id_column: str, part: str, changes: Mapping[str, DataFrame]) -> DataFrame:

@@ -84,7 +84,9 @@ def role_assignments(tables: Tables) -> DataFrame:
     roles = entities(tables, "governance_role").selectExpr(
         "entity_id", "name AS role_name", "description AS role_description", "responsibilities"
     )
-    people = entities(tables, "person").selectExpr("entity_id AS person_id", "name AS full_name", "email", "organization")
+    people = entities(tables, "person").selectExpr(
+        "entity_id AS person_id", "name AS full_name", "email", "organization"
+    )
     held = links(tables, "governance_role").join(roles, "entity_id").join(people, "person_id")
     terms = ["scope", "start_date", "end_date", "assigned_by", "notes"]
     return _with_dataset_title(held, tables).selectExpr(

@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from docketlake.sources.filesystem import Folder
+
 T = TypeVar("T")
 
 # What the jobs rely on, whoever built the session.
@@ -27,11 +30,13 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _shared_folder_lock = threading.Lock()
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -85,7 +90,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths in a new folder, and remove that folder when the block ends.
+
+    DataFrames that were materialized inside the block cannot be used after it.
+    """
+    made = scratch_path(spark, "run")
+    scope = _scratch_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(scope)
+        Folder(spark, made).remove()
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -93,5 +113,8 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     if len(actions) <= 1:
         return {name: action() for name, action in actions.items()}
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}

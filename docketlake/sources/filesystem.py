@@ -40,6 +40,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

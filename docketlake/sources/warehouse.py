@@ -87,8 +87,10 @@ class Warehouse:
             self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         elif base:
             start = open_tables(spark, Folder(spark, str(base)).full_path())
-            is_folder = isinstance(start, TableFolder)
-            self._tables = {name: _Table(SCHEMAS[name], start.path) for name in start.names()} if is_folder else start._tables
+            if isinstance(start, Warehouse):
+                self._tables, self.counters = start._tables, start.counters
+            else:
+                self._tables = {name: _Table(SCHEMAS[name], start.path) for name in start.names()}
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> Warehouse:

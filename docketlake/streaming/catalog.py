@@ -20,7 +20,7 @@ def count_daily_usage(warehouse: Warehouse, log: DataFrame, interval: str | None
     key = ["day", "asset"]
     unseen = (
         log.where(F.col("executed_at").isNotNull())
-        .select("query_id", F.col("executed_at").cast("date").alias("day"), "tables_read", "table_written", "duration_ms")
+        .selectExpr("query_id", "date(executed_at) AS day", "tables_read", "table_written", "duration_ms")
         .dropDuplicates(["query_id"])
     )
 

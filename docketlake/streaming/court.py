@@ -86,9 +86,9 @@ def count_cases(warehouse: Warehouse, source: DataFrame, interval: str | None =
     group = ["court", "category"]
     cases = curation.case_rows(source, warehouse["case_types"])
     unseen = (
-        cases.select(*group, F.col("file_date").alias("latest_filing"), fingerprint(*cases.columns).alias("fingerprint"))
+        cases.select(*group, "file_date", fingerprint(*cases.columns).alias("fingerprint"))
         .dropDuplicates(["fingerprint"])
-        .select(*group, F.lit(1).cast("bigint").alias("case_rows"), "latest_filing")
+        .selectExpr(*group, "bigint(1) AS case_rows", "file_date AS latest_filing")
     )
     quarantined = cleaning.quarantined_rows(source)
 
@@ -103,4 +103,5 @@ def count_cases(warehouse: Warehouse, source: DataFrame, interval: str | None =
         set_aside = batch.where(~is_case).select(*quarantined.columns)
         warehouse.write(case_counts=Replace(totals), case_count_quarantine=Append(set_aside))
 
-    return start_stream(union_all([unseen, quarantined]), warehouse, "case_counts", store, interval, ["case_count_quarantine"])
+    both = union_all([unseen, quarantined])
+    return start_stream(both, warehouse, "case_counts", store, interval, ["case_count_quarantine"])

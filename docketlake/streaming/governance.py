@@ -34,7 +34,8 @@ def upsert_datasets(
         arrivals = batch.select("source_identifier", submissions.arrival().alias("applied"))
         compared = batch.join(warehouse.get("dataset_versions", like=arrivals), "source_identifier", "left")
         is_newer = F.col("applied").isNull() | (submissions.arrival() > F.col("applied"))
-        submissions.apply(warehouse, compared.where(is_newer | ~submissions.is_accepted()).drop("applied"), clock(), ["dataset"])
+        due = compared.where(is_newer | ~submissions.is_accepted()).drop("applied")
+        submissions.apply(warehouse, due, clock(), ["dataset"])
         versions = (
             compared.where(is_newer & submissions.is_accepted())
             .groupBy("source_identifier")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docketlake.operators.frames import write_parquet
-from docketlake.session import scratch_path, settings_in_force
+from docketlake.session import scratch_path, settings_in_force, temporary_scratch
+from docketlake.sources.filesystem import Folder
 from docketlake.sources.warehouse import Warehouse
 
 # No row may be dropped for being late, so there are no watermarks and state is kept on disk, not in the heap.
@@ -37,21 +38,24 @@ def start_stream(
     its writes, so a batch that Spark replays after a stop is not stored twice. The tables ``compact``
     are rewritten whenever the batches have spread them over many folders.
     """
-    spark, counter = warehouse.spark, f"batches_of_{name}"
+    spark, progress = warehouse.spark, f"{warehouse.root}/streams/{name}"
 
+    @temporary_scratch(spark)
     def store_once(batch: DataFrame, batch_id: int) -> None:
         # Saving the batch evaluates it once, which even a replay needs to advance the stream's state.
         # Reading it in the warehouse's session brings back adaptive joins, which streams run without.
         path = scratch_path(spark, "batch")
         write_parquet(batch, path)
-        if batch_id < warehouse.counters.get(counter, 0):
+        if batch_id < warehouse.counters.get(progress, 0):
             return
         with warehouse.transaction():
-            warehouse.counters[counter] = batch_id + 1
+            warehouse.counters[progress] = batch_id + 1
             store(spark.read.schema(batch.schema).parquet(path))
             for table in compact:
                 warehouse.compact(table, COMPACT_ABOVE_FOLDERS)
 
-    writer = stream.writeStream.foreachBatch(store_once).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    if warehouse.counters.get(progress) and not Folder(spark, progress).exists():
+        raise FileNotFoundError(f"The stream has stored batches, but its saved progress in {progress} is gone.")
+    writer = stream.writeStream.foreachBatch(store_once).option("checkpointLocation", progress)
     with settings_in_force(spark, STATE_SETTINGS):
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

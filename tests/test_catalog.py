@@ -24,10 +24,11 @@ def crawl(spark, day, *columns, **common):
 
 def test_merging_crawls(spark):
     warehouse = Warehouse.scratch(spark)
-    first = crawl(spark, 1, ("t", "kept", "int"), ("t", "retyped", "int"), ("t", "dropped", "int"), ("gone", "lost", "int"))
+    first = crawl(spark, 1, *[("t", name, "int") for name in ("kept", "retyped", "dropped")], ("gone", "lost", "int"))
     second = crawl(spark, 2, ("t", "kept", "int"), ("t", "retyped", "text"), ("t", "new", "int"))
     assert set(values(inventory.sync(warehouse, first), "change")) == {"added"}
-    assert set(bag(inventory.sync(warehouse, second, mark_deleted=True), "column_name", "change", "marked_deleted")) == {
+    merged = inventory.sync(warehouse, second, mark_deleted=True)
+    assert set(bag(merged, "column_name", "change", "marked_deleted")) == {
         ("kept", "unchanged", False),
         ("retyped", "changed", False),
         ("new", "added", False),
@@ -42,7 +43,10 @@ def test_merging_crawls(spark):
 
 def test_asset_filters_are_parameters(spark):
     crawled = crawl(spark, 1, ("orders", "a", "int"), ("old_orders", "a", "int"), table_kind="view")
-    filters = {"anchored": inventory.AssetFilter(["s"], ["^orders"]), "tables": inventory.AssetFilter(["s"], views=False)}
+    filters = {
+        "anchored": inventory.AssetFilter(["s"], ["^orders"]),
+        "tables": inventory.AssetFilter(["s"], views=False),
+    }
     assert bag(inventory.select_assets(crawled, filters)) == {("anchored", "d.s.orders", "view", 1): 1}
 
 
@@ -57,7 +61,7 @@ def test_classification_thresholds(spark):
         "trailing": (["12345\n"], "none", None),
     }
     tagged = sensitivity.classify(crawl(spark, 1, *[("t", name, "text", case[0]) for name, case in expected.items()]))
-    assert set(bag(tagged, "column_name", "tag", "match_rate")) == {(name, *case[1:]) for name, case in expected.items()}
+    assert bag(tagged, "column_name", "tag", "match_rate") == {(name, *case[1:]): 1 for name, case in expected.items()}
 
 
 def test_profiles_of_empty_and_all_null_columns(spark):

@@ -32,7 +32,12 @@ def test_serial_evictions_equal_pairing_everyone(spark):
     plaintiffs, defendants = (
         constant_table(
             spark,
-            [row for n, names in side.items() for name in names for row in [(n, name, " "), (n, "x", name.lower()), (n, "", None)]],
+            [
+                (number, *spelling)
+                for number, names in side.items()
+                for name in names
+                for spelling in [(name, " "), ("x", name.lower()), ("", None)]
+            ],
             "row_id bigint, name string, org_name string",
         )
         for side in sides
@@ -83,9 +88,11 @@ IDENTITIES = [
 def test_identities_are_exactly_the_intended_groups(spark):
     named = [(number, *party) for number, group in enumerate(IDENTITIES) for party in group]
     unnamed = [(99, *person(name, *HOME)) for name in (None, "NA", " ")]
-    parties = constant_table(spark, named + unnamed, "row_id bigint, name string, org_name string, address string, zip string")
+    columns = "row_id bigint, name string, org_name string, address string, zip string"
+    parties = constant_table(spark, named + unnamed, columns)
     moved = parties.withColumnRenamed("address", "address_ln1").withColumn("address", F.lit("NA"))
-    resolved = identities.resolve({"plaintiff": parties.withColumn("address_ln1", F.lit("")), "defendant": moved}).collect()
+    sides = {"plaintiff": parties.withColumn("address_ln1", F.lit("")), "defendant": moved}
+    resolved = identities.resolve(sides).collect()
 
     groups = defaultdict(list)
     for row in resolved:

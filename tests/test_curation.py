@@ -124,7 +124,8 @@ def test_a_file_that_is_loaded_anew_is_pending_anew(spark, warehouse):
     incremental.process(warehouse, NOW)
     rows = [{"source_id": 100 + number, "load_id": 1, "id": str(number), "case_type": "Tenant"} for number in (1, 99)]
     reloaded = warehouse["file_load_metadata"].withColumn("load_completed_at", F.localtimestamp())
-    warehouse.write(source_data=ReplaceKeys(table(spark, "source_data", rows), ["load_id"]), file_load_metadata=Replace(reloaded))
+    landed = ReplaceKeys(table(spark, "source_data", rows), ["load_id"])
+    warehouse.write(source_data=landed, file_load_metadata=Replace(reloaded))
     assert incremental.process(warehouse, NOW).cases == 1
     assert pairs(warehouse["cases"], "row_id", "category")[1] == "DEBT"
     assert warehouse["defendants"].isEmpty()

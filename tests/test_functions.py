@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from docketlake.functions.dates import parse_date, seconds_between, timestamp_literal
 from docketlake.functions.file_names import court_in_file_name, date_in_file_name
 from docketlake.functions.hashing import derived_uuid, fingerprint, sample_bucket
-from docketlake.functions.json_values import json_objects
 from docketlake.functions.numbers import parse_integer, percentage
 from docketlake.functions.sql_functions import register_functions
 from docketlake.functions.text import five_digit_zip, null_if_missing, tidy
 from docketlake.operators.frames import constant_table
+from docketlake.operators.json_columns import with_json_objects
 from tests.support import pairs
 
 THIRD_OF_FEBRUARY = date(2021, 2, 3)
@@ -53,12 +53,14 @@ def test_dates(spark):
 
 def test_durations_ignore_daylight_saving(spark):
     start, end = datetime(2023, 3, 12, 1), datetime(2023, 3, 12, 4, 0, 0, 250)
-    assert spark.range(1).select(seconds_between(*map(timestamp_literal, (start, end)))).first()[0] == Decimal("10800.00025")
+    seconds = seconds_between(timestamp_literal(start), timestamp_literal(end))
+    assert spark.range(1).select(seconds).first()[0] == Decimal("10800.00025")
 
 
 def test_integers(spark):
     unreadable = [None, "", "NA", "7.5", "7.0", "1e3", "\t7", "7\n", "+ 7", "٧", str(2**63)]
-    assert_maps(spark, parse_integer("text"), {" 7 ": 7, "+007": 7, str(-(2**63)): -(2**63), **dict.fromkeys(unreadable)})
+    readable = {" 7 ": 7, "+007": 7, str(-(2**63)): -(2**63)}
+    assert_maps(spark, parse_integer("text"), readable | dict.fromkeys(unreadable))
 
 
 def test_a_percentage_goes_up_from_exactly_half(spark):
@@ -85,12 +87,18 @@ def test_hashes(spark):
     buckets = {text: int(hashlib.md5((text or "").encode()).hexdigest()[:8], 16) % 100 for text in ["1", "é", "", None]}
     assert_maps(spark, sample_bucket("text"), buckets)
     lookalikes = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ('a","b', ""), ("a", 'b","')]
-    ids = constant_table(spark, lookalikes, "x string, y string").select(fingerprint("x", "y"), derived_uuid("x", "y")).collect()
+    rows = constant_table(spark, lookalikes, "x string, y string")
+    ids = rows.select(fingerprint("x", "y"), derived_uuid("x", "y")).collect()
     assert len({bytes(row[0]) for row in ids}) == len({uuid.UUID(row[1]) for row in ids}) == len(lookalikes)
 
 
+def assert_objects(spark, expected):
+    texts = constant_table(spark, [(text,) for text in expected], "text string").repartition(2)
+    assert pairs(with_json_objects(texts, "result", "text", ["a", "b c"]), "text", "result") == expected
+
+
 def objects_by_python(text):
-    """What ``json_objects(text, ["a", "b c"])`` should give if no value is itself a list or object."""
+    """What the keys ``a`` and ``b c`` should give if no value is itself a list or object."""
 
     def refuse(constant):
         raise ValueError(constant)
@@ -101,16 +109,18 @@ def objects_by_python(text):
         return None
     as_text = {True: "true", False: "false"}
     return [
-        tuple(as_text.get(element.get(key), element.get(key)) for key in ("a", "b c")) if isinstance(element, dict) else None
+        tuple(as_text.get(element.get(key), element.get(key)) for key in ("a", "b c"))
+        if isinstance(element, dict)
+        else None
         for element in (value if isinstance(value, list) else [value])
     ]
 
 
 def test_json_shapes(spark):
-    invalid = ["", "NA", " ", "{'a':'x'}", '{"a":"x"} more', '{"a":"x"}}', '{"a":', "[1,]", "1,2", "[1],[2]", "1],[2", "NaN"]
-    assert_maps(
+    invalid = ["", "NA", " ", "NaN", "{'a':'x'}", '{"a":', "[1,]"]
+    invalid += ['{"a":"x"} more', '{"a":"x"}}', "1,2", "[1],[2]", "1],[2", '[1]],"z":[2']
+    assert_objects(
         spark,
-        json_objects("text", ["a", "b c"]),
         {
             **dict.fromkeys([None, *invalid, '{"a":"x\t,"b c":"y"}', '{"a":01}']),
             **{scalar: [None] for scalar in ["null", "7", '"x"', '""', '"{\\"a\\":\\"x\\"}"']},
@@ -137,7 +147,7 @@ def test_damaged_json_agrees_with_python(spark):
         except TypeError:
             continue
     assert sum(value is not None for value in expected.values()) > 100
-    assert_maps(spark, json_objects("text", ["a", "b c"]), expected)
+    assert_objects(spark, expected)
 
 
 def test_sql_functions_agree_with_the_column_functions(spark):

@@ -14,7 +14,12 @@ from tests.support import bag, pairs, stopping_at_publish, table, values
 
 NOW = datetime(2024, 2, 1)
 PRIVACY = "Privacy Act of 1974"
-CONDITION = {"policy_name": PRIVACY, "use_case": "Program service delivery", "condition_type": "level", "condition_text": "t"}
+CONDITION = {
+    "policy_name": PRIVACY,
+    "use_case": "Program service delivery",
+    "condition_type": "level",
+    "condition_text": "Totals only.",
+}
 SUBMISSION = {
     "submission_id": 1,
     "submitted_at": NOW,
@@ -33,7 +38,8 @@ SUBMISSION = {
 def test_from_an_empty_warehouse_to_the_views_and_back(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     assert (seeds.seed(warehouse, NOW).count(), seeds.seed(warehouse, NOW).count()) == (18, 0)
-    submitted = table(spark, "metadata_submission", [SUBMISSION, SUBMISSION, {**SUBMISSION, "submission_id": 2, "title": None}])
+    untitled = {**SUBMISSION, "submission_id": 2, "title": None}
+    submitted = table(spark, "metadata_submission", [SUBMISSION, SUBMISSION, untitled])
     with stopping_at_publish(1):
         submissions.apply(warehouse, submitted, NOW, ["dataset"])
     assert entities(Warehouse(spark, tmp_path), "agency").isEmpty()
@@ -49,7 +55,8 @@ def test_from_an_empty_warehouse_to_the_views_and_back(spark, tmp_path):
 
     before = bag(warehouse["governance_entity"]), bag(warehouse["dataset"])
     again = submissions.summarize(warehouse, submissions.apply(warehouse, submitted, NOW))
-    assert pairs(again.where("inserted > 0"), "table_name", "inserted") == {"distribution": 1, "permissible_use_condition": 1}
+    added_again = pairs(again.where("inserted > 0"), "table_name", "inserted")
+    assert added_again == {"distribution": 1, "permissible_use_condition": 1}
     assert (bag(warehouse["governance_entity"]), bag(warehouse["dataset"])) == before
     assert values(warehouse["rejected_submissions"], "submission_id") == [2]
     for check in (constraints.broken_checks, constraints.repeated_keys, constraints.orphans):
@@ -72,7 +79,9 @@ def test_a_full_load_keeps_ids_unique_and_breaks_no_constraint(spark, data_root)
 
 
 @pytest.mark.parametrize(
-    "job", [lambda w: retention.clean_up(w, NOW), lambda w: retention.withdraw_policies(w, "retention")], ids=["clean-up", "policies"]
+    "job",
+    [lambda tables: retention.clean_up(tables, NOW), lambda tables: retention.withdraw_policies(tables, "retention")],
+    ids=["clean-up", "policies"],
 )
 def test_a_delete_stores_exactly_what_it_reports(spark, data_root, job):
     warehouse = Warehouse.scratch(spark, data_root / "sf0.01")
@@ -95,4 +104,5 @@ def test_tracing_one_dataset(spark):
     edges = [{"upstream_dataset_id": a, "downstream_dataset_id": b} for a, b in ["ab", "bc", "cd", "db", "xy"]]
     tables = {"dataset_lineage": table(spark, "dataset_lineage", edges)}
     assert pairs(lineage.related(tables, ["a"], max_depth=2), "related_dataset_id", "depth") == {"b": 1, "c": 2}
-    assert pairs(lineage.related(tables, ["c"], upstream=True), "related_dataset_id", "depth") == {"b": 1, "a": 2, "d": 2}
+    upstream = lineage.related(tables, ["c"], upstream=True)
+    assert pairs(upstream, "related_dataset_id", "depth") == {"b": 1, "a": 2, "d": 2}

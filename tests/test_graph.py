@@ -23,7 +23,7 @@ def chain(length):
 SPOKES = [(f"n{i}", "hub") for i in range(0, 12)] + [("hub", f"n{i}") for i in range(10, 22)]
 GRAPHS = {
     "empty": [],
-    "odd": [("a", "a"), ("a", "b"), ("a", "b"), ("b", None), (None, "c"), ("c", "d"), ("d", "c"), ("d", "e"), ("f", "g")],
+    "odd": [*map(tuple, ["aa", "ab", "ab", "cd", "dc", "de", "fg"]), ("b", None), (None, "c")],
     "sparse": random_edges(1, 40, 42),
     "dense": random_edges(2, 30, 110),
     "hubs": [*random_edges(3, 30, 22), *SPOKES, ("hub", "second"), *[("second", f"n{i}") for i in range(20, 28)]],
@@ -62,7 +62,8 @@ def test_shortest_paths(spark, edges):
 def test_paths_from_some_nodes_or_up_to_a_depth(spark):
     edges, everything = frame(spark, chain(9)), distances(chain(9))
     assert bag(graph.shortest_paths(edges, max_depth=5)) == as_rows({p: d for p, d in everything.items() if d <= 5})
-    assert bag(graph.shortest_paths(edges, starts=["c006"])) == as_rows({p: d for p, d in everything.items() if p[0] == "c006"})
+    from_one = {pair: depth for pair, depth in everything.items() if pair[0] == "c006"}
+    assert bag(graph.shortest_paths(edges, starts=["c006"])) == as_rows(from_one)
 
 
 @pytest.mark.parametrize("hub_degree", [3, 9, 1000])

@@ -16,7 +16,10 @@ from tests.support import bag, pairs, table
 
 @pytest.mark.parametrize(
     ("query", "label", "predicted", "accuracy"),
-    [("learn_case_category", "label", "predicted", 0.8), ("learn_column_sensitivity", "steward_tag", "predicted_tag", 0.85)],
+    [
+        ("learn_case_category", "label", "predicted", 0.8),
+        ("learn_column_sensitivity", "steward_tag", "predicted_tag", 0.85),
+    ],
 )
 def test_held_out_accuracy(spark, data_root, query, label, predicted, accuracy):
     rows = QUERIES[query](spark, str(data_root / "sf0.01")).collect()
@@ -28,14 +31,16 @@ def test_held_out_accuracy(spark, data_root, query, label, predicted, accuracy):
 
 def test_predictions_depend_neither_on_test_labels_nor_on_partitioning(spark, data_root):
     crawl = inventory.latest_crawl(TableFolder(spark, data_root / "sf0.01")["catalog_inventory"])
-    relabelled = crawl.withColumn("steward_tag", F.when(sample_bucket("asset") < TEST_PERCENT, "x").otherwise(F.col("steward_tag")))
+    is_held_out = sample_bucket("asset") < TEST_PERCENT
+    relabelled = crawl.withColumn("steward_tag", F.when(is_held_out, "x").otherwise(F.col("steward_tag")))
     columns = ["asset", "column_name", "predicted_tag", "confidence"]
     assert bag(predict_tags(crawl), *columns) == bag(predict_tags(relabelled.repartition(5)), *columns)
 
 
 @pytest.mark.parametrize(("split", "outcome"), [("test", (None, None)), ("train", ("a", 1.0))])
 def test_with_no_label_or_one_there_is_nothing_to_learn(spark, split, outcome):
-    rows = constant_table(spark, [(split, "a", ["x"]), ("unlabelled", None, [])], "split string, label string, tokens array<string>")
+    columns = "split string, label string, tokens array<string>"
+    rows = constant_table(spark, [(split, "a", ["x"]), ("unlabelled", None, [])], columns)
     assert bag(classify(rows, "label", penalty=1.0), "predicted", "confidence") == {outcome: 2}
 
 

@@ -149,7 +149,8 @@ def test_copies_are_found_in_a_real_folder(spark, inbox):
     (inbox / name("zz copy")).write_bytes((inbox / name("done")).read_bytes())
     (inbox / name("zz empty")).touch()
     copies = ledger.find_duplicate_files(find_court_files(spark, inbox).contents()).where("is_duplicate")
-    assert pairs(copies, "file_name", "first_file") == {name("zz copy"): name("done"), name("zz empty"): name("emptied")}
+    originals = pairs(copies, "file_name", "first_file")
+    assert originals == {name("zz copy"): name("done"), name("zz empty"): name("emptied")}
 
 
 def test_a_sheet_is_cleaned(spark):

@@ -72,7 +72,8 @@ def test_insert_missing_equals_applying_batches_in_turn(spark, stored, offers):
         for offer in offered
         if None in offer or not any(row[1:] == offer[1:] and row[0] // 5 < offer[0] // 5 for row in state + offered)
     ]
-    inserted = insert_missing(stored_rows, offer_rows.withColumn("batch", F.expr("id div 5")), ["name", "value"], "batch")
+    in_batches = offer_rows.withColumn("batch", F.expr("id div 5"))
+    inserted = insert_missing(stored_rows, in_batches, ["name", "value"], "batch")
     assert bag(inserted, "id", "name", "value") == Counter(added)
 
 

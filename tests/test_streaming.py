@@ -32,7 +32,8 @@ def replay(spark, data_root, tmp_path, monkeypatch):
 
         def catch_up(part):
             if part is not None:
-                pq.write_table(rows.take(order[part::3] + (order[:50] if may_repeat else [])), arriving / f"{part}.parquet")
+                delivered = order[part::3] + (order[:50] if may_repeat else [])
+                pq.write_table(rows.take(delivered), arriving / f"{part}.parquet")
             warehouse = Warehouse(spark, tmp_path / "warehouse", data_dir)
             start(warehouse, TableFolder(spark, arriving.parent).stream(name, batch_bytes=1)).awaitTermination()
             return warehouse
@@ -82,7 +83,8 @@ def test_dataset_upserts(spark, replay):
 def test_intake_files(spark, data_root, tmp_path):
     data_dir, inbox = str(data_root / "sf0.01"), tmp_path / "inbox"
     inbox.mkdir()
-    files = pq.read_table(f"{data_dir}/intake_files.parquet").sort_by([("modified_at", "ascending"), ("file_name", "ascending")])
+    by_arrival = [("modified_at", "ascending"), ("file_name", "ascending")]
+    files = pq.read_table(f"{data_dir}/intake_files.parquet").sort_by(by_arrival)
     Warehouse(spark, tmp_path).write(case_types=Replace(TableFolder(spark, data_dir)["case_types"]))
 
     def deliver(some_files):

@@ -1,11 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import constant_table
-from docketlake.session import scratch_path, shared_folder
+from docketlake.operators.frames import constant_table, materialize, materialize_together
+from docketlake.session import scratch_path, shared_folder, temporary_scratch
 from docketlake.sources.warehouse import Append, Replace, ReplaceKeys, Warehouse, open_tables
 from tests.support import table, values, write_tables
 
@@ -55,7 +57,8 @@ def test_a_base_is_built_on_and_never_changed(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse {2}", base)
     warehouse.write(query_log=Append(table(spark, "query_log", [{"query_id": 3}])))
     fork = Warehouse.scratch(spark, warehouse.root)
-    fork.write(query_log=ReplaceKeys(table(spark, "query_log", []), ["query_id"], keys=spark.range(2, 4).toDF("query_id")))
+    dropped = spark.range(2, 4).toDF("query_id")
+    fork.write(query_log=ReplaceKeys(table(spark, "query_log", []), ["query_id"], keys=dropped))
     assert values(open_tables(spark, base)["query_log"], "query_id") == [1, 2]
     assert values(open_tables(spark, warehouse.root)["query_log"], "query_id") == [1, 2, 3]
     assert values(fork["query_log"], "query_id") == [1]
@@ -66,6 +69,14 @@ def test_scratch_files_go_to_the_shared_folder(spark):
     assert scratch_path(spark, "table").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_scratch_removes_its_own_files_only(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        made = [path for rows in materialize_together(kept, kept) for path in rows.inputFiles()]
+    assert made and not any(Path(urlparse(path).path).exists() for path in made)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

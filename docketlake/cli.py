@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ JOBS: dict[str, tuple[Job, tuple[Option, ...]]] = {}
 
 FOLDER = "folder", {"help": "the inbound folder"}
 PATTERN = "--pattern", {"default": COURT_FILE_PATTERN, "help": "a glob for the names of court files"}
+SHEET = "--sheet", {"default": lookup.SHEET_NAME, "help": "the name of the lookup's export"}
 TARGETS_ONLY = "--targets-only", {"action": "store_true", "help": "store debt and eviction cases only"}
 INPUT_FORMAT = "--format", {"default": "parquet", "choices": ["parquet", "json", "orc"]}
 
@@ -51,16 +53,23 @@ def job(*options: Option) -> Callable[[Job], Job]:
 
 
 def _now(args: Namespace) -> datetime:
-    return args.now or datetime.now(UTC).replace(tzinfo=None)
+    return args.now or datetime.now(UTC)
 
 
-@job(FOLDER, PATTERN, ("--sheet", {"default": lookup.SHEET_NAME, "help": "the name of the lookup's export"}))
+@job(FOLDER, PATTERN, SHEET)
 def load(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """Reload the lookup, load every court file and rebuild the final tables."""
     report = loader.load_and_curate(warehouse, args.folder, _now(args), args.pattern, args.sheet)
     return [report.totals, report.category_shares.orderBy("position")]
 
 
+@job(FOLDER, SHEET)
+def reload_lookup(warehouse: Warehouse, args: Namespace) -> None:
+    """Replace the case-type lookup with its export, if that is valid."""
+    if lookup.reload_lookup(warehouse, args.folder, _now(args), args.sheet):
+        raise SystemExit(1)
+
+
 @job(FOLDER, PATTERN)
 def resume(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """Load the court files that are new or were left unfinished."""
@@ -97,12 +106,14 @@ def inspect(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
 @job(("--only", {"choices": [ledger.STARTED, ledger.COMPLETED, ledger.FAILED]}))
 def status(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """List loads, newest first."""
+    warehouse.require(loader.LEDGER)
     return [ledger.status_report(warehouse[loader.LEDGER], args.only).orderBy("position")]
 
 
 @job()
 def rebuild(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """Rebuild the final tables from the landed rows."""
+    warehouse.require(*stages.INPUT_TABLES)
     curation.rebuild(warehouse)
     return [curation.summarize(warehouse)]
 
@@ -142,6 +153,7 @@ def submit(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
 @job(("table", {"choices": retention.DELETABLE_TABLES}), ("condition", {"help": "SQL that is true for the rows to go"}))
 def delete(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """Delete governance rows with all that depends on them."""
+    warehouse.require(args.table)
     deletion = retention.delete(warehouse, {args.table: F.expr(args.condition)})
     return [deletion.removed.groupBy("table_name").count(), deletion.detached.groupBy("relation").count()]
 
@@ -149,6 +161,7 @@ def delete(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
 @job(("ids", {"nargs": "+"}), ("--upstream", {"action": "store_true"}), ("--depth", {"type": int, "default": math.inf}))
 def trace(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """List what lies downstream or upstream of some datasets."""
+    warehouse.require("dataset_lineage")
     return [lineage.related(warehouse, args.ids, upstream=args.upstream, max_depth=args.depth).orderBy("depth")]
 
 
@@ -169,7 +182,7 @@ def sync_catalog(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
 @job(("statement", {}))
 def sql(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """Query the tables, the curation stages and the governance views by name."""
-    for name in {*SCHEMAS, *warehouse}:
+    for name in warehouse:
         warehouse[name].createOrReplaceTempView(name)
     stages.register_stages(warehouse)
     views.register_views(warehouse)
@@ -186,7 +199,7 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
-    common.add_argument("--now", type=datetime.fromisoformat, help="run as if at this UTC time")
+    common.add_argument("--now", type=datetime.fromisoformat, help="run as if at this time, by default in UTC")
     common.add_argument("--rows", type=int, default=30, help="how many rows of a result to show")
     parser = ArgumentParser("docketlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -222,6 +235,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("docketlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with temporary_scratch(spark):
-        for result in _run(spark, args):
-            result.show(args.rows, truncate=False)
+    try:
+        with temporary_scratch(spark):
+            for result in _run(spark, args):
+                result.show(args.rows, truncate=False)
+    except (AnalysisException, FileNotFoundError, FileExistsError, LookupError) as mistake:
+        raise SystemExit(f"error: {mistake}") from mistake

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ def parse_date(text: Column | str, *, month_first: bool = False) -> Column:
 
 
 def timestamp_literal(moment: datetime) -> Column:
-    """A naive UTC time as a ``timestamp_ntz`` constant."""
+    """A time as a ``timestamp_ntz`` constant in UTC. A time without a zone is taken to be in UTC."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import any_of, as_column
+from docketlake.operators.frames import conform
 
 Key = Sequence[Column | str]
 
@@ -52,7 +53,7 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, key: Key) -> DataFra
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Key) -> DataFrame:
     """The whole table afterwards: the changed rows and the stored rows with other keys."""
-    return without_stored_keys(stored, changes, key).unionByName(changes.select(*stored.columns))
+    return without_stored_keys(stored, changes, key).unionByName(conform(changes, stored.schema.toNullable()))
 
 
 def insert_ignore(stored: DataFrame, offers: DataFrame, key: Key, order: str) -> DataFrame:

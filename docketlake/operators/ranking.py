@@ -18,6 +18,8 @@ def with_running_total(rows: DataFrame, order: Order, weight: Column, by: Sequen
     The rows are cut into ranges of the order. Each range is summed on its own, and only one subtotal
     per range and group is brought together.
     """
+    if not by:
+        return with_running_total(rows.withColumn("_all", F.lit(0)), order, weight, ["_all"]).drop("_all")
     ranged = checkpoint(
         rows.repartitionByRange(*by, *order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
     )
@@ -53,7 +55,8 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``position``. Each task passes on only its own best."""
-    return rows.orderBy(*order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:

@@ -18,6 +18,11 @@ def sample_percent(rows: DataFrame, key: str, percent: int = DEFAULT_PERCENT) ->
 
 
 def example_rows(rows: DataFrame, key: str, count: int = EXAMPLE_ROWS) -> DataFrame:
-    """The rows whose keys have the lowest MD5, with their ``position``."""
-    hashed = rows.withColumn("_hash", F.md5(key_text(key)))
-    return top(hashed, ["_hash", key_text(key), *rows.columns], count).drop("_hash")
+    """The rows whose keys have the lowest MD5, with their ``position``.
+
+    The keys are chosen from their column alone. Whole rows are then read only where those keys can lie.
+    """
+    hashed, order = rows.withColumn("_hash", F.md5(key_text(key))), ["_hash", key_text(key)]
+    keys = [row[key] for row in hashed.select(key, "_hash").orderBy(*order).take(count)]
+    is_chosen = F.col(key).isin([value for value in keys if value is not None]) | (F.isnull(key) & F.lit(None in keys))
+    return top(hashed.where(is_chosen), [*order, *rows.columns], count).drop("_hash")

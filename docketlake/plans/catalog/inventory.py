@@ -125,8 +125,10 @@ def merge_crawls(stored: DataFrame, crawls: DataFrame, *, mark_deleted: bool = F
     )
 
 
-def sync(warehouse: Warehouse, crawls: DataFrame, *, mark_deleted: bool = False) -> DataFrame:
-    """Merge crawls into the stored ``catalog_columns`` and return what changed. Repeating it changes nothing."""
-    merged = merge_crawls(warehouse["catalog_columns"], crawls, mark_deleted=mark_deleted)
-    warehouse.write(catalog_columns=Replace(merged))
+def sync(
+    warehouse: Warehouse, crawls: DataFrame, catalog: str = "crawled_catalog", *, mark_deleted: bool = False
+) -> DataFrame:
+    """Merge crawls into the stored table ``catalog`` and return what changed. Repeating it changes nothing."""
+    merged = merge_crawls(warehouse[catalog], crawls, mark_deleted=mark_deleted)
+    warehouse.write(**{catalog: Replace(merged)})
     return merged

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from docketlake.operators.sampling import DEFAULT_PERCENT, example_rows, sample_
 from docketlake.plans.catalog import inventory, sensitivity
 from docketlake.plans.court import stages
 from docketlake.plans.governance import model, views
+from docketlake.session import run_together
 from docketlake.sources.schemas import ROW_KEYS
 from docketlake.sources.warehouse import Replace, ReplaceKeys, Warehouse
 
@@ -67,8 +69,9 @@ def _per_asset(rows: DataFrame, assets: Sequence[Asset]) -> ReplaceKeys:
 
 
 def register(warehouse: Warehouse, assets: Sequence[Asset], now: datetime) -> None:
-    """Merge the assets' columns into the stored catalog. Vanished ones stay, unmarked."""
-    inventory.sync(warehouse, _columns_of(assets).withColumn("crawled_on", timestamp_literal(now).cast("date")))
+    """Merge the assets' columns into ``warehouse_catalog``. Vanished ones stay, unmarked."""
+    today = timestamp_literal(now).cast("date")
+    inventory.sync(warehouse, _columns_of(assets).withColumn("crawled_on", today), "warehouse_catalog")
 
 
 def profile(assets: Sequence[Asset], *, classify: bool = False) -> DataFrame:
@@ -98,7 +101,8 @@ def profile(assets: Sequence[Asset], *, classify: bool = False) -> DataFrame:
 
 def examples(assets: Sequence[Asset]) -> dict[str, Replace]:
     """The writes that keep each asset's example rows in the table ``examples_<asset>``."""
-    return {f"examples_{asset.name}": Replace(example_rows(asset.rows, asset.key)) for asset in assets}
+    choices = {f"examples_{asset.name}": partial(example_rows, asset.rows, asset.key) for asset in assets}
+    return {table: Replace(rows) for table, rows in run_together(assets[0].rows.sparkSession, choices).items()}
 
 
 def refresh_court(warehouse: Warehouse, now: datetime) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,14 @@ CASE_COLUMNS = {
 DATE_COLUMNS = ("file_date", "birth_date", "create_date", "update_date")
 
 
+@cache
+def _cleaned(name: str, keep_empty: bool) -> Column:
+    return F.col(name) if name in VERBATIM_COLUMNS else null_if_missing(name, keep_empty=keep_empty)
+
+
 def null_placeholders(rows: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """Turn ``NA`` and, unless ``keep_empty``, ``''`` into null in all but the verbatim columns."""
-    cleaned = [name for name in RECORD_COLUMNS if name not in VERBATIM_COLUMNS]
-    return rows.withColumns({name: null_if_missing(name, keep_empty=keep_empty) for name in cleaned})
+    return rows.withColumns({name: _cleaned(name, keep_empty) for name in RECORD_COLUMNS})
 
 
 def typed_dates(source: DataFrame) -> DataFrame:
@@ -46,6 +52,7 @@ def typed_dates(source: DataFrame) -> DataFrame:
     return source.select("source_id", *[parse_date(CASE_COLUMNS[name]).alias(name) for name in DATE_COLUMNS])
 
 
+@cache
 def has_bad_id(*, null_is_bad: bool = False) -> Column:
     """Whether the row's ``id`` is not a 64-bit integer."""
     is_unreadable = parse_integer("id").isNull()
@@ -62,14 +69,13 @@ def quarantined_rows(source: DataFrame, *, null_is_bad: bool = False) -> DataFra
     return source.where(has_bad_id(null_is_bad=null_is_bad)).select("source_id", "load_id", "row_num", "id")
 
 
-def case_columns(*, keep_empty: bool) -> list[Column]:
+@cache
+def case_columns(*, keep_empty: bool) -> tuple[Column, ...]:
     """The 16 case columns of a labelled row that has a ``row_id``."""
 
     def value(name: str, raw: str) -> Column:
         if name in ("row_id", "category"):
             return F.col(name)
-        if name == "file_date":
-            return parse_date(raw)
-        return F.col(raw) if raw in VERBATIM_COLUMNS else null_if_missing(raw, keep_empty=keep_empty)
+        return parse_date(raw) if name == "file_date" else _cleaned(raw, keep_empty)
 
-    return [value(name, raw).alias(name) for name, raw in CASE_COLUMNS.items()]
+    return tuple(value(name, raw).alias(name) for name, raw in CASE_COLUMNS.items())

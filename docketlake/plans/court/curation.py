@@ -21,7 +21,7 @@ def _routed_to(branches: Sequence[str], source: DataFrame, lookup: DataFrame) ->
 
 def case_rows(source: DataFrame, lookup: DataFrame) -> DataFrame:
     """The cleaned and typed case of every routed row, repeats included. ``source`` may be a stream."""
-    return _routed_to(routing.CASE_BRANCHES, source, lookup).select(cleaning.case_columns(keep_empty=True))
+    return _routed_to(routing.CASE_BRANCHES, source, lookup).select(*cleaning.case_columns(keep_empty=True))
 
 
 def final_cases(tables: Tables) -> DataFrame:

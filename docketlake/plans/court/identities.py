@@ -8,7 +8,8 @@ linked if
 - they have the same address and their names are one typing error apart.
 
 An identity is all that is linked directly or through other records. Each rule gives records keys, and a
-record is linked only to the first one with the same key, so no pairs are ever compared.
+record is linked only to the first one with the same key, so no pairs are ever compared. Records and
+keys are 64-bit hashes, which collide far more rarely than the rules err.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.functions.hashing import derived_uuid
 from docketlake.functions.text import five_digit_zip, null_if_missing, tidy
 from docketlake.operators.frames import materialize, union_all, with_group_summary
 from docketlake.operators.graph import connected_components
@@ -77,7 +77,7 @@ def _normalized(spellings: DataFrame) -> DataFrame:
         .withColumns({"core": core, "street": street})
         .withColumn("name_key", F.when(F.col("core") == "", name).otherwise(_without_spaces(F.col("core"))))
         .withColumn("street", null_if_missing("street"))
-        .withColumn("record", derived_uuid("name_key", "street", "zip5"))
+        .withColumn("record", F.xxhash64("name_key", "street", "zip5"))
     )
 
 

@@ -87,6 +87,7 @@ def reprocess(warehouse: Warehouse, now: datetime, *, targets_only: bool = False
 
 def _run(warehouse: Warehouse, loads: DataFrame, now: datetime, *, targets_only: bool, afresh: bool) -> RunReport:
     """Store cases and then their parties, and publish both together: a load with a case is never retried."""
+    warehouse.require("case_types")
     run = warehouse.counters.get("processing_run", 0) + 1
     rows = select_loads(warehouse["source_data"], loads)
     offers = offered_cases(rows, warehouse["case_types"], targets_only=targets_only)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.numbers import percentage
@@ -21,12 +21,14 @@ def category_counts(cases: DataFrame, *, keep_null: bool = False) -> DataFrame:
 
 
 def category_shares(cases: DataFrame) -> DataFrame:
-    """Count, percentage and position of each category. The windows see one row per category."""
-    return category_counts(cases).withColumns(
-        {
-            "percentage": percentage(F.col("count"), F.sum("count").over(Window.partitionBy())),
-            "position": F.row_number().over(Window.orderBy(F.desc("count"), "category")),
-        }
+    """Count, percentage and position of each of the few categories, largest first."""
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), "category", "count")))
+    listed = category_counts(cases).agg(in_order.alias("categories"), F.sum("count").alias("total"))
+    return listed.select("total", F.posexplode("categories").alias("index", "one")).select(
+        "one.category",
+        "one.count",
+        percentage(F.col("one.count"), F.col("total")).alias("percentage"),
+        (F.col("index") + 1).alias("position"),
     )
 
 

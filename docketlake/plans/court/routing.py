@@ -8,6 +8,7 @@ of another docket and are ``excluded``. All other rows count only if their court
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ def label_rows(source: DataFrame, lookup: DataFrame, unknown_subtype: str = NO_I
     return source.join(labels, "case_type", "left").fillna({"category": NO_INFORMATION})
 
 
+@cache
 def is_target() -> Column:
     """Whether a labelled row is, or may be, a debt or eviction case."""
     return F.col("category").isin(*dict.fromkeys(TARGET_CATEGORIES.values()))
@@ -66,11 +68,13 @@ def is_civil_in_capitals() -> Column:
     return F.col("court_system").contains(CIVIL_DOCKET)
 
 
-def routing_flags() -> dict[str, Column]:
+@cache
+def routing_flags() -> Mapping[str, Column]:
     """All that routing needs to know about a raw row besides its case type."""
     return {"is_excluded": is_excluded(), "is_civil_in_capitals": is_civil_in_capitals(), "is_civil": is_civil()}
 
 
+@cache
 def branch() -> Column:
     """The branch of a labelled row that has the ``routing_flags``."""
     return (

@@ -37,7 +37,7 @@ def _real_nulls(rows: DataFrame) -> DataFrame:
 
 
 def _cases(rows: DataFrame) -> DataFrame:
-    return cleaning.with_row_id(rows).select(cleaning.case_columns(keep_empty=True)).distinct()
+    return cleaning.with_row_id(rows).select(*cleaning.case_columns(keep_empty=True)).distinct()
 
 
 def _party_stages(start: str, side: str, prefix: str, unpacked: str) -> list[Stage]:

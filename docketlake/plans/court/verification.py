@@ -89,9 +89,7 @@ def run_checks(tables: Tables) -> DataFrame:
 
 def verify(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store and return the findings, the category shares, sample cases and the main court systems."""
-    missing = [name for name in ROW_FLOORS if name not in warehouse]
-    if missing:
-        raise LookupError(f"The load is not finished: {', '.join(missing)} not found.")
+    warehouse.require(*ROW_FLOORS)
     cases = warehouse["final_cases"]
     written = warehouse.write(
         verification_checks=Replace(run_checks(warehouse)),

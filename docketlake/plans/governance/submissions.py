@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import all_of, loose_spelling
-from docketlake.operators.frames import materialize, union_all
-from docketlake.operators.merge import INSERTED, UNTOUCHED, UPDATED
+from docketlake.operators.frames import constant_table, materialize, union_all
+from docketlake.operators.merge import INSERTED, UNTOUCHED, UPDATED, overlay
 from docketlake.plans.governance import merges
 from docketlake.plans.governance.defaults import Defaults
 from docketlake.plans.governance.model import ENTITY, LINK, distributions, entities, of_kind
 from docketlake.session import run_together
 from docketlake.sources.schemas import ROW_KEYS
 from docketlake.sources.tables import Tables
-from docketlake.sources.warehouse import Append, Change, ReplaceKeys, Warehouse
+from docketlake.sources.warehouse import Append, ReplaceKeys, Warehouse
 
 REQUIRED_VALUES = ("source_identifier", "title", "agency.name")
+# In the other tables, submissions only ever add rows.
+UPDATED_TABLES = (ENTITY, "dataset")
 
 
 class Part(NamedTuple):
@@ -65,29 +67,43 @@ def arrival() -> Column:
     return F.struct("submitted_at", "submission_id")
 
 
-def apply(
-    warehouse: Warehouse, submissions: DataFrame, now: datetime, parts: Iterable[str] = tuple(PARTS)
+def plan_changes(
+    tables: Tables, submissions: DataFrame, defaults: Defaults, parts: Iterable[str] = tuple(PARTS)
 ) -> dict[str, DataFrame]:
-    """Merge the submissions into the given parts and their parents, and return each part's changed rows.
+    """The rows that the accepted submissions change in the given parts and their parents.
 
-    Parents go before children, and all are published together. Only changed rows are written.
-    Submissions that lack a required value go to ``rejected_submissions`` instead.
+    A part is merged once its parents are, and sees their changes. Parts that are ready run side by side.
     """
     accepted = submissions.where(is_accepted()).withColumn("arrival", arrival())
-    rejected = submissions.where(~is_accepted()).dropDuplicates(["submission_id"])
-    defaults = Defaults(now, warehouse.version)
+    wanted = _with_parents(parts)
+    current = {table: tables[table] for table in {PARTS[name].table for name in wanted}}
 
     def merge(name: str) -> DataFrame:
-        return materialize(PARTS[name].merge(warehouse, accepted, defaults))
+        return materialize(PARTS[name].merge(current, accepted, defaults))
 
     changes: dict[str, DataFrame] = {}
-    writes: dict[str, Change] = {"rejected_submissions": ReplaceKeys(rejected, ["submission_id"])}
-    wanted = _with_parents(parts)
-    with warehouse.transaction():
-        while ready := [name for name in wanted if name not in changes and set(PARTS[name].parents) <= set(changes)]:
-            merged = run_together(warehouse.spark, {name: partial(merge, name) for name in ready})
-            warehouse.write(**writes, **_as_writes(merged))
-            changes, writes = changes | merged, {}
+    while ready := [name for name in wanted if name not in changes and set(PARTS[name].parents) <= set(changes)]:
+        merged = run_together(submissions.sparkSession, {name: partial(merge, name) for name in ready})
+        for table, rows in _per_table(merged).items():
+            current[table] = overlay(current[table], rows, [ROW_KEYS[table]])
+        changes |= merged
+    return changes
+
+
+def apply(
+    warehouse: Warehouse, submissions: DataFrame, now: datetime, parts: Iterable[str] = tuple(PARTS)
+) -> dict[str, DataFrame]:
+    """Store and return ``plan_changes``. Only changed rows are written, and all are published together.
+
+    Submissions that lack a required value go to ``rejected_submissions`` instead.
+    """
+    changes = plan_changes(warehouse, submissions, Defaults(now, warehouse.version), parts)
+    writes = {
+        table: ReplaceKeys(rows, [ROW_KEYS[table]]) if table in UPDATED_TABLES else Append(rows)
+        for table, rows in _per_table(changes).items()
+    }
+    rejected = submissions.where(~is_accepted()).dropDuplicates(["submission_id"])
+    warehouse.write(**writes, rejected_submissions=ReplaceKeys(rejected, ["submission_id"]))
     return changes
 
 
@@ -95,24 +111,33 @@ def _with_parents(names: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(part for name in names for part in [*_with_parents(PARTS[name].parents), name]))
 
 
-def _as_writes(changes: Mapping[str, DataFrame]) -> dict[str, Change]:
-    writes: dict[str, Change] = {}
-    for table in dict.fromkeys(PARTS[name].table for name in changes):
-        rows = union_all(rows for name, rows in changes.items() if PARTS[name].table == table)
-        writes[table] = ReplaceKeys(rows, [ROW_KEYS[table]]) if table in (ENTITY, "dataset") else Append(rows)
-    return writes
+def _per_table(changes: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        table: union_all(rows for name, rows in changes.items() if PARTS[name].table == table)
+        for table in dict.fromkeys(PARTS[name].table for name in changes)
+    }
 
 
 def summarize(tables: Tables, changes: Mapping[str, DataFrame]) -> DataFrame:
     """For each merged part, its rows before and after and how many were inserted and updated."""
-    actions = {action: F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED)}
-    counts = union_all(
-        union_all([PARTS[name].rows(tables).select(F.lit(1).alias("stored")), rows.select("action")]).select(
-            F.lit(name).alias("table_name"), *actions.values(), F.count("stored").alias("rows_after")
+    stored = [PARTS[name].rows(tables).selectExpr(f"'{name}' AS table_name") for name in changes]
+    changed = [rows.selectExpr(f"'{name}' AS table_name", "action") for name, rows in changes.items()]
+    action = F.col("action")
+    counts = (
+        union_all([*stored, *changed])
+        .groupBy("table_name")
+        .agg(
+            F.count_if(action == INSERTED).alias("inserted"),
+            F.count_if(action == UPDATED).alias("updated"),
+            F.count_if(action.isNull()).alias("rows_after"),
         )
-        for name, rows in changes.items()
     )
-    return counts.selectExpr("table_name", f"rows_after - {INSERTED} AS rows_before", *actions, "rows_after")
+    return (
+        constant_table(counts.sparkSession, [(name,) for name in changes], "table_name string")
+        .join(counts, "table_name", "left")
+        .fillna(0)
+        .selectExpr("table_name", "rows_after - inserted AS rows_before", "inserted", "updated", "rows_after")
+    )
 
 
 def with_outcome(rows: DataFrame, id_column: str, part: str, changes: Mapping[str, DataFrame]) -> DataFrame:

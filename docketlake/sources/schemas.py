@@ -18,6 +18,10 @@ _FILE_DETAILS = """
 _DISTRIBUTION = f"""
     distribution_id string, {_FILE_DETAILS}, conforms_to string, checksum string, created_at timestamp_ntz"""
 
+_CATALOG = """
+    asset string, column_name string, table_kind string, data_type string, first_seen date, last_seen date,
+    marked_deleted boolean"""
+
 SCHEMAS = {
     "intake_files": "file_name string, modified_at timestamp_ntz, content string",
     "source_data": f"source_id bigint, load_id bigint, {_RECORD}, loaded_at timestamp_ntz",
@@ -75,9 +79,8 @@ SCHEMAS = {
         crawled_on date, database_name string, schema_name string, table_name string, table_kind string,
         column_name string, data_type string, derived_from array<struct<asset string, column_name string>>,
         sample_values array<string>, steward_tag string""",
-    "catalog_columns": """
-        asset string, column_name string, table_kind string, data_type string, first_seen date,
-        last_seen date, marked_deleted boolean""",
+    "crawled_catalog": _CATALOG,
+    "warehouse_catalog": _CATALOG,
     "query_log": """
         query_id bigint, executed_at timestamp_ntz, user_name string, statement_kind string,
         tables_read array<string>, table_written string, duration_ms bigint, rows_returned bigint""",

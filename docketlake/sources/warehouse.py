@@ -118,6 +118,11 @@ class Warehouse:
             rows = rows.join(later, same_key & (F.col("_write") < F.col("_later._write")), "left_anti")
         return rows.drop("_write")
 
+    def require(self, *names: str) -> None:
+        """Fail unless the tables exist, where taking them as empty would hide a mistake."""
+        if missing := [name for name in names if name not in self]:
+            raise LookupError(f"{self.root} has no table {', '.join(missing)}.")
+
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or an empty one with the columns of ``like`` if it was never written."""
         return self[name] if name in self else like.limit(0)
@@ -152,6 +157,7 @@ class Warehouse:
 
     def compact(self, name: str, above_folders: int = 0) -> None:
         """Rewrite a table as one folder if it is spread over more than ``above_folders``."""
+        self.require(name)
         if len(self._tables[name].row_folders) > above_folders:
             self.write(**{name: Replace(self[name])})
 

@@ -35,9 +35,9 @@ def test_merging_crawls(spark):
         ("dropped", "missing", False),
         ("lost", "missing", True),
     }
-    stored = bag(warehouse["catalog_columns"])
+    stored = bag(warehouse["crawled_catalog"])
     inventory.sync(warehouse, second, mark_deleted=True)
-    assert bag(warehouse["catalog_columns"]) == stored
+    assert bag(warehouse["crawled_catalog"]) == stored
     assert pairs(inventory.sync(warehouse, first), "column_name", "data_type")["retyped"] == "text"
 
 
@@ -117,17 +117,18 @@ def test_approximate_usage_is_close_to_the_truth(spark, data_root):
 
 def test_the_daily_jobs_share_one_catalog_and_can_be_repeated(spark, data_root):
     warehouse = Warehouse.scratch(spark, data_root / "sf0.001")
-    inventory.sync(warehouse, crawl(spark, 1, ("vanished", "c", "int")))
+    inventory.sync(warehouse, crawl(spark, 1, ("vanished", "c", "int")), "warehouse_catalog")
     curation.replace_final_tables(warehouse)
     refresh.refresh_court(warehouse, NOW)
     refresh.refresh_governance_views(warehouse, NOW)
     refresh.refresh_governance_tables(warehouse, NOW)
-    kept = ["catalog_columns", "column_profiles", "column_tags", "stage_lineage", "examples_final_defendants"]
+    kept = ["warehouse_catalog", "column_profiles", "column_tags", "stage_lineage", "examples_final_defendants"]
     before = {name: bag(warehouse[name]) for name in kept}
     refresh.refresh_court(warehouse, NOW)
+    inventory.sync(warehouse, crawl(spark, 2, ("elsewhere", "c", "int")), mark_deleted=True)
     assert {name: bag(warehouse[name]) for name in kept} == before
 
-    kinds = set(bag(warehouse["catalog_columns"], "asset", "table_kind", "marked_deleted"))
+    kinds = set(bag(warehouse["warehouse_catalog"], "asset", "table_kind", "marked_deleted"))
     assert {("d.s.vanished", "table", False), ("vw_label_cases", "view", False), ("dataset", "table", False)} < kinds
     assert len(set(values(warehouse["column_profiles"], "asset"))) == 6 + 4 + 6
     assert pairs(warehouse["column_tags"].where("asset = 'final_defendants'"), "column_name", "tag")["zip"] == "zip"

@@ -43,6 +43,12 @@ def test_court_commands(spark, run, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "shares"))) == {("DEBT", 1, 100.0, 1): 1}
 
 
+@pytest.mark.parametrize("arguments", [["status"], ["compact", "cases"], ["load", "/no/such/inbox"], ["trace", "a"]])
+def test_a_wrong_path_or_name_is_an_error(run, tmp_path, arguments):
+    with pytest.raises(SystemExit, match="error: "):
+        run(arguments[0], tmp_path, *arguments[1:])
+
+
 def test_governance_commands(run, tmp_path):
     warehouse, submitted = tmp_path / "warehouse", tmp_path / "submitted.json"
     submission = {"submission_id": 1, "submitted_at": "2024-01-01T00:00:00", "source_identifier": "s", "title": "t"}

@@ -120,6 +120,11 @@ def test_processing_targets_and_then_everything(warehouse):
     assert (warehouse["cases"].count(), warehouse["defendants"].count()) == (7, 7)
 
 
+def test_cases_are_never_stored_without_a_lookup(spark):
+    with pytest.raises(LookupError, match="case_types"):
+        incremental.process(Warehouse.scratch(spark), NOW)
+
+
 def test_a_file_that_is_loaded_anew_is_pending_anew(spark, warehouse):
     incremental.process(warehouse, NOW)
     rows = [{"source_id": 100 + number, "load_id": 1, "id": str(number), "case_type": "Tenant"} for number in (1, 99)]

@@ -57,6 +57,11 @@ def test_durations_ignore_daylight_saving(spark):
     assert spark.range(1).select(seconds).first()[0] == Decimal("10800.00025")
 
 
+def test_a_time_with_a_zone_is_converted_to_utc(spark):
+    moment = timestamp_literal(datetime.fromisoformat("2024-02-01T01:00:00+05:00"))
+    assert spark.range(1).select(moment).first()[0] == datetime(2024, 1, 31, 20)
+
+
 def test_integers(spark):
     unreadable = [None, "", "NA", "7.5", "7.0", "1e3", "\t7", "7\n", "+ 7", "٧", str(2**63)]
     readable = {" 7 ": 7, "+007": 7, str(-(2**63)): -(2**63)}

@@ -16,7 +16,7 @@ from docketlake.sources.filesystem import Folder
 from docketlake.sources.tables import TableFolder
 from docketlake.sources.warehouse import Replace, Warehouse
 from docketlake.streaming import catalog, court, governance
-from tests.support import Stopped, assert_matches_definition, bag, court_file, pairs, stopping_at_publish
+from tests.support import Stopped, assert_matches_definition, bag, court_file, pairs, stopping_at_publish, table
 
 
 @pytest.fixture
@@ -110,6 +110,7 @@ def test_files_of_one_moment_keep_their_order_and_a_lone_empty_file_is_recorded(
     for label in "cab":
         (inbox / f"Court Data {label}.csv").write_text(court_file({"id": "1"}))
         os.utime(inbox / f"Court Data {label}.csv", (1e9, 1e9))
+    warehouse.write(case_types=Replace(table(spark, "case_types", [])))
     court.watch_folder(warehouse, inbox, lambda: AS_OF, files_per_batch=1).awaitTermination()
     (inbox / "Court Data d.csv").touch()
     court.watch_folder(warehouse, inbox, lambda: AS_OF).awaitTermination()

@@ -65,10 +65,6 @@ def test_a_base_is_built_on_and_never_changed(spark, tmp_path):
     assert fork["dataset"].isEmpty() and "dataset" not in fork
 
 
-def test_scratch_files_go_to_the_shared_folder(spark):
-    assert scratch_path(spark, "table").startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
 def test_temporary_scratch_removes_its_own_files_only(spark):
     kept = materialize(spark.range(3))
     with temporary_scratch(spark):
@@ -81,3 +77,5 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch_path(cluster, "table").startswith("hdfs:///shared/table-")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
 
 COMPACT_ABOVE_FOLDERS = 64
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -57,5 +61,5 @@ def start_stream(
     if warehouse.counters.get(progress) and not Folder(spark, progress).exists():
         raise FileNotFoundError(f"The stream has stored batches, but its saved progress in {progress} is gone.")
     writer = stream.writeStream.foreachBatch(store_once).option("checkpointLocation", progress)
-    with settings_in_force(spark, STATE_SETTINGS):
+    with _starting, settings_in_force(spark, STATE_SETTINGS):
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -1,5 +1,5 @@
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -74,8 +74,9 @@ def test_temporary_scratch_removes_its_own_files_only(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch_path(cluster, "table").startswith("hdfs:///shared/table-")
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")

@@ -17,6 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
+        # The tests run thousands of tiny jobs, for which large memory pages and the optimizing JIT only cost time.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Generated code that does not compile is an error here, not a silent slowdown.
         "spark.sql.codegen.fallback": "false",
         # No result may depend on the session's time zone.

@@ -81,15 +81,19 @@ def _normalized(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _sharing(rows: DataFrame, key: list[str], differing: str, *aggregates: Column) -> DataFrame:
+    """The rows whose key comes with several values of ``differing``, with the key's aggregates. Most have just one."""
+    is_shared = (F.min(differing) != F.max(differing)).alias("is_shared")
+    return with_group_summary(rows, key, is_shared, *aggregates).where("is_shared")
+
+
 def _name_keys(spellings: DataFrame) -> DataFrame:
     """The keys under which records of the same name meet."""
     place = F.coalesce("zip5", "street")
     is_one_party = F.some("is_firm") | F.min(place).eqNullSafe(F.max(place))
-    is_shared = F.min("record") != F.max("record")
-    summary = [is_one_party.alias("is_one_party"), is_shared.alias("is_shared")]
-    named = with_group_summary(spellings, ["name_key"], *summary)
+    named = _sharing(spellings, ["name_key"], "record", is_one_party.alias("is_one_party"))
     scopes = F.when(F.col("is_one_party"), F.array(F.lit(""))).otherwise(F.array_compact(F.array("street", "zip5")))
-    scoped = named.where("is_shared").withColumn("scope", F.explode(scopes))
+    scoped = named.withColumn("scope", F.explode(scopes))
     return scoped.select("record", F.xxhash64("scope").alias("place_hash"), F.xxhash64("name_key").alias("name_hash"))
 
 
@@ -103,8 +107,7 @@ def _typo_keys(spellings: DataFrame) -> DataFrame:
     marks = F.when(F.col("is_firm"), numbers).otherwise(F.right(F.substring_index("core", " ", 1), F.lit(1)))
     placed = spellings.dropna(subset=["street", "zip5"]).withColumn("place_hash", F.xxhash64("street", "zip5", marks))
     return (
-        with_group_summary(placed, ["place_hash"], (F.min("name_key") != F.max("name_key")).alias("is_shared"))
-        .where("is_shared")
+        _sharing(placed, ["place_hash"], "name_key")
         .withColumn("form", F.explode(F.array_distinct(F.array("name_key", _without_spaces(F.col("words"))))))
         .where(F.length("form").between(*TYPO_LENGTHS))
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
@@ -122,7 +125,7 @@ def resolve(parties: Mapping[str, DataFrame]) -> DataFrame:
     forms = ["record", "name_key", "street", "zip5", "party_name", "words", "core", "is_firm"]
     spellings = materialize(mentions.groupBy(*forms).count())
     keys = materialize(union_all([_name_keys(spellings), _typo_keys(spellings)]))
-    links = with_group_summary(keys, ["place_hash", "name_hash"], F.min("record").alias("source"))
+    links = _sharing(keys, ["place_hash", "name_hash"], "record", F.min("record").alias("source"))
     components = connected_components(links.withColumnRenamed("record", "target")).toDF("record", "identity_id")
 
     def with_identity(rows: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 Overwriting Parquet in place loses the table if the job stops half way, and cannot change two tables
 together. Here every write goes to a new folder and counts only once the next numbered manifest names
 it. Nothing is deleted, so a DataFrame keeps showing the table as it was when it was asked for.
-One job writes to a warehouse at a time.
+One application writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -77,7 +79,8 @@ class Warehouse:
         self.root = Folder(spark, str(root)).full_path()
         self.counters: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
-        self._in_transaction = False
+        self._writing = threading.Lock()
+        self._in_transaction = ContextVar("in_transaction", default=False)
         self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
         published = self._manifests.names() if self._manifests.exists() else []
         self.version = max((int(name.removesuffix(".json")) for name in published if name.endswith(".json")), default=0)
@@ -137,23 +140,23 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish the block's writes and counters together when it ends, or none if it fails."""
-        if self._in_transaction:
+        """Publish the block's writes and counters together when it ends, or none if it fails.
+
+        A transaction inside another is part of it. Those of separate jobs, such as two streams, take turns.
+        """
+        if self._in_transaction.get():
             yield
             return
-        before = dict(self._tables), dict(self.counters)
-        self._in_transaction = True
-        try:
-            yield
-            tables = {name: asdict(table) for name, table in self._tables.items()}
-            manifest = json.dumps({"tables": tables, "counters": self.counters}, indent=1)
-            self._manifests.publish_text(f"{self.version + 1}.json", manifest)
-            self.version += 1
-        except BaseException:
-            self._tables, self.counters = before
-            raise
-        finally:
-            self._in_transaction = False
+        with self._writing:
+            before, entered = (dict(self._tables), dict(self.counters)), self._in_transaction.set(True)
+            try:
+                yield
+                self._publish()
+            except BaseException:
+                self._tables, self.counters = before
+                raise
+            finally:
+                self._in_transaction.reset(entered)
 
     def compact(self, name: str, above_folders: int = 0) -> None:
         """Rewrite a table as one folder if it is spread over more than ``above_folders``."""
@@ -161,6 +164,11 @@ class Warehouse:
         if len(self._tables[name].row_folders) > above_folders:
             self.write(**{name: Replace(self[name])})
 
+    def _publish(self) -> None:
+        manifest = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "counters": self.counters}
+        self._manifests.publish_text(f"{self.version + 1}.json", json.dumps(manifest, indent=1))
+        self.version += 1
+
     def _read(self, table: _Table, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(f"{table.schema}, _write int").parquet(*map(escape_glob, folders))
 

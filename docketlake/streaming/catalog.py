@@ -9,20 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from docketlake.operators.frames import union_all
 from docketlake.plans.catalog import usage
 from docketlake.sources.warehouse import ReplaceKeys, Warehouse
+from docketlake.streaming.repeats import first_sightings
 from docketlake.streaming.sink import start_stream
 
 
 def count_daily_usage(warehouse: Warehouse, log: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``daily_table_usage`` current. A batch rewrites only the days and assets that it touches.
-
-    The state is the ids of the entries seen, so a repeat is known however late it is.
-    """
+    """Keep ``daily_table_usage`` current. A batch rewrites only the days and assets that it touches."""
     key = ["day", "asset"]
-    unseen = (
-        log.where(F.col("executed_at").isNotNull())
-        .selectExpr("query_id", "date(executed_at) AS day", "tables_read", "table_written", "duration_ms")
-        .dropDuplicates(["query_id"])
-    )
+    dated = log.dropna(subset="executed_at").withColumn("day", F.col("executed_at").cast("date"))
+    unseen = first_sightings(dated.select("query_id", "day", "tables_read", "table_written", "duration_ms"))
 
     def store(batch: DataFrame) -> None:
         measures = {
@@ -35,4 +30,4 @@ def count_daily_usage(warehouse: Warehouse, log: DataFrame, interval: str | None
         totals = union_all([so_far, added]).groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
         warehouse.write(daily_table_usage=ReplaceKeys(totals, key))
 
-    return start_stream(unseen, warehouse, "daily_table_usage", store, interval, ["daily_table_usage"])
+    return start_stream(unseen, warehouse, "daily_usage", store, interval, compact=["daily_table_usage"], mode="update")

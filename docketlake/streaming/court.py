@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,15 +13,30 @@ from docketlake.functions.hashing import fingerprint
 from docketlake.operators.frames import materialize, union_all
 from docketlake.plans.court import cleaning, curation, incremental, ledger, loader
 from docketlake.sources.court_files import COURT_FILE_PATTERN, court_files_in
-from docketlake.sources.files import FileSet
+from docketlake.sources.files import FileSet, listing_settings
 from docketlake.sources.filesystem import escape_glob
 from docketlake.sources.tables import Tables
 from docketlake.sources.warehouse import Append, Replace, Warehouse
+from docketlake.streaming.repeats import first_sightings
 from docketlake.streaming.sink import start_stream
 
 FILES_PER_BATCH = 10_000
 
 
+def _notices(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """A stream of the names of new files. It has its own session, whose settings it reads at every batch."""
+    watcher = spark.newSession()
+    for name, value in listing_settings(files_per_batch).items():
+        watcher.conf.set(name, value)
+    return (
+        watcher.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .load(escape_glob(str(folder)))
+        .select(F.substring_index("path", "/", -1).alias("file_name"))
+    )
+
+
 def watch_folder(
     warehouse: Warehouse,
     folder: str,
@@ -40,13 +55,6 @@ def watch_folder(
     give the true ``modified_at`` of each ``file_name``.
     """
     spark = warehouse.spark
-    notices = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(escape_glob(str(folder)))
-        .select(F.substring_index("path", "/", -1).alias("file_name"))
-    )
 
     def store(noticed: DataFrame) -> None:
         listing = court_files_in(spark, folder, pattern).listing()
@@ -62,7 +70,7 @@ def watch_folder(
             landed = loader.load_files(warehouse, files, now, due).where("is_good")
             incremental.process(warehouse, now, warehouse[loader.LEDGER].join(landed, "file_name", "left_semi"))
 
-    return start_stream(notices, warehouse, "intake_files", store, interval)
+    return start_stream(_notices(spark, folder, pattern, files_per_batch), warehouse, "intake_files", store, interval)
 
 
 def intake_summary(tables: Tables) -> DataFrame:
@@ -81,15 +89,12 @@ def intake_summary(tables: Tables) -> DataFrame:
 def count_cases(warehouse: Warehouse, source: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``case_counts`` per court and category current from a stream of landed rows.
 
-    The state is one 32-byte fingerprint per distinct case, by which a repeat is known however late it is.
+    The state keeps a fingerprint instead of each distinct case, by which a repeat is known however late it is.
     """
     group = ["court", "category"]
     cases = curation.case_rows(source, warehouse["case_types"])
-    unseen = (
-        cases.select(*group, "file_date", fingerprint(*cases.columns).alias("fingerprint"))
-        .dropDuplicates(["fingerprint"])
-        .selectExpr(*group, "bigint(1) AS case_rows", "file_date AS latest_filing")
-    )
+    sighted = first_sightings(cases.select(*group, "file_date", fingerprint(*cases.columns).alias("fingerprint")))
+    unseen = sighted.selectExpr(*group, "bigint(1) AS case_rows", "file_date AS latest_filing")
     quarantined = cleaning.quarantined_rows(source)
 
     def store(batch: DataFrame) -> None:
@@ -104,4 +109,6 @@ def count_cases(warehouse: Warehouse, source: DataFrame, interval: str | None =
         warehouse.write(case_counts=Replace(totals), case_count_quarantine=Append(set_aside))
 
     both = union_all([unseen, quarantined])
-    return start_stream(both, warehouse, "case_counts", store, interval, ["case_count_quarantine"])
+    return start_stream(
+        both, warehouse, "case_counts", store, interval, compact=["case_count_quarantine"], mode="update"
+    )

@@ -44,7 +44,7 @@ def upsert_datasets(
         warehouse.write(dataset_versions=ReplaceKeys(versions, ["source_identifier"]))
 
     tables = ["dataset", "dataset_versions", "governance_entity", "rejected_submissions"]
-    return start_stream(stream, warehouse, "dataset_upserts", store, interval, tables)
+    return start_stream(stream, warehouse, "dataset_upserts", store, interval, compact=tables)
 
 
 def datasets_with_versions(tables: Tables, before: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def start_stream(
     name: str,
     store: Callable[[DataFrame], None],
     interval: str | None = None,
+    *,
     compact: Sequence[str] = (),
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``store`` for each batch, every ``interval`` such as ``"5 minutes"``, or until the input is used up.
 
@@ -60,6 +62,6 @@ def start_stream(
 
     if warehouse.counters.get(progress) and not Folder(spark, progress).exists():
         raise FileNotFoundError(f"The stream has stored batches, but its saved progress in {progress} is gone.")
-    writer = stream.writeStream.foreachBatch(store_once).option("checkpointLocation", progress)
-    with _starting, settings_in_force(spark, STATE_SETTINGS):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store_once).option("checkpointLocation", progress)
+    with _starting, settings_in_force(stream.sparkSession, STATE_SETTINGS):
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

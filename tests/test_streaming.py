@@ -80,6 +80,19 @@ def test_dataset_upserts(spark, replay):
     assert bag(warehouse["rejected_submissions"], "submission_id") == bag(rejected)
 
 
+def test_two_streams_share_a_warehouse(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    tables, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
+    cases = court.count_cases(warehouse, tables.stream("source_data"))
+    usage = catalog.count_daily_usage(warehouse, tables.stream("query_log"))
+    cases.awaitTermination()
+    usage.awaitTermination()
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.version == 2
+    assert_matches_definition(reopened["case_counts"], "stream_case_counts", data_dir)
+    assert_matches_definition(reopened["daily_table_usage"], "stream_daily_table_usage", data_dir)
+
+
 def test_intake_files(spark, data_root, tmp_path):
     data_dir, inbox = str(data_root / "sf0.01"), tmp_path / "inbox"
     inbox.mkdir()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import join_null_safe, materialize, materialize_measured, union_all
+from docketlake.operators.frames import join_null_safe, materialize, materialize_measured, union_all, with_group_summary
 
 ENDS = ["source", "target"]
 
@@ -91,19 +91,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 def dependency_levels(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has inputs with its ``level``, the length of the longest path that leads to it.
 
-    A pass removes the edges from nodes that wait for nothing. Nodes that wait for ever lie on a cycle
-    or behind one, and their level is null.
+    The state says that a target lies ``length`` above a source, where a null source is the ground.
+    A pass skips over every source that itself waits for at most one node, which halves chains and
+    keeps the state linear. Nodes that are left waiting lie on a cycle or behind one; their level is null.
     """
-    waiting, measured = materialize_measured(edges.select(*ENDS).dropna().distinct(), edges=F.count("*"))
-    passes, edges_before = [], None
-    while measured["edges"] not in (0, edges_before):
-        passes.append(waiting.select("target", F.lit(len(passes) + 1).alias("level")))
-        edges_before = measured["edges"]
-        unbuilt = waiting.select(F.col("target").alias("source")).distinct()
-        still_waiting = join_null_safe(waiting, unbuilt, ["source"], "left_semi")
-        waiting, measured = materialize_measured(still_waiting, edges=F.count("*"))
-    return (
-        union_all([*passes, waiting.select("target", F.lit(None).cast("int").alias("level"))])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.when(F.every(F.col("level").isNotNull()), F.max("level")).alias("level"))
-    )
+    edges = materialize(edges.select(*ENDS).dropna().distinct())
+    with_inputs = edges.selectExpr("target AS source", "target AS awaited").distinct()
+    awaiting = join_null_safe(edges, with_inputs, ["source"], "left")
+    state = awaiting.selectExpr("awaited AS source", "target", "1 AS length")
+    while True:
+        waits = with_group_summary(state, ["target"], F.count("source").alias("waits")).where(F.col("waits") <= 1)
+        skippable = waits.selectExpr("target AS source", "struct(source, length) AS below", "waits")
+        skipped = (
+            join_null_safe(state, skippable, ["source"], "left")
+            .groupBy(F.expr("if(below IS NULL, source, below.source)").alias("source"), "target")
+            .agg(
+                F.max(F.try_add("length", F.coalesce("below.length", F.lit(0)))).alias("length"),
+                F.some(F.col("waits") == 0).alias("was_grounded"),
+            )
+        )
+        state, measured = materialize_measured(skipped, grounded=F.count_if("was_grounded"))
+        if not measured["grounded"]:
+            level = F.when(F.count("source") == 0, F.max("length"))
+            return state.groupBy(F.col("target").alias("node")).agg(level.alias("level"))

@@ -26,6 +26,7 @@ GRAPHS = {
     "odd": [*map(tuple, ["aa", "ab", "ab", "cd", "dc", "de", "fg"]), ("b", None), (None, "c")],
     "sparse": random_edges(1, 40, 42),
     "dense": random_edges(2, 30, 110),
+    "acyclic": [(source, target) for source, target in random_edges(4, 30, 140) if source < target],
     "hubs": [*random_edges(3, 30, 22), *SPOKES, ("hub", "second"), *[("second", f"n{i}") for i in range(20, 28)]],
 }
 
@@ -123,3 +124,6 @@ def test_long_chains_take_few_passes(spark, monkeypatch):
     assert graph.shortest_paths(edges).count() == 200 * 201 // 2
     assert graph.spread_minimum(edges, constant_table(spark, [("c000", 1)], "node string, label int")).count() == 201
     assert len(passes) <= 20
+    on_one_table = frame(spark, [*chain(200), *[("table", target) for _, target in chain(200)]])
+    assert pairs(graph.dependency_levels(on_one_table), "node", "level") == {f"c{n:03}": n for n in range(1, 201)}
+    assert len(passes) <= 30

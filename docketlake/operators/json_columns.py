@@ -1,45 +1,55 @@
-"""Columns of strict JSON that hold either one value or an array of them.
-
-Every costly step is a column of its own. Nested in one expression, Spark would evaluate it once per use.
-"""
+"""Columns of strict JSON that hold either one value or an array of them."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import MISSING_MARK
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _END_MARK = "end_5f0c1d7e9b"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
-def with_json_elements(rows: DataFrame, name: str, text: str, element_type: str = "string") -> DataFrame:
-    """Add ``name``: the elements of the JSON array in ``text``, or any other JSON value as an array of one.
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``body`` uses ``name``.
+
+    A helper column would not do: when Spark pushes a filter down, it copies such columns into every use.
+    """
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _elements(text: str, element_type: str = "string") -> str:
+    """SQL for ``with_json_elements``. It is also null if an element is not of ``element_type``.
 
-    It is null if the text is missing, is not exactly one JSON value, or has an element of another type.
     Spark stops reading after the first value and would accept trailing text. So a null and an end mark
     are put behind the text, which counts only if they come out right after one value.
     """
-    is_array = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '[')"
-    wrapped = F.expr(
-        f"""CASE WHEN {text} IN ('', '{MISSING_MARK}') THEN NULL
-                 WHEN {is_array} THEN '{{"found":[' || {text} || ',null],"{_END_MARK}":true}}'
-                 ELSE '{{"found":[[' || {text} || '],null],"{_END_MARK}":true}}' END"""
-    )
-    parsed = F.from_json(wrapped, f"found array<array<{element_type}>>, {_END_MARK} boolean, fault string", _STRICT)
-    elements = F.expr(
-        f"""CASE WHEN {name}.{_END_MARK} AND {name}.fault IS NULL
-                      AND array_size({name}.found) = 2 AND get({name}.found, 1) IS NULL
-                      AND (array_size(get({name}.found, 0)) = 1 OR {is_array})
-                 THEN get({name}.found, 0) END"""
-    )
-    return rows.withColumn(name, parsed).withColumn(name, elements)
+    is_array = r"startswith(trim(LEADING ' \t\r\n' FROM _text), '[')"
+    wrapped = f"""
+        CASE WHEN _text IN ('', '{MISSING_MARK}') THEN NULL
+             WHEN {is_array} THEN '{{"found":[' || _text || ',null],"{_END_MARK}":true}}'
+             ELSE '{{"found":[[' || _text || '],null],"{_END_MARK}":true}}' END"""
+    schema = f"found array<array<{element_type}>>, {_END_MARK} boolean, fault string"
+    checked = f"""
+        CASE WHEN _parsed.{_END_MARK} AND _parsed.fault IS NULL
+                  AND array_size(_parsed.found) = 2 AND get(_parsed.found, 1) IS NULL
+                  AND (array_size(get(_parsed.found, 0)) = 1 OR {is_array})
+             THEN get(_parsed.found, 0) END"""
+    return _let("_text", text, _let("_parsed", f"from_json({wrapped}, '{schema}', {_STRICT})", checked))
+
+
+def with_json_elements(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add ``name``: the elements of the JSON array in ``text``, or any other JSON value as an array of one.
+
+    It is null if the text is missing or is not exactly one JSON value.
+    """
+    return rows.withColumn(name, F.expr(_elements(text)))
 
 
 def with_json_objects(rows: DataFrame, name: str, text: str, keys: Sequence[str]) -> DataFrame:
@@ -47,23 +57,17 @@ def with_json_objects(rows: DataFrame, name: str, text: str, keys: Sequence[str]
 
     Of a repeated key the last counts. A number stays as written; a list or object gives compact JSON.
     """
-    record = f"struct<{', '.join(f'`{key}` string' for key in keys)}>"
-
-    def as_record(element: Column, outline: Column) -> Column:
-        return F.when(outline.startswith("{"), F.from_json(element, record))
+    record = f"struct<{', '.join(f'`{key}` string' for key in keys)}>".replace("'", r"\'")
 
     # Unless it is quoted, Spark passes a fraction through a double: 12345678.90 becomes 1.23456789E7.
     any_key = "|".join(map(re.escape, keys))
     quoted = F.regexp_replace(text, rf'("(?:{any_key})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
     has_fraction = F.col(text).rlike(r":\s*+(?:-|\d++[.eE])")
     rows = rows.withColumn("_json", F.when(has_fraction, quoted).otherwise(F.col(text)))
-    rows = with_json_elements(rows, "_objects", "_json", record)
 
     # Only texts with other elements than objects are taken apart one by one. Emptying their strings
     # tells an object from a string that merely spells one.
-    rows = rows.withColumn("_json", F.when(F.isnull("_objects"), F.col("_json")))
-    rows = with_json_elements(rows, "_elements", "_json")
-    emptied = F.when(F.isnotnull("_elements"), F.regexp_replace("_json", _STRING, '""'))
-    rows = with_json_elements(rows.withColumn("_json", emptied), "_outlines", "_json")
-    objects = F.coalesce("_objects", F.zip_with("_elements", "_outlines", as_record))
-    return rows.withColumn(name, objects).drop("_json", "_objects", "_elements", "_outlines")
+    outlines = _elements(f"""regexp_replace(_json, r'{_STRING}', '""')""")
+    as_record = f"(_element, _outline) -> if(startswith(_outline, '{{'), from_json(_element, '{record}'), NULL)"
+    one_by_one = f"zip_with({_elements('_json')}, {outlines}, {as_record})"
+    return rows.withColumn(name, F.expr(f"coalesce({_elements('_json', record)}, {one_by_one})")).drop("_json")

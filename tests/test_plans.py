@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketlake.operators.frames import left_join_to_many, with_group_summary
+from docketlake.operators.json_columns import with_json_objects
 from docketlake.operators.merge import upsert
 from docketlake.operators.ranking import with_running_total
 from docketlake.registry import QUERIES
@@ -61,6 +62,11 @@ def test_party_parsing_is_not_repeated_in_the_plan(plan):
     assert explained.count("from_json(") <= 4 and explained.count("regexp_replace(") <= 3
 
 
+def test_a_filter_on_parsed_json_does_not_multiply_the_parsing(spark, plan):
+    parsed = with_json_objects(spark.range(1).selectExpr("string(id) AS text"), "objects", "text", ["key"])
+    assert plan(parsed.where("objects IS NULL").select("text")).count("from_json(") <= 4
+
+
 def test_time_windows_reach_the_scan(plan):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(executed_at", plan("lineage_from_query_log"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketlake.functions.text import all_of
-from docketlake.session import run_together, scratch_path, shared_folder
+from docketlake.session import run_together, scratch_path, shared_folder, temporary_scratch
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -84,6 +84,23 @@ def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     return list(run_together(frames[0].sparkSession, actions).values())
 
 
+def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a job's result, and remove the tables that the job materialized on its way there."""
+    path = scratch_path(spark, "table")
+    with temporary_scratch(spark):
+        result = job()
+        write_parquet(result, path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def collect_bounded(rows: DataFrame, most: int) -> pa.Table:
+    """All rows on the driver. Raises ``ValueError`` rather than fetch more than ``most``."""
+    stored, measured = materialize_measured(rows, rows=F.count("*"))
+    if measured["rows"] > most:
+        raise ValueError(f"Expected at most {most} rows of {', '.join(rows.columns)}, but found {measured['rows']}.")
+    return stored.toArrow()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix the rows and their partitioning in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -49,7 +49,7 @@ def find_benchmark_items(
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
     placed = with_running_total(items, ["item_id", F.xxhash64("text")], F.octet_length("text") + 8)
     blocks, measured = materialize_measured(
-        placed.select("item_id", "text", F.floor(F.col("total_before") / block_bytes).alias("block")), last=F.max("block")
+        placed.withColumn("block", F.floor(F.col("total_before") / block_bytes)), last=F.max("block")
     )
     indexes = (
         PieceIndex(blocks.where(F.col("block") == block).toArrow(), error_rate)

@@ -71,7 +71,8 @@ def resample(weighted: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """
     keys = weighted.select("doc_id", "log_weight", (F.col("log_weight") + _gumbel_noise(seed)).alias("key"))
     drawn = with_position(materialize(keys), [F.desc("key"), "doc_id"])
-    return drawn.select("doc_id", "log_weight", F.col("position").alias("draw"), (F.col("position") <= count).alias("kept"))
+    drawn = drawn.select("doc_id", "log_weight", F.col("position").alias("draw"))
+    return drawn.withColumn("kept", F.col("draw") <= count)
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -30,7 +30,8 @@ class LabelModel:
             good = rows * model.posterior(votes)
             right = good @ (votes > 0) + (rows - good) @ (votes < 0)
             better = cls((good.sum() + 1) / (rows.sum() + 2), (right + PRIOR_RIGHT) / (cast + PRIOR_VOTES))
-            if np.abs([better.good_share - model.good_share, *(better.accuracies - model.accuracies)]).max() < tolerance:
+            changes = [better.good_share - model.good_share, *(better.accuracies - model.accuracies)]
+            if np.abs(changes).max() < tolerance:
                 return better
             model = better
 

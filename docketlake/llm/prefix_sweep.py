@@ -45,7 +45,8 @@ def prefix_stacks(rows: DataFrame, key: Column, prefixes: DataFrame) -> DataFram
         F.last(F.when(F.col("depth") == level, F.col("value")), ignorenulls=True).over(so_far)
         for level in range(1, deepest + 1)
     ]
-    swept = union_all([ends, ranged.where(F.col("event") == _LOOK)]).select("*", depth).withColumn("slots", F.array(*slots))
+    swept = union_all([ends, ranged.where(F.col("event") == _LOOK)]).select("*", depth)
+    swept = swept.withColumn("slots", F.array(*slots))
     stack = F.slice("slots", 1, F.col("depth").cast("int"))
     return swept.where(F.col("event") == _LOOK).select("row", stack.alias("stack"))
 

@@ -103,7 +103,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = toxicity.learn_toxicity(documents, read_table(spark, data_dir, "labels").where(~_is_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return toxicity.with_toxicity(documents, model).select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    scored = toxicity.with_toxicity(documents, model)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,8 @@ class _AnchorSearch:
         """The words, the id of each word's document, and whether ``size`` words of an identified one begin there."""
         words, ids = Words(as_bytes(bundle["text"])), bundle["doc_id"]
         takes_part = ids.is_valid().to_numpy() & (words.counts >= self.window)
-        return words, words.per_word(ids.fill_null(0).to_numpy()), words.begins_window(size) & words.per_word(takes_part)
+        is_usable = words.begins_window(size) & words.per_word(takes_part)
+        return words, words.per_word(ids.fill_null(0).to_numpy()), is_usable
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         """For a block's length of words from each word on: its shard, 30 further bits of hash, and room for flags."""
@@ -199,7 +200,8 @@ def _send(receivers: np.ndarray, group: pa.ChunkedArray, **records: np.ndarray)
     order = np.argsort(receivers, kind="stable")
     bounds = run_bounds(receivers[order])
     arrays = {name: pa.ListArray.from_arrays(bounds, values[order]) for name, values in records.items()}
-    return pa.table({"receiver": receivers[order[bounds[:-1]]], "sender": pa.repeat(group[0], len(bounds) - 1), **arrays})
+    receivers = receivers[order[bounds[:-1]]]
+    return pa.table({"receiver": receivers, "sender": pa.repeat(group[0], len(receivers)), **arrays})
 
 
 def _receive(rows: pa.Table, *names: str) -> list[np.ndarray]:

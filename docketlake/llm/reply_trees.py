@@ -24,7 +24,12 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     numbered = with_running_total(turns.select("conv_id", "turn", "role", "text"), order, F.lit(1), ["conv_id"])
     return numbered.selectExpr(
-        "conv_id", "total_before AS message_id", "nullif(total_before, 0) - 1 AS parent_id", "role", "text", "0D AS score"
+        "conv_id",
+        "total_before AS message_id",
+        "nullif(total_before, 0) - 1 AS parent_id",
+        "role",
+        "text",
+        "0D AS score",
     )
 
 
@@ -52,7 +57,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The ``length`` and ``total`` score of the path to each message, and tables of what lies 1, 2, 4, ... ``above``."""
+    """The ``length`` and ``total`` score of the path to each message, and what lies 1, 2, 4, ... ``above`` it."""
     stored = messages.selectExpr("conv_id", "message_id AS parent_id", "message_id AS above")
     # A stretch of path ends at its message and begins below ``above``, which is null once it holds the root.
     stretches = messages.join(stored, ["conv_id", "parent_id"], "left").selectExpr(

@@ -118,7 +118,8 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, sample_bytes: int) ->
     """The sample's ``text`` and ``toxic``, and the log odds of toxic among all labelled texts."""
     texts = documents.select("doc_id", text_or_empty()).withColumn("digest", F.xxhash64("text"))
     classes = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
-    labelled = texts.select("doc_id", "digest", (F.octet_length("text") + _ROW_BYTES).alias("bytes")).join(classes, "doc_id")
+    sizes = texts.select("doc_id", "digest", (F.octet_length("text") + _ROW_BYTES).alias("bytes"))
+    labelled = sizes.join(classes, "doc_id")
     different, counts = materialize_measured(
         labelled.groupBy("toxic", "digest", "bytes").agg(F.min("doc_id").alias("doc_id")),
         toxic=F.count_if(F.col("toxic") == 1),
@@ -169,7 +170,7 @@ def _assemble(pairs: DataFrame, words: DataFrame, overall_share: float, log_prio
     masses = {"ordinary": (kept * (1 - F.col("share"))).cast("float"), "toxic": (kept * F.col("share")).cast("float")}
     pairs, words = pairs.withColumns(masses), words.withColumns(masses)
     contexts = pairs.groupBy(F.col("context").alias("word")).agg(
-        F.sum("ordinary").alias("before_ordinary"), F.sum("toxic").alias("before_toxic"), F.count("*").alias("followers")
+        *[F.sum(name).alias(f"before_{name}") for name in masses], F.count("*").alias("followers")
     )
     word_keys, by_word = _fetch(words.select("word", *masses).join(contexts, "word", "full").fillna(0))
     pair_keys, pair_masses = _fetch(pairs.select(F.col("context").bitwiseXOR(F.shiftleft("word", 1)), *masses))

@@ -44,11 +44,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     hosted = prefix_stacks(located, _host_key("host"), hosts).select("row.*", F.explode_outer("stack").alias("ruled"))
 
     name = F.concat("host", "path")
-    ranked = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("rule"), "verdict")
+    ranked = F.struct(F.length(name), F.length("host"), name.alias("rule"), "verdict")
     paths = rules.select(_path_key("host").alias("prefix"), ranked.alias("value"))
-    innermost = prefix_stacks(hosted, _path_key("ruled"), paths).select("row.*", F.try_element_at("stack", F.lit(-1)).alias("top"))
+    stacks = prefix_stacks(hosted, _path_key("ruled"), paths)
+    innermost = stacks.select("row.*", F.try_element_at("stack", F.lit(-1)).alias("top"))
     best = innermost.groupBy("page_id", "url", "host", "path").agg(F.max("top").alias("best"))
-    return best.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return best.select("page_id", "host", "path", "best.rule", "best.verdict").fillna({"verdict": default})
 
 
 def _host_key(host: str) -> Column:

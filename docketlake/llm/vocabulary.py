@@ -94,10 +94,11 @@ def _word_pattern(pre_tokenizer: dict | None) -> str:
 
 def _require_supported(file: dict) -> None:
     model, normalizer = file["model"], file["normalizer"]
+    model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     keeps_blanks = _word_pattern(file["pre_tokenizer"]) == BYTE_LEVEL_PATTERN
     is_unsupported = {
-        "model": model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
+        "model": model["type"] != "BPE" or any(map(model.get, model_options)),
         "normalizer": normalizer and (keeps_blanks or normalizer.get("normalizers") != LOWER_CASING),
         "decoder": file["decoder"] and file["decoder"]["type"] != "ByteLevel",
         "added_tokens": any(token[option] for token in file["added_tokens"] for option in token_options),

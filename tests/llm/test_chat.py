@@ -73,7 +73,8 @@ def test_no_text_can_fake_a_turn_however_the_conversation_is_split(spark):
     assert parse_turns("".join(part.text for part in parts)) == said
     assert "".join(unescape(p.text[start : start + length]) for p in parts for start, length in p.loss_spans) == answers
     (digest,) = digest_conversations(formatted).collect()
-    assert digest.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
+    transcript = "".join(f"{role}\n{text}\n" for role, text in said)
+    assert digest.turns_sha256 == hashlib.sha256(transcript.encode()).hexdigest()
     assert (digest.loss_chars, digest.loss_sha256) == (len(answers), hashlib.sha256(answers.encode()).hexdigest())
 
 

@@ -32,7 +32,9 @@ def test_matches_equal_brute_force_over_several_blocks(spark):
     rng = random.Random(5)
     questions = [made_up_words(rng, length, 6) for length in (3, 5, 9, 10, 14, 15, 24, 40, 70)]
     texts = [
-        made_up_words(rng, rng.randrange(12), 6) + edited(rng, question, edits) + made_up_words(rng, rng.randrange(3), 6)
+        made_up_words(rng, rng.randrange(12), 6)
+        + edited(rng, question, edits)
+        + made_up_words(rng, rng.randrange(3), 6)
         for question in questions
         for edits in [*range(len(question) // 5 + 3)] * 2
     ]
@@ -52,7 +54,8 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_long_text(spark):
     halves = [(30, "which river flows through"), (31, "the old town of Évora")]
     documents = corpus(spark, [*ODD_TEXTS, (20, long), (21, question), (21, question), (None, question), *halves])
     documents = with_clashes(documents, "item_id", "distance", "contaminated")
-    matches = find_benchmark_items(documents, items(spark, [None, "", "?!", (8, question), (8, question), (7, question)]))
+    benchmark = items(spark, [None, "", "?!", (8, question), (8, question), (7, question)])
+    matches = find_benchmark_items(documents, benchmark)
     flagged = with_contamination(documents, matches)
     assert bag(flagged.where("contaminated"), "doc_id", "n_items", "nearest_item", "distance") == {
         (20, 2, 7, 1): 1,

@@ -31,7 +31,7 @@ def test_weights_equal_those_of_unhashed_models(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    weighted = spark.range(40_000).select(F.col("id").alias("doc_id"), F.log(F.col("id") % 2 * 2 + 1).alias("log_weight"))
+    weighted = spark.range(40_000).toDF("doc_id").withColumn("log_weight", F.log(F.col("doc_id") % 2 * 2 + 1))
     drawn = values(resample(weighted, 1000).where("kept"), "doc_id")
     assert len(drawn) == 1000
     assert sum(doc_id % 2 for doc_id in drawn) == pytest.approx(750, abs=45)

@@ -53,7 +53,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     rows = [(5, "a b"), (5, "a b"), (9, "A B"), (None, "c"), (7, None), (8, None), (2, "x"), (2, "y"), (3, "y")]
     kept = drop_near_duplicates(with_clashes(corpus(spark, rows), "kept", "row", "place"))
     assert kept.columns == ["doc_id", "text", "kept", "row", "place"]
-    assert bag(kept, "doc_id", "text", "kept") == {(*row, "mine"): 1 for row in [(5, "a b"), (7, None), (8, None), (2, "x")]}
+    expected = [(5, "a b"), (7, None), (8, None), (2, "x")]
+    assert bag(kept, "doc_id", "text", "kept") == {(*row, "mine"): 1 for row in expected}
 
 
 def test_an_empty_table_has_no_groups(spark):

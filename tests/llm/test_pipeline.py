@@ -36,13 +36,15 @@ TEXTS = {
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    constant_table(spark, [(1, QUESTION), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = constant_table(spark, [(1, QUESTION), (2, None)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
 def test_each_stage_removes_its_cases_and_nothing_else(spark, data_dir):
     rows = [(doc_id, text, "en" if doc_id in (2, 3, 10) else None, None, 7) for doc_id, text in TEXTS.items()]
-    docs = with_clashes(constant_table(spark, [*rows, rows[0]], DOCUMENTS), "score", "row", "n_words", "kept", "distance")
+    docs = constant_table(spark, [*rows, rows[0]], DOCUMENTS)
+    docs = with_clashes(docs, "score", "row", "n_words", "kept", "distance")
     columns, left = docs.dtypes, dict(TEXTS)
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [(10, 11, 12, 13), (20, 21), (31,), (40,)]):
         docs = materialize(stage(spark, docs, data_dir))

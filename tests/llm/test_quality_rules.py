@@ -55,7 +55,8 @@ def test_the_posterior_overrules_one_objection_but_not_the_base_checks(spark):
         "null": None,
     }
     others = [(None, prose(rng, 8)) for _ in range(60)] * 2
-    judged = judge_quality(with_clashes(corpus(spark, [*cases.values(), *others]), "quality", "kept", "count")).collect()
+    documents = with_clashes(corpus(spark, [*cases.values(), *others]), "quality", "kept", "count")
+    judged = judge_quality(documents).collect()
     rows = {list(cases)[row.doc_id]: row for row in judged if row.doc_id is not None}
     assert {name for name, row in rows.items() if row.kept} == {"refrain", "fifty words"}
     assert {name for name, row in rows.items() if row.base_failed} == {"forty-nine words", "said twice", "null"}

@@ -38,7 +38,7 @@ def test_cuts_equal_brute_force(spark, size):
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(-4, "a b c d e"), (6, "x\ty a  b\nc d e\n\nz "), (7, "A b c q c d e")]
     cut = with_repeats_removed(with_clashes(corpus(spark, rows), "row", "bundle", "n_words", "a.b"), 3)
-    assert [(row.text, row.n_words, list(map(tuple, row.repeats)), row.row) for row in cut.sort("doc_id").collect()] == [
+    assert [(row.text, row.n_words, row.repeats, row.row) for row in cut.sort("doc_id").collect()] == [
         ("a b c d e", 5, [], "mine"),
         ("x\ty z ", 8, [(2, 7, -4)], "mine"),
         ("A b c q ", 7, [(4, 7, -4)], "mine"),

@@ -32,7 +32,8 @@ def test_stacks_hold_all_prefixes_and_a_hot_key_is_split(spark, many_ranges):
     swept = prefix_stacks(constant_table(spark, enumerate(keys), "id long, key string"), F.col("key"), prefixes)
     found = swept.withColumn("task", F.spark_partition_id()).collect()
     assert {entry.row.id: entry.stack for entry in found} == {
-        number: [prefix for prefix in listed if key is not None and key.startswith(prefix)] for number, key in enumerate(keys)
+        number: [prefix for prefix in listed if key is not None and key.startswith(prefix)]
+        for number, key in enumerate(keys)
     }
     assert len({entry.task for entry in found if entry.row.key == "aéa"}) >= 3
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from docketlake.session import scratch_path
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 TEST_PERCENT = 20
-VOCABULARY_SIZE = 1000
+FEATURES = 1 << 15
 TRAINING_PASSES = 30
 
 
@@ -34,11 +34,14 @@ def token_set(*lists: Column) -> Column:
     return F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.array(*lists)))))
 
 
-def classify(rows: DataFrame, label: str, *, penalty: float) -> DataFrame:
+def classify(
+    rows: DataFrame, label: str, *, penalty: float, features: int = FEATURES, passes: int = TRAINING_PASSES
+) -> DataFrame:
     """Learn ``label`` from the ``tokens`` of the train ``split``; give every row ``predicted`` and ``confidence``.
 
-    The model is a logistic regression over the most frequent tokens, so its size does not grow with
-    the input. The higher the ``penalty``, the more rows it takes for a token to gain weight.
+    The model is a logistic regression. Every token is hashed to one of its ``features``, so all tokens
+    count while its size stays fixed. It is fitted in at most ``passes`` steps, each over all training
+    rows. The higher the ``penalty``, the more rows it takes for a token to gain weight.
     """
     kept = rows.drop("tokens").columns
     train = materialize(rows.where(F.col("split") == TRAIN).select(F.col(label).alias("label"), "tokens"))
@@ -48,7 +51,8 @@ def classify(rows: DataFrame, label: str, *, penalty: float) -> DataFrame:
     if len(labels) == 1:
         return rows.select(*kept, F.lit(labels[0]).alias("predicted"), F.lit(1.0).alias("confidence"))
 
-    model = _fit(train.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1), penalty / size)
+    numbered = train.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
+    model = _fit(numbered, penalty / size, features, passes)
     # Sums over partitions differ in their last bits from run to run; four decimals don't show that.
     chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.round(chance, 4))
     best = F.array_max("chances")
@@ -57,16 +61,14 @@ def classify(rows: DataFrame, label: str, *, penalty: float) -> DataFrame:
     return scored.select(*kept, predicted.alias("predicted"), best.alias("confidence"))
 
 
-def _fit(train: DataFrame, regularization: float) -> PipelineModel:
-    counts = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
-    features = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
+def _fit(train: DataFrame, regularization: float, features: int, passes: int) -> PipelineModel:
+    hashing = HashingTF(numFeatures=features, binary=True, inputCol="tokens", outputCol="features")
     regression = LogisticRegression(
-        family="multinomial", regParam=regularization, standardization=False, maxIter=TRAINING_PASSES
-    ).fit(features.transform(train))
+        family="multinomial", regParam=regularization, standardization=False, maxIter=passes
+    ).fit(hashing.transform(train))
     if regression.numClasses == 2:
         # A two-class training summary holds the session, which cannot be sent to tasks. Saving drops it.
         path = scratch_path(train.sparkSession, "model")
         regression.save(path)
         regression = LogisticRegressionModel.load(path)
-    return PipelineModel([features, regression])
+    return PipelineModel([hashing, regression])

@@ -54,3 +54,10 @@ def test_missing_and_broken_inputs_still_get_a_category(spark):
     suggested = suggest_categories(source, table(spark, "case_types", lookup))
     predicted = pairs(suggested.where("split = 'unlabelled'"), "source_id", "predicted")
     assert (predicted[40], predicted[41]) == ("EVICTION", "DEBT") and predicted[42] in ("DEBT", "EVICTION")
+
+
+def test_a_rare_token_decides_among_thousands_of_frequent_ones(spark):
+    common = [f"common{number}" for number in range(3000)]
+    rows = [(split, label, [*common, f"rare {label}"]) for label in "ab" for split in ("train", "test")]
+    tokens = constant_table(spark, rows, "split string, label string, tokens array<string>")
+    assert bag(classify(tokens, "label", penalty=0.1), "label", "predicted") == {("a", "a"): 2, ("b", "b"): 2}

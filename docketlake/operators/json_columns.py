@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from docketlake.functions.text import MISSING_MARK
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _END_MARK = "end_5f0c1d7e9b"
+_NUMBER_MARK = "number_5f0c1d7e9b"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
@@ -55,19 +55,32 @@ def with_json_elements(rows: DataFrame, name: str, text: str) -> DataFrame:
 def with_json_objects(rows: DataFrame, name: str, text: str, keys: Sequence[str]) -> DataFrame:
     """``with_json_elements`` as structs of the given keys; an element that is not an object is null.
 
-    Of a repeated key the last counts. A number stays as written; a list or object gives compact JSON.
+    Of a repeated key the last counts. A list or object gives compact JSON, and numbers stay as written at any depth.
     """
     record = f"struct<{', '.join(f'`{key}` string' for key in keys)}>".replace("'", r"\'")
 
-    # Unless it is quoted, Spark passes a fraction through a double: 12345678.90 becomes 1.23456789E7.
-    any_key = "|".join(map(re.escape, keys))
-    quoted = F.regexp_replace(text, rf'("(?:{any_key})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-    has_fraction = F.col(text).rlike(r":\s*+(?:-|\d++[.eE])")
-    rows = rows.withColumn("_json", F.when(has_fraction, quoted).otherwise(F.col(text)))
+    # Spark passes a fraction through a double, so that 12345678.90 becomes 1.23456789E7. In a text that may
+    # hold one, the numbers go through the parser as marked strings.
+    before_number = rf'\G((?:[^"\d-]++|{_STRING})*+)'
+    number = rf"{before_number}({_NUMBER})(?=\s*+[,\]}}])"
+    marked = F.regexp_replace(text, number, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    has_fraction = F.col(text).rlike(r"[:,\[]\s*+(?:-|\d++[.eE])")
+    rows = rows.withColumn("_json", F.when(has_fraction, marked).otherwise(F.col(text)))
 
     # Only texts with other elements than objects are taken apart one by one. Emptying their strings
     # tells an object from a string that merely spells one.
     outlines = _elements(f"""regexp_replace(_json, r'{_STRING}', '""')""")
     as_record = f"(_element, _outline) -> if(startswith(_outline, '{{'), from_json(_element, '{record}'), NULL)"
     one_by_one = f"zip_with({_elements('_json')}, {outlines}, {as_record})"
-    return rows.withColumn(name, F.expr(f"coalesce({_elements('_json', record)}, {one_by_one})")).drop("_json")
+    restored = f"if(contains(_json, '{_NUMBER_MARK}'), transform(_objects, _object -> {_unmarked(keys)}), _objects)"
+    objects = _let("_objects", f"coalesce({_elements('_json', record)}, {one_by_one})", restored)
+    return rows.withColumn(name, F.expr(objects)).drop("_json")
+
+
+def _unmarked(keys: Sequence[str]) -> str:
+    """SQL for ``_object`` with the marked strings in its values turned back into numbers."""
+    marked = ", ".join(f"_object.`{key}`" for key in keys)
+    nested = f"""replace(replace(_value, '"{_NUMBER_MARK}'), '{_NUMBER_MARK}"')"""
+    values = f"transform(array({marked}), _value -> replace({nested}, '{_NUMBER_MARK}'))"
+    fields = ", ".join(f"_values[{index}] AS `{key}`" for index, key in enumerate(keys))
+    return f"if(_object IS NULL, NULL, {_let('_values', values, f'struct({fields})')})"

@@ -138,6 +138,19 @@ def test_json_shapes(spark):
     )
 
 
+def test_nested_values_keep_their_numbers(spark):
+    assert_objects(
+        spark,
+        {
+            '{"a":{"b c":21201},"b c":12.50}': [('{"b c":21201}', "12.50")],
+            '{"a":{"b c":21201},"b c":12}': [('{"b c":21201}', "12")],
+            '{"a":[12345678.90]}': [("[12345678.90]", None)],
+            '[1.0,{"a":[-0,1E3,"x:1.50,"],"b c":"\\"a\\":1.50}"}]': [None, ('[-0,1E3,"x:1.50,"]', '"a":1.50}')],
+            **dict.fromkeys(['{"a":1.5,2:3}', '{"a":1.5,"b c":01}', '{"a":1.}']),
+        },
+    )
+
+
 def test_damaged_json_agrees_with_python(spark):
     chance = random.Random(1)
     originals = ['[{"a":"x\\"y","b c":12},{"z":[1,{}],"a":true}]', '{"a":"p, q","b c":null}', '[{"a":"x"},7,"s",null]']

@@ -2,11 +2,15 @@
 
 Names and addresses are normalized, and parties that agree in both form one *record*. Two records are
 linked if
-- they have the same name and are firms, which keep offices in many places;
-- they have the same name and share a street address or a ZIP code;
-- they have the same name, one has no address, and the name is known in one place only; or
+- they are firms of the same name, as firms keep offices in many places;
+- they are people of the same name who share a street address or a ZIP code;
+- they have the same name and street address, and one is a firm and the other might be;
+- they have the same name, one has no address, and the name is known as one firm or in one place only; or
 - they have the same address and their names are one typing error apart.
 
+A party is a firm if it is given as an organization or has a legal form, and surely a person if its name
+is written surname first or has a suffix such as Jr.
+
 An identity is all that is linked directly or through other records. Each rule gives records keys, and a
 record is linked only to the first one with the same key, so no pairs are ever compared. Records and
 keys are 64-bit hashes, which collide far more rarely than the rules err.
@@ -17,18 +21,21 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import five_digit_zip, null_if_missing, tidy
 from docketlake.operators.frames import materialize, union_all, with_group_summary
 from docketlake.operators.graph import connected_components
 
-LEGAL_FORMS = "LLC|LLP|LP|INC|INCORPORATED|CORP|CORPORATION|CO|COMPANY|LTD|LIMITED|PLLC|PC|PLC"
+LEGAL_FORMS = "LLC|LC|LLP|LP|INC|INCORPORATED|CORP|CORPORATION|CO|COMPANY|LTD|LIMITED|PLLC|PC|PLC"
+# National and professional associations. Na and Pa are names too, so only with dots do they show a firm.
+DOTTED_FORMS = "NA|PA"
+GENERATIONS = "JR|SR|II|III|IV"
 STREET_WORDS = {"STREET": "ST", "AVENUE": "AVE", "ROAD": "RD", "DRIVE": "DR", "LANE": "LN", "BOULEVARD": "BLVD"}
 
-# Shorter names differ by one letter on purpose, and longer texts are not names. Both must match exactly.
-TYPO_LENGTHS = (8, 200)
+# A difference is a typing error if it is one letter and leaves at least this share of a name's letters as they are.
+NAME_SIMILARITY = 0.85
 
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
@@ -64,20 +71,24 @@ def _mentions(parties: Mapping[str, DataFrame]) -> DataFrame:
 def _normalized(spellings: DataFrame) -> DataFrame:
     """Add the compared forms of name and street, and the ``record`` that they make."""
     name = F.col("party_name")
-    has_legal_form = F.col("words").rlike(rf" ({LEGAL_FORMS})\z")
-    without_legal_form = F.regexp_replace("words", rf"\ATHE |(?: (?:{LEGAL_FORMS})\b)++\z", "")
-    core = F.when(F.col("is_firm"), without_legal_form).otherwise(_plain_words(F.col("given_name_first")))
+    has_legal_form = F.col("words").rlike(rf" ({LEGAL_FORMS})\z") | name.rlike(r"[ ,][NP]\.A\.?\z")
+    without_legal_form = F.regexp_replace("words", rf"\ATHE |(?: (?:{LEGAL_FORMS}|{DOTTED_FORMS})\b)++\z", "")
+    generation = rf",? ({GENERATIONS})\.?(?=,|\z)"
+    given_name_first = F.regexp_replace(F.regexp_replace(name, generation, ""), r"\A([^,]++),([^,]++)\z", "$2 $1")
+    in_speaking_order = F.concat_ws(" ", given_name_first, F.regexp_extract(name, generation, 1))
+    core = F.when(F.col("is_firm"), without_legal_form).otherwise(_plain_words(F.col("in_speaking_order")))
     street = _plain_words(F.col("address"))
     for word, short in STREET_WORDS.items():
         street = F.replace(street, F.lit(f" {word}"), F.lit(f" {short}"))
     return (
         spellings.withColumn("words", _plain_words(name))
         .withColumn("is_firm", F.col("is_organization") | has_legal_form)
-        .withColumn("given_name_first", F.regexp_replace(name, r"\A([^,]++),([^,]++)\z", "$2 $1"))
+        .withColumn("is_person", ~F.col("is_firm") & name.rlike(f",|{generation}"))
+        .withColumn("in_speaking_order", in_speaking_order)
         .withColumns({"core": core, "street": street})
         .withColumn("name_key", F.when(F.col("core") == "", name).otherwise(_without_spaces(F.col("core"))))
         .withColumn("street", null_if_missing("street"))
-        .withColumn("record", F.xxhash64("name_key", "street", "zip5"))
+        .withColumn("record", F.xxhash64("name_key", "is_firm", "street", "zip5"))
     )
 
 
@@ -89,30 +100,45 @@ def _sharing(rows: DataFrame, key: list[str], differing: str, *aggregates: Colum
 
 def _name_keys(spellings: DataFrame) -> DataFrame:
     """The keys under which records of the same name meet."""
-    place = F.coalesce("zip5", "street")
-    is_one_party = F.some("is_firm") | F.min(place).eqNullSafe(F.max(place))
+    is_firm, as_firm, at_office = F.col("is_firm"), F.lit("firm"), F.concat(F.lit("office "), "street")
+    place = F.when(is_firm, as_firm).otherwise(F.coalesce("zip5", "street"))
+    is_one_party = F.min(place).eqNullSafe(F.max(place)) & ~(F.some(is_firm) & F.some("is_person"))
     named = _sharing(spellings, ["name_key"], "record", is_one_party.alias("is_one_party"))
-    scopes = F.when(F.col("is_one_party"), F.array(F.lit(""))).otherwise(F.array_compact(F.array("street", "zip5")))
-    scoped = named.withColumn("scope", F.explode(scopes))
+    scopes = (
+        F.when(F.col("is_one_party"), F.array(F.lit("anywhere")))
+        .when(is_firm, F.array(as_firm, at_office))
+        .otherwise(F.array("street", "zip5", F.when(~F.col("is_person"), at_office)))
+    )
+    scoped = named.withColumn("scope", F.explode(F.array_compact(scopes)))
     return scoped.select("record", F.xxhash64("scope").alias("place_hash"), F.xxhash64("name_key").alias("name_hash"))
 
 
 def _typo_keys(spellings: DataFrame) -> DataFrame:
     """The keys under which similar names at one address meet: each name whole, and with each letter left out.
 
-    Two names share such a key if a letter is missing, wrong or swapped. What sets relatives apart
-    must be equal: numbers and numerals in a firm's name, and the last letter of a given name.
+    Two names share such a key if a letter is missing, wrong or swapped. What sets relatives apart must be
+    equal: numbers, numerals, generations and a person's given name. A key combines hashes of the letters
+    and their places, so running totals give all keys of a name in linear time, however long it is.
     """
-    numbers = F.array_join(F.regexp_extract_all("core", F.lit(r"\d+|\b[IVX]+\b"), 0), " ")
-    marks = F.when(F.col("is_firm"), numbers).otherwise(F.right(F.substring_index("core", " ", 1), F.lit(1)))
-    placed = spellings.dropna(subset=["street", "zip5"]).withColumn("place_hash", F.xxhash64("street", "zip5", marks))
-    return (
+    numbers = F.regexp_extract_all("core", F.lit(rf"\d+|\b(?:[IVX]+|{GENERATIONS})\b"), 0)
+    given_name = F.when(F.col("is_firm"), "").otherwise(F.substring_index("core", " ", 1))
+    placed = spellings.dropna(subset=["street", "zip5"])
+    placed = placed.withColumn("place_hash", F.xxhash64("street", "zip5", given_name, numbers))
+    letters = (
         _sharing(placed, ["place_hash"], "name_key")
-        .withColumn("form", F.explode(F.array_distinct(F.array("name_key", _without_spaces(F.col("words"))))))
-        .where(F.length("form").between(*TYPO_LENGTHS))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
-        .select("record", "place_hash", F.xxhash64(F.overlay("form", F.lit(""), "gap", 1)).alias("name_hash"))
+        .select("record", "place_hash", F.explode(F.array("name_key", _without_spaces(F.col("words")))).alias("form"))
+        .where(F.length("form") - 1 >= NAME_SIMILARITY * F.length("form"))
+        .distinct()
+        .select("record", "place_hash", F.xxhash64("form").alias("name"), F.posexplode(F.split("form", "")))
     )
+    name = Window.partitionBy("record", "place_hash", "name").orderBy("pos")
+    so_far, whole = (name.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    in_place, moved_up = F.xxhash64("pos", "col"), F.xxhash64(F.col("pos") - 1, "col")
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    keys = F.array(before.bitwiseXOR(after), F.when(F.col("pos") == 0, F.bit_xor(in_place).over(whole)))
+    keyed = letters.withColumn("keys", keys)
+    return keyed.select("record", "place_hash", F.explode("keys").alias("name_hash")).dropna()
 
 
 def resolve(parties: Mapping[str, DataFrame]) -> DataFrame:
@@ -122,7 +148,7 @@ def resolve(parties: Mapping[str, DataFrame]) -> DataFrame:
     and ``mentions`` counts its rows.
     """
     mentions = materialize(_normalized(_mentions(parties)))
-    forms = ["record", "name_key", "street", "zip5", "party_name", "words", "core", "is_firm"]
+    forms = ["record", "name_key", "street", "zip5", "party_name", "words", "core", "is_firm", "is_person"]
     spellings = materialize(mentions.groupBy(*forms).count())
     keys = materialize(union_all([_name_keys(spellings), _typo_keys(spellings)]))
     links = _sharing(keys, ["place_hash", "name_hash"], "record", F.min("record").alias("source"))

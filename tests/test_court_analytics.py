@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
+from math import comb
 
 from pyspark.sql import functions as F
 
@@ -82,6 +83,20 @@ IDENTITIES = [
     [person("Odra, Lum")],
     [person("z" * 30_000, *HOME), person("Z" * 30_000, *HOME)],
     [person("???", *HOME)],
+    [firm("Jon Brell LLC", "1 Ash Way", "10001"), firm("Jon Brell, L.L.C.", "2 Ash Way", "10002")],
+    [person("Brell, Jon", "1 Ash Way", "10001")],
+    [person("Brell, Jon", "2 Ash Way", "10002")],
+    [person("Brell, Jon", "3 Ash Way", "10003")],
+    [person("Millner, John", *HOME)],
+    [person("Millner, Joan", *HOME)],
+    [person("Carl Webner Jr", *HOME), person("Webner, Carl, Jr.", *HOME), person("Weebner Jr., Carl", *HOME)],
+    [person("Carl Webner Sr", *HOME)],
+    [firm("Haven Bank, N.A.", *OFFICE), person("Haven Bank", *OFFICE), person("HAVEN BANK N.A.", *HOME)],
+    [person("Li Na", *HOME)],
+    [person("Li Na", *OFFICE)],
+    [firm("Quay " * 62 + "Holdings", *OFFICE), firm("Quay " * 62 + "Holdinks", *OFFICE)],
+    [firm("ABC", *OFFICE)],
+    [firm("ABD", *OFFICE)],
 ]
 
 
@@ -97,6 +112,10 @@ def test_identities_are_exactly_the_intended_groups(spark):
     groups = defaultdict(list)
     for row in resolved:
         groups[row.identity_id].append(row.row_id)
+    linked = Counter(a == b for members in groups.values() for a, b in combinations(members, 2))
+    true_pairs = sum(comb(2 * len(group), 2) for group in IDENTITIES)
+    precision, recall = linked[True] / linked.total(), linked[True] / true_pairs
+    assert (precision, recall) == (1, 1), [members for members in groups.values() if len(set(members)) > 1]
     assert sorted(groups.values()) == [[number] * 2 * len(group) for number, group in enumerate(IDENTITIES)]
     described = {row.row_id: (row.identity_name, row.identity_kind, row.mentions) for row in resolved}
     assert (described[0], described[5]) == (("VEXEL CAFÉ FUNDING LLC", "firm", 16), ("TESSICK, MARIO", "person", 8))

@@ -56,12 +56,13 @@ def left_join_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return union_all([left.join(right, key), unmatched])
 
 
-def write_parquet(rows: DataFrame, path: str, /, **measures: Column) -> dict[str, Any]:
+def write_parquet(rows: DataFrame, path: str, /, *partition_by: str, **measures: Column) -> dict[str, Any]:
     """Write to a new folder and return the aggregates ``measures``, taken during the same pass."""
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get if measures else {}
 
 
@@ -101,6 +102,12 @@ def collect_bounded(rows: DataFrame, most: int) -> pa.Table:
     return stored.toArrow()
 
 
+def as_join_ids(ids: DataFrame, most_broadcast: int = 10_000_000) -> DataFrame:
+    """A column of integers to filter wide rows by. Counted, it is broadcast if it is short enough, or else shuffled."""
+    stored, measured = materialize_measured(ids.distinct(), rows=F.count("*"))
+    return F.broadcast(stored) if measured["rows"] <= most_broadcast else stored
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix the rows and their partitioning in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.text import five_digit_zip, null_if_missing, tidy
 from docketlake.operators.frames import join_null_safe, materialize, materialize_together, with_group_summary
+from docketlake.operators.pairing import pair_up
 from docketlake.operators.ranking import top_per_group
 from docketlake.plans.court.routing import DEBT, EVICTION
 
@@ -78,10 +79,10 @@ def serial_evictions(cases: DataFrame, plaintiffs: DataFrame, defendants: DataFr
     sued_again = with_group_summary(sued, ["defendant"], F.count("*").alias("times")).where("times > 1").drop("times")
     widths = sued_again.groupBy("row_id").agg(F.count("*").alias("width"))
     suing = materialize(join_null_safe(suing, widths, ["row_id"]))
+    widest = F.max_by("row_id", F.struct("width", "row_id")).alias("widest")
+    elsewhere = with_group_summary(suing, ["plaintiff"], widest).where(F.col("row_id") != F.col("widest"))
     pairs = (
-        with_group_summary(suing, ["plaintiff"], F.max_by("row_id", F.struct("width", "row_id")).alias("widest"))
-        .where(F.col("row_id") != F.col("widest"))
-        .join(sued_again, "row_id")
+        pair_up(*materialize_together(elsewhere, sued_again), "row_id")
         .groupBy("plaintiff", "defendant", F.col("widest").alias("row_id"))
         .agg(F.count("*").alias("filings"), F.collect_set("filed").alias("days"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.numbers import percentage
 from docketlake.functions.text import MISSING_MARK
-from docketlake.operators.frames import left_join_to_many, materialize_together, union_all
+from docketlake.operators.frames import materialize_together, union_all
+from docketlake.operators.pairing import pair_up_or_keep
 from docketlake.operators.ranking import top, top_per_group
 from docketlake.plans.court import routing
 from docketlake.sources.schemas import RECORD_COLUMNS
@@ -71,7 +72,7 @@ def cases_and_defendants(cases: DataFrame, defendants: DataFrame) -> DataFrame:
     """Each case row once per defendant row of its id, or once with nulls if there is none."""
     named = defendants.select("row_id", F.col("name").alias("defendant_name"), "city", "state")
     shown = cases.select("row_id", "case_number", "caption", "category", "file_date")
-    return left_join_to_many(*materialize_together(shown, named), "row_id")
+    return pair_up_or_keep(*materialize_together(shown, named), "row_id")
 
 
 def funnel(source: DataFrame, lookup: DataFrame, cases: DataFrame) -> DataFrame:

@@ -44,9 +44,13 @@ def pending(ledger_rows: DataFrame, cases: DataFrame) -> DataFrame:
     return without_stored_keys(ledger.completed_loads(ledger_rows), cases, [F.struct(*DELIVERY)])
 
 
-def select_loads(source: DataFrame, loads: DataFrame) -> DataFrame:
-    """The landed rows of some ledger loads. The range of their ids lets Parquet skip other files."""
+def select_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    """The landed rows of some ledger loads. Only their partitions are read.
+
+    Rows that the warehouse took over from a folder have no partitions; there, Parquet skips by the range of ids.
+    """
     deliveries, ids = materialize_measured(loads.select(*DELIVERY), low=F.min("load_id"), high=F.max("load_id"))
+    source = warehouse.pruned_to("source_data", deliveries)
     return source.where(F.col("load_id").between(ids["low"], ids["high"])).join(deliveries, "load_id")
 
 
@@ -89,7 +93,7 @@ def _run(warehouse: Warehouse, loads: DataFrame, now: datetime, *, targets_only:
     """Store cases and then their parties, and publish both together: a load with a case is never retried."""
     warehouse.require("case_types")
     run = warehouse.counters.get("processing_run", 0) + 1
-    rows = select_loads(warehouse["source_data"], loads)
+    rows = select_loads(warehouse, loads)
     offers = offered_cases(rows, warehouse["case_types"], targets_only=targets_only)
     stored = warehouse["cases"].limit(0) if afresh else warehouse["cases"]
     added = new_cases(offers, stored).withColumns({"run": F.lit(run), "processed_at": timestamp_literal(now)})
@@ -103,6 +107,7 @@ def _run(warehouse: Warehouse, loads: DataFrame, now: datetime, *, targets_only:
         counts = warehouse.write(cases=Replace(added) if afresh else Append(added))
         of_cases = cleaning.with_row_id(rows, null_is_bad=True).join(warehouse["cases"], "row_id", "left_semi")
         keep = ["source_id", "load_id", "row_id"]
+        of_cases = materialize(of_cases.select(*keep, *parties.SIDES))
         counts |= warehouse.write(
             defendants=per_load(parties.unpack(of_cases, "defendant", keep)),
             plaintiffs=per_load(parties.unpack(of_cases, "plaintiff", keep)),
@@ -126,19 +131,19 @@ def stored_per_load(tables: Tables, loads: DataFrame) -> DataFrame:
     return loads.fillna(0, names)
 
 
-def winning_rows(tables: Tables, loads: DataFrame, stored: DataFrame) -> DataFrame:
+def winning_rows(warehouse: Warehouse, loads: DataFrame, stored: DataFrame) -> DataFrame:
     """A dry run: the ids of the cases that processing the loads would add, and where each comes from."""
-    offers = offered_cases(select_loads(tables["source_data"], loads), tables["case_types"])
+    offers = offered_cases(select_loads(warehouse, loads), warehouse["case_types"])
     return new_cases(offers.select("row_id", "source_id", "category", *DELIVERY), stored)
 
 
-def backlog(tables: Tables, stored: DataFrame) -> DataFrame:
+def backlog(warehouse: Warehouse, stored: DataFrame) -> DataFrame:
     """The pending loads, with ``still_pending`` for those that processing would not clear."""
-    loads = materialize(pending(tables["file_load_metadata"], stored))
-    cleared = winning_rows(tables, loads, stored).select("load_id", F.lit(False).alias("still_pending")).distinct()
+    loads = materialize(pending(warehouse["file_load_metadata"], stored))
+    cleared = winning_rows(warehouse, loads, stored).select("load_id", F.lit(False).alias("still_pending")).distinct()
     return (
         loads.select("load_id", "file_name")
-        .join(ledger.landed_rows(tables["source_data"], "source_rows"), "load_id", "left")
+        .join(ledger.landed_rows(select_loads(warehouse, loads), "source_rows"), "load_id", "left")
         .join(cleared, "load_id", "left")
         .fillna({"source_rows": 0, "still_pending": True})
     )

@@ -21,21 +21,20 @@ def completed_loads(ledger: DataFrame) -> DataFrame:
 
 
 def register_loads(ledger: DataFrame, listing: DataFrame, now: datetime) -> DataFrame:
-    """The ledger with the listed files started.
+    """The ledger rows of the listed files, as started.
 
     A known name keeps its id and details. New names continue the ids in byte order.
     """
     highest_id = ledger.select(F.coalesce(F.max("load_id"), F.lit(0))).scalar()
     unknown = listing.select("file_name", "file_path", "file_size_bytes").join(ledger, "file_name", "left_anti")
     added = with_position(unknown, ["file_name"]).withColumn("load_id", highest_id + F.col("position"))
-    started = union_all([ledger.join(listing, "file_name", "left_semi"), added.drop("position")]).withColumns(
+    return union_all([ledger.join(listing, "file_name", "left_semi"), added.drop("position")]).withColumns(
         {"load_status": F.lit(STARTED), "load_started_at": timestamp_literal(now)}
     )
-    return ledger.join(listing, "file_name", "left_anti").unionByName(started)
 
 
 def finish_loads(ledger: DataFrame, checked: DataFrame, now: datetime) -> DataFrame:
-    """The ledger with the checked files completed or failed. Earlier counts and errors stay as history."""
+    """The ledger rows of the checked files, as completed or failed. Earlier counts and errors stay as history."""
     is_good = F.col("is_good")
     outcome = {
         "load_status": F.when(is_good, COMPLETED).when(~is_good, FAILED),
@@ -44,7 +43,7 @@ def finish_loads(ledger: DataFrame, checked: DataFrame, now: datetime) -> DataFr
         "error_message": F.when(~is_good, BAD_FILE_MESSAGE),
     }
     return (
-        ledger.join(checked.select("file_name", "is_good", "records"), "file_name", "left")
+        ledger.join(checked.select("file_name", "is_good", "records"), "file_name")
         .withColumns({name: value.otherwise(F.col(name)) for name, value in outcome.items()})
         .select(*ledger.columns)
     )
@@ -61,9 +60,9 @@ def describe_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def find_duplicate_files(contents: DataFrame) -> DataFrame:
-    """Each file with the MD5 of its content and the earliest file that has the same."""
-    hashed = materialize(contents.select("file_name", "modified_at", F.md5("content").alias("file_hash")))
+def find_duplicate_files(files: DataFrame) -> DataFrame:
+    """Each file with its ``file_hash`` and the earliest file that has the same."""
+    hashed = materialize(files.select("file_name", "modified_at", "file_hash"))
     first_file = F.min_by("file_name", F.struct("modified_at", "file_name")).alias("first_file")
     return (
         with_group_summary(hashed, ["file_hash"], F.count("*").alias("copies"), first_file)

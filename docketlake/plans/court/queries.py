@@ -25,8 +25,10 @@ from docketlake.plans.court import (
     loader,
     lookup,
     parties,
+    reconciliation,
     reports,
     routing,
+    stage_counts,
     verification,
 )
 from docketlake.plans.court.curation import final_table
@@ -57,21 +59,22 @@ def load_and_curate_court_files(spark: SparkSession, data_dir: str, now: datetim
 def load_intake_files(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Load every court file into the landing table; gives the rows that landed."""
     warehouse, inbox = _warehouse_and_inbox(spark, data_dir)
-    checked = loader.load_files(warehouse, find_court_files(spark, inbox), now)
-    return loader.rows_of_files(warehouse, checked.where("is_good")).select("file_name", *RECORD_COLUMNS)
+    loads = loader.load_files(warehouse, find_court_files(spark, inbox).listing(), now)
+    return loader.rows_of_loads(warehouse, loads).select("file_name", *RECORD_COLUMNS)
 
 
 def record_load_ledger(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Load every court file; gives the ledger afterwards."""
     warehouse, inbox = _warehouse_and_inbox(spark, data_dir)
-    loader.load_files(warehouse, court_files_in(spark, inbox), now)
+    loader.load_files(warehouse, court_files_in(spark, inbox).listing(), now)
     progress = ["rows_loaded", "load_started_at", "load_completed_at", "load_status", "error_message"]
     return warehouse["file_load_metadata"].select("file_name", "load_id", "file_size_bytes", *progress)
 
 
 def reload_case_type_lookup(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Replace the lookup with its spreadsheet export if that is valid; gives the lookup afterwards."""
-    warehouse, inbox = _warehouse_and_inbox(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    inbox = unpack_files(warehouse["intake_files"].where(F.col("file_name") == lookup.SHEET_NAME))
     lookup.reload_lookup(warehouse, inbox, now)
     return warehouse["case_types"].select(*lookup.SHEET_COLUMNS)
 
@@ -100,7 +103,8 @@ def intake_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Court files that were delivered again under another name."""
-    return ledger.find_duplicate_files(open_tables(spark, data_dir)["intake_files"].where(is_court_file("file_name")))
+    files = open_tables(spark, data_dir)["intake_files"].where(is_court_file("file_name"))
+    return ledger.find_duplicate_files(files.withColumn("file_hash", F.md5("content")))
 
 
 def load_status_report(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
@@ -229,6 +233,16 @@ def pending_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.backlog(warehouse, stored)
 
 
+def reconcile_case_tables(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Process the recent and then the pending loads; gives, per case id, how the final tables differ from that."""
+    return reconciliation.compare_case_tables(_process_recent_then_pending(spark, data_dir, now, targets_only=False))
+
+
+def record_stage_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which table or stage of curation feeds which; gives those edges with the rows of each target."""
+    return stage_counts.record_lineage(Warehouse.scratch(spark, data_dir))
+
+
 def county_cases(spark: SparkSession, data_dir: str, pattern: str = "%County%") -> DataFrame:
     """The final cases of the courts whose name matches a pattern."""
     return reports.cases_in_courts(_final_cases(spark, data_dir), pattern)

@@ -32,6 +32,8 @@ SCHEMAS = {
         load_id bigint, file_name string, file_path string, file_size_bytes bigint, rows_loaded bigint,
         load_started_at timestamp_ntz, load_completed_at timestamp_ntz, load_status string,
         error_message string, file_hash string, court_name string, data_date date""",
+    "source_id_ranges": "load_id bigint, last_position bigint, shift bigint",
+    "case_counts": "court string, category string, case_rows bigint, latest_filing date",
     "cases": """
         row_id bigint, case_number string, caption string, name string, birth_date string, role string,
         court string, case_type string, file_date date, case_status string, court_system string,
@@ -57,9 +59,14 @@ SCHEMAS = {
     "access_audit": """
         record_id string, kind string, dataset_id string, actor string, recorded_on timestamp_ntz,
         status string, detail string, linked_id string""",
+    "access_decisions": """
+        request_id string, decision_id string, dataset_id string, decision_type string,
+        requested_on timestamp_ntz, decided_on timestamp_ntz, timing string""",
+    "dataset_versions": "source_identifier string, applied struct<submitted_at timestamp_ntz, submission_id bigint>",
     "dataset_lineage": """
         dataset_lineage_id string, upstream_dataset_id string, downstream_dataset_id string,
         lineage_type string, transformation_summary string, recorded_on timestamp_ntz""",
+    "lineage_request": "request_id bigint, dataset_id string, direction string, max_depth int",
     "metadata_submission": f"""
         submission_id bigint, submitted_at timestamp_ntz, source_identifier string, title string,
         description string, landing_page string, license string, public_access_level string,
@@ -81,9 +88,12 @@ SCHEMAS = {
         sample_values array<string>, steward_tag string""",
     "crawled_catalog": _CATALOG,
     "warehouse_catalog": _CATALOG,
+    "catalog_lineage": """
+        job string, source string, target string, origin string, scope string, first_seen date, last_seen date""",
     "query_log": """
         query_id bigint, executed_at timestamp_ntz, user_name string, statement_kind string,
         tables_read array<string>, table_written string, duration_ms bigint, rows_returned bigint""",
+    "daily_table_usage": "day date, asset string, read_queries bigint, write_queries bigint, total_duration_ms bigint",
 }
 
 # The column that identifies a row.

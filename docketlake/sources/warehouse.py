@@ -17,7 +17,7 @@ from contextvars import ContextVar
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ from docketlake.sources.tables import TableFolder
 
 _MANIFESTS = "manifests"
 
+# The integer by which Spark partitions a table's folders.
+PARTITIONS = {"source_data": "load_id DIV 64"}
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -69,6 +72,7 @@ class _Table:
     row_folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     replaced_key_folders: list[str] = field(default_factory=list)
+    partition: str | None = None
 
 
 class Warehouse:
@@ -110,26 +114,21 @@ class Warehouse:
         """The table as it is now. An input table that was never written is empty."""
         if name not in self._tables:
             return empty_table(self.spark, SCHEMAS[name])
-        table = self._tables[name]
-        parts = [self._read(table, table.row_folders)] if table.row_folders else []
-        if table.base:
-            parts.append(TableFolder(self.spark, table.base)[name].withColumn("_write", F.lit(0)))
-        rows = union_all(parts)
-        if table.replaced_key_folders:
-            later = self._read(table, table.replaced_key_folders).select(F.struct(*table.key, "_write").alias("_later"))
-            same_key = all_of(F.col(column).eqNullSafe(F.col(f"_later.{column}")) for column in table.key)
-            rows = rows.join(later, same_key & (F.col("_write") < F.col("_later._write")), "left_anti")
-        return rows.drop("_write")
+        return self._current(name, F.lit(True))
+
+    def pruned_to(self, name: str, keys: DataFrame) -> DataFrame:
+        """The table without the partitions that none of the ``keys`` falls into. Their files are not opened."""
+        table = self._tables.get(name)
+        if table is None or table.partition is None:
+            return self[name]
+        wanted = [row[0] for row in keys.selectExpr(table.partition).dropna().distinct().collect()]
+        return self._current(name, F.col("_partition").isin(wanted))
 
     def require(self, *names: str) -> None:
         """Fail unless the tables exist, where taking them as empty would hide a mistake."""
         if missing := [name for name in names if name not in self]:
             raise LookupError(f"{self.root} has no table {', '.join(missing)}.")
 
-    def get(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or an empty one with the columns of ``like`` if it was never written."""
-        return self[name] if name in self else like.limit(0)
-
     def write(self, **changes: Change) -> dict[str, int]:
         """Change the named tables, all of them or none. Returns the rows written to each."""
         with self.transaction():
@@ -169,17 +168,34 @@ class Warehouse:
         self._manifests.publish_text(f"{self.version + 1}.json", json.dumps(manifest, indent=1))
         self.version += 1
 
+    def _current(self, name: str, is_wanted: Column) -> DataFrame:
+        table = self._tables[name]
+        parts = [self._read(table, table.row_folders).where(is_wanted)] if table.row_folders else []
+        if table.base:
+            parts.append(TableFolder(self.spark, table.base)[name].withColumn("_write", F.lit(0)))
+        rows = union_all(parts)
+        if table.replaced_key_folders:
+            later = self._read(table, table.replaced_key_folders).select(F.struct(*table.key, "_write").alias("_later"))
+            same_key = all_of(F.col(column).eqNullSafe(F.col(f"_later.{column}")) for column in table.key)
+            rows = rows.join(later, same_key & (F.col("_write") < F.col("_later._write")), "left_anti")
+        return rows.drop("_write", "_partition")
+
     def _read(self, table: _Table, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{table.schema}, _write int").parquet(*map(escape_glob, folders))
+        # The option lets Spark take the partitions of several folders as those of one table.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+        return reader.schema(f"{table.schema}, _write int, _partition bigint").parquet(*map(escape_glob, folders))
 
     def _write_table(self, name: str, change: Change) -> tuple[_Table, int]:
         table = self._tables.get(name)
         if table is None or isinstance(change, Replace):
             table = _Table(SCHEMAS.get(name) or change.rows.schema.toNullable().toDDL())
+        if not table.row_folders:
+            table = replace(table, partition=PARTITIONS.get(name))
         number = len(table.row_folders) + 1
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}"
         rows = conform(change.rows, StructType.fromDDL(table.schema)).withColumn("_write", F.lit(number))
-        count = write_parquet(rows, folder, count=F.count("*"))["count"]
+        partitions = {"_partition": F.expr(table.partition)} if table.partition else {}
+        count = write_parquet(rows.withColumns(partitions), folder, *partitions, count=F.count("*"))["count"]
         table = replace(table, row_folders=[*table.row_folders, folder])
         if isinstance(change, ReplaceKeys) and (table.base or number > 1):
             if table.key not in ([], list(change.key)):

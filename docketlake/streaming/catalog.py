@@ -26,7 +26,7 @@ def count_daily_usage(warehouse: Warehouse, log: DataFrame, interval: str | None
             "total_duration_ms": F.coalesce(F.sum("duration_ms"), F.lit(0)),
         }
         added = usage.touches(batch).groupBy(*key).agg(*[measure.alias(name) for name, measure in measures.items()])
-        so_far = warehouse.get("daily_table_usage", like=added).join(added.select(*key), key, "left_semi")
+        so_far = warehouse["daily_table_usage"].join(added.select(*key), key, "left_semi")
         totals = union_all([so_far, added]).groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
         warehouse.write(daily_table_usage=ReplaceKeys(totals, key))
 

@@ -10,17 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketlake.functions.hashing import fingerprint
-from docketlake.operators.frames import materialize, union_all
+from docketlake.operators.frames import union_all
 from docketlake.plans.court import cleaning, curation, incremental, ledger, loader
 from docketlake.sources.court_files import COURT_FILE_PATTERN, court_files_in
-from docketlake.sources.files import FileSet, listing_settings
+from docketlake.sources.files import ARRIVAL_ORDER, FILES_PER_BATCH, listing_settings
 from docketlake.sources.filesystem import escape_glob
-from docketlake.sources.tables import Tables
 from docketlake.sources.warehouse import Append, Replace, Warehouse
 from docketlake.streaming.repeats import first_sightings
 from docketlake.streaming.sink import start_stream
 
-FILES_PER_BATCH = 10_000
+_INTAKE_TABLES = (
+    loader.LEDGER,
+    "source_data",
+    "source_id_ranges",
+    "cases",
+    "defendants",
+    "plaintiffs",
+    "processing_quarantine",
+)
 
 
 def _notices(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
@@ -49,9 +56,9 @@ def watch_folder(
 ) -> StreamingQuery:
     """Load, record and process each court file once, in order of arrival.
 
-    The stream only gives notice of new files. A batch takes every file that the ledger lacks, up to the
-    newest one noticed, so that files of the same moment stay in order and empty files, of which Spark
-    gives no notice, are recorded too. Where files were copied and lost their times, ``arrivals`` can
+    The stream only gives notice of new files. A batch takes the next ``files_per_batch`` that the ledger
+    lacks, by time and then name, so that files of the same moment stay in order and empty files, which
+    Spark does not name, are recorded too. Where files were copied and lost their times, ``arrivals`` can
     give the true ``modified_at`` of each ``file_name``.
     """
     spark = warehouse.spark
@@ -61,26 +68,22 @@ def watch_folder(
         if arrivals is not None:
             logged = listing.join(arrivals.selectExpr("file_name", "modified_at AS arrived_at"), "file_name", "left")
             listing = logged.withColumn("modified_at", F.coalesce("arrived_at", "modified_at")).drop("arrived_at")
-        waiting = materialize(listing.join(warehouse[loader.LEDGER], "file_name", "left_anti"))
-        newest = waiting.join(noticed, "file_name", "left_semi").select(F.max("modified_at")).scalar()
-        due = waiting.where((F.col("modified_at") <= newest) | (F.col("file_size_bytes") == 0))
-        files = FileSet.listed_in(due)
-        if files.paths:
-            now = clock()
-            landed = loader.load_files(warehouse, files, now, due).where("is_good")
-            incremental.process(warehouse, now, warehouse[loader.LEDGER].join(landed, "file_name", "left_semi"))
+        waiting, now = listing.join(warehouse[loader.LEDGER], "file_name", "left_anti"), clock()
+        landed = loader.load_files(warehouse, waiting.orderBy(*ARRIVAL_ORDER).limit(files_per_batch), now)
+        incremental.process(warehouse, now, landed)
 
-    return start_stream(_notices(spark, folder, pattern, files_per_batch), warehouse, "intake_files", store, interval)
+    notices = _notices(spark, folder, pattern, files_per_batch)
+    return start_stream(notices, warehouse, "intake_files", store, interval, compact=_INTAKE_TABLES)
 
 
-def intake_summary(tables: Tables) -> DataFrame:
+def intake_summary(warehouse: Warehouse) -> DataFrame:
     """For each file in the ledger, its rows, the distinct cases it offered and those it was first with."""
-    loads = tables[loader.LEDGER]
-    offers = incremental.offered_cases(incremental.select_loads(tables["source_data"], loads), tables["case_types"])
+    loads = warehouse[loader.LEDGER]
+    offers = incremental.offered_cases(incremental.select_loads(warehouse, loads), warehouse["case_types"])
     return (
         loads.select("load_id", "file_name", "load_status", "rows_loaded")
         .join(offers.groupBy("load_id").agg(F.count_distinct("row_id").alias("offered_cases")), "load_id", "left")
-        .join(ledger.landed_rows(tables["cases"], "new_cases"), "load_id", "left")
+        .join(ledger.landed_rows(warehouse["cases"], "new_cases"), "load_id", "left")
         .drop("load_id")
         .fillna(0)
     )
@@ -101,7 +104,7 @@ def count_cases(warehouse: Warehouse, source: DataFrame, interval: str | None =
         is_case = F.col("case_rows").isNotNull()
         added = batch.where(is_case).select(*unseen.columns)
         totals = (
-            union_all([warehouse.get("case_counts", like=added), added])
+            union_all([warehouse["case_counts"], added])
             .groupBy(*group)
             .agg(F.sum("case_rows").alias("case_rows"), F.max("latest_filing").alias("latest_filing"))
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -17,8 +18,7 @@ from docketlake.sources.tables import Tables
 from docketlake.sources.warehouse import Append, ReplaceKeys, Warehouse
 from docketlake.streaming.sink import start_stream
 
-# Over how many tasks the requests of one decision are spread. It cannot change once a stream has started.
-DECISION_SALTS = 4
+_SALTS = "access_decision_salts"
 
 
 def upsert_datasets(
@@ -31,8 +31,7 @@ def upsert_datasets(
     """
 
     def store(batch: DataFrame) -> None:
-        arrivals = batch.select("source_identifier", submissions.arrival().alias("applied"))
-        compared = batch.join(warehouse.get("dataset_versions", like=arrivals), "source_identifier", "left")
+        compared = batch.join(warehouse["dataset_versions"], "source_identifier", "left")
         is_newer = F.col("applied").isNull() | (submissions.arrival() > F.col("applied"))
         due = compared.where(is_newer | ~submissions.is_accepted()).drop("applied")
         submissions.apply(warehouse, due, clock(), ["dataset"])
@@ -58,13 +57,19 @@ def datasets_with_versions(tables: Tables, before: DataFrame) -> DataFrame:
 
 
 def match_decisions(
-    warehouse: Warehouse, audit: DataFrame, interval: str | None = None, salts: int = DECISION_SALTS
+    warehouse: Warehouse, audit: DataFrame, interval: str | None = None, salts: int | None = None
 ) -> StreamingQuery:
-    """Append each request to ``access_decisions`` once its decision has arrived too, graded by its timing."""
+    """Append each request to ``access_decisions`` once its decision has arrived too, graded by its timing.
+
+    Streams cannot split a hot key by themselves, and one blanket decision may serve most requests. So each
+    decision is copied to ``salts`` tasks. The default, twice the root of the number of tasks, balances
+    those copies against the hot one's load. The number is stored with the first batch and holds from then on.
+    """
+    tasks = int(audit.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = warehouse.counters.get(_SALTS) or salts or 2 * math.isqrt(tasks)
     requests, decisions = views.requests_and_decisions(audit)
-    # Streams cannot split a hot key by themselves, and one blanket decision may serve most requests.
     requests = requests.dropna(subset="decision_id").withColumn("salt", F.pmod(F.hash("request_id"), F.lit(salts)))
-    decisions = decisions.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    decisions = decisions.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     waited = seconds_between("requested_on", "decided_on")
     is_slow = waited > int(timedelta(days=DECISION_DAYS).total_seconds())
     timing = F.when(waited < 0, "backdated").when(is_slow, "slow").otherwise("on_time").alias("timing")
@@ -73,6 +78,7 @@ def match_decisions(
     )
 
     def store(batch: DataFrame) -> None:
+        warehouse.counters[_SALTS] = salts
         warehouse.write(access_decisions=Append(batch))
 
-    return start_stream(matches, warehouse, "access_decisions", store, interval)
+    return start_stream(matches, warehouse, "access_decisions", store, interval, compact=["access_decisions"])

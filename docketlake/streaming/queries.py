@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a folder of tables until their input is used up."""
+"""The streaming jobs, run over a folder of tables until their input is used up.
+
+The rows of a warehouse's table, or the absence of a table, are streamed from a copy.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +9,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketlake.operators.frames import write_parquet
 from docketlake.plans import AS_OF
+from docketlake.session import scratch_path
 from docketlake.sources.files import unpack_files
 from docketlake.sources.tables import TableFolder
 from docketlake.sources.warehouse import Replace, Warehouse
 from docketlake.streaming import catalog, court, governance
 
 
+def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    folder = TableFolder(spark, data_dir)
+    if name not in folder:
+        folder = TableFolder(spark, scratch_path(spark, "arriving"))
+        write_parquet(Warehouse.scratch(spark, data_dir)[name], f"{folder.path}/{name}.parquet")
+    return folder.stream(name)
+
+
 def stream_intake_files(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Watch the inbound folder with an empty warehouse; gives what each court file contributed."""
-    tables, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = Warehouse.scratch(spark, data_dir), Warehouse.scratch(spark)
     warehouse.write(case_types=Replace(tables["case_types"]))
     packed = tables["intake_files"]
     court.watch_folder(warehouse, unpack_files(packed), lambda: now, arrivals=packed).awaitTermination()
@@ -24,27 +37,29 @@ def stream_intake_files(spark: SparkSession, data_dir: str, now: datetime = AS_O
 
 def stream_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing table; gives the case rows and latest filing per court and category."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    court.count_cases(warehouse, TableFolder(spark, data_dir).stream("source_data")).awaitTermination()
+    warehouse = Warehouse.scratch(spark)
+    warehouse.write(case_types=Replace(Warehouse.scratch(spark, data_dir)["case_types"]))
+    court.count_cases(warehouse, _arriving(spark, data_dir, "source_data")).awaitTermination()
     return warehouse["case_counts"]
 
 
 def stream_dataset_upserts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Stream the submissions into the stored datasets; gives every dataset with its last submission."""
-    tables, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark, data_dir)
-    governance.upsert_datasets(warehouse, tables.stream("metadata_submission"), lambda: now).awaitTermination()
-    return governance.datasets_with_versions(warehouse, tables["dataset"])
+    warehouse = Warehouse.scratch(spark, data_dir)
+    before, submitted = warehouse["dataset"], _arriving(spark, data_dir, "metadata_submission")
+    governance.upsert_datasets(warehouse, submitted, lambda: now).awaitTermination()
+    return governance.datasets_with_versions(warehouse, before)
 
 
 def stream_access_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the audit trail; gives each decided request, flagged if slow or backdated."""
     warehouse = Warehouse.scratch(spark)
-    governance.match_decisions(warehouse, TableFolder(spark, data_dir).stream("access_audit")).awaitTermination()
+    governance.match_decisions(warehouse, _arriving(spark, data_dir, "access_audit")).awaitTermination()
     return warehouse["access_decisions"]
 
 
 def stream_daily_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the query log; gives the reads, writes and query time per day and table."""
     warehouse = Warehouse.scratch(spark)
-    catalog.count_daily_usage(warehouse, TableFolder(spark, data_dir).stream("query_log")).awaitTermination()
+    catalog.count_daily_usage(warehouse, _arriving(spark, data_dir, "query_log")).awaitTermination()
     return warehouse["daily_table_usage"]

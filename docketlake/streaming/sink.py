@@ -58,7 +58,8 @@ def start_stream(
             warehouse.counters[progress] = batch_id + 1
             store(spark.read.schema(batch.schema).parquet(path))
             for table in compact:
-                warehouse.compact(table, COMPACT_ABOVE_FOLDERS)
+                if table in warehouse:
+                    warehouse.compact(table, COMPACT_ABOVE_FOLDERS)
 
     if warehouse.counters.get(progress) and not Folder(spark, progress).exists():
         raise FileNotFoundError(f"The stream has stored batches, but its saved progress in {progress} is gone.")

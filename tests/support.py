@@ -45,6 +45,24 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def records(columns: str, *rows: tuple, **common) -> list[dict]:
+    """Rows for ``write_tables``, from blank-separated column names, a tuple per row and values that all share."""
+    return [common | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def write_all_tables(folder: Path, **tables: list[dict]) -> str:
+    """``write_tables`` in which the input tables that are not given are empty."""
+    inputs = """
+        intake_files source_data case_types file_load_metadata governance_entity dataset dataset_link access_audit
+        dataset_lineage lineage_request metadata_submission catalog_inventory query_log"""
+    return write_tables(folder, **(dict.fromkeys(inputs.split(), []) | tables))
+
+
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """The result holds exactly these rows, in any order."""
+    assert sorted(map(tuple, actual.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def court_file(*rows: dict, header: str = "header", missing: str = "NA") -> str:
     """The text of a court file."""
     text = io.StringIO()

@@ -4,7 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from docketlake.plans.court import ledger, loader, lookup
+from docketlake.plans.court import incremental, ledger, loader, lookup
+from docketlake.sources import files as file_sets
 from docketlake.sources.court_files import LEGACY_COLUMNS, find_court_files
 from docketlake.sources.files import FileSet
 from docketlake.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ def warehouse(spark, tmp_path):
 
 
 def test_good_files_replace_their_loads_and_bad_ones_change_no_rows(spark, warehouse, inbox):
-    loader.load_files(warehouse(), find_court_files(spark, inbox), NOW)
+    loader.load_files(warehouse(), find_court_files(spark, inbox).listing(), NOW)
     stored = warehouse()
     assert set(bag(stored[loader.LEDGER], "file_name", "load_id", "load_status", "rows_loaded", "error_message")) == {
         (name("done"), 1, "completed", 2, "old"),
@@ -101,7 +102,7 @@ def test_the_loader_can_be_stopped_anywhere_and_run_again(warehouse, inbox, stop
 
 def test_resuming_leaves_completed_loads_alone(warehouse, inbox, monkeypatch):
     read, read_records = [], loader.read_records
-    monkeypatch.setattr(loader, "read_records", lambda files: read.extend(files.paths) or read_records(files))
+    monkeypatch.setattr(loader, "read_records", lambda files, n: read.extend(files.paths) or read_records(files, n))
     assert set(bag(loader.resume(warehouse(), inbox, NOW))) == {
         (name("done"), "skipped", "completed", 1, 1),
         (name("emptied"), "skipped", "completed", 1, 1),
@@ -117,6 +118,34 @@ def test_resuming_leaves_completed_loads_alone(warehouse, inbox, monkeypatch):
     assert bag(warehouse()["source_data"]) == landed
 
 
+def test_batches_are_bounded_and_change_nothing(spark, tmp_path, inbox, monkeypatch):
+    (inbox / name("10:30 [b]")).write_text(court_file(debt(60)))
+    at_once, in_batches = Warehouse(spark, tmp_path / "at once"), Warehouse(spark, tmp_path / "in batches")
+    loader.resume(at_once, inbox, NOW)
+    sizes, read_records = [], loader.read_records
+    monkeypatch.setattr(file_sets, "FILES_PER_BATCH", 3)
+    monkeypatch.setattr(loader, "read_records", lambda some, n: sizes.append(len(some.paths)) or read_records(some, n))
+    loader.resume(in_batches, inbox, NOW)
+    assert sizes == [3, 3, 1]
+    assert values(at_once["source_data"], "id") == ["10", "11", "20", "40", "40", "60"]
+    assert all(bag(in_batches[table]) == bag(at_once[table]) for table in ("source_data", loader.LEDGER))
+
+
+def test_a_reload_keeps_the_source_rows_of_stored_cases(spark, tmp_path, inbox):
+    warehouse = Warehouse(spark, tmp_path / "fresh")
+    lookup.reload_lookup(warehouse, inbox, NOW)
+
+    def load():
+        loader.load_files(warehouse, find_court_files(spark, inbox).listing(), NOW)
+        return pairs(warehouse["source_data"], "source_id", "id")
+
+    first = load()
+    incremental.process(warehouse, NOW)
+    (inbox / name("done")).write_text(court_file(debt(10), debt(11), debt(12)))
+    assert load() == load() == first | {6: "12"}
+    assert {first[source] for source in values(warehouse["cases"], "source_id")} == {"10", "11", "20", "40"}
+
+
 def test_files_added_by_hand(spark, warehouse, inbox):
     (inbox / "extra.csv").write_text(court_file({"id": "8", "case_type": "Old", "name": "NA"}, missing="")[:-2] + '""')
     files = FileSet.named(spark, [inbox / "extra.csv", inbox / name("stopped"), inbox / name("bad")])
@@ -148,7 +177,7 @@ def test_a_folder_without_court_files_changes_nothing(warehouse, inbox):
 def test_copies_are_found_in_a_real_folder(spark, inbox):
     (inbox / name("zz copy")).write_bytes((inbox / name("done")).read_bytes())
     (inbox / name("zz empty")).touch()
-    copies = ledger.find_duplicate_files(find_court_files(spark, inbox).contents()).where("is_duplicate")
+    copies = ledger.find_duplicate_files(find_court_files(spark, inbox).hashes()).where("is_duplicate")
     originals = pairs(copies, "file_name", "first_file")
     assert originals == {name("zz copy"): name("done"), name("zz empty"): name("emptied")}
 

@@ -1,16 +1,24 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import left_join_to_many, with_group_summary
+from docketlake.operators import pairing
+from docketlake.operators.frames import left_join_to_many, materialize, with_group_summary
 from docketlake.operators.json_columns import with_json_objects
 from docketlake.operators.merge import upsert
 from docketlake.operators.ranking import with_running_total
+from docketlake.plans.court.incremental import select_loads
 from docketlake.registry import QUERIES
 from docketlake.session import settings_in_force
+from docketlake.sources.court_files import find_court_files, parse_rows
+from docketlake.sources.csv_records import read_records
+from docketlake.sources.warehouse import Append, Warehouse
+from tests.support import court_file, table, values
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -91,3 +99,35 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
 
 def test_a_running_total_spreads_a_hot_group(skewed):
     assert largest_share(with_running_total(skewed, ["id"], F.lit(1), ["key"])) < 0.2
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(400, 400), (5, 32_000)])
+def test_a_key_with_small_inputs_and_a_large_product_is_split(spark, monkeypatch, left_rows, right_rows):
+    monkeypatch.setattr(pairing, "PAIRS_PER_TASK", 5000)
+    left, right = (
+        spark.range(rows + 50).selectExpr(f"id AS {side}", f"nullif(greatest(id - {rows - 1}, 0), 7) AS key")
+        for side, rows in (("a", left_rows), ("b", right_rows))
+    )
+    paired = pairing.pair_up_or_keep(left, right, "key")
+    assert largest_share(paired) < 0.2
+    found, wanted = (rows.sort("a", "b").toArrow().to_pydict() for rows in (paired, left.join(right, "key", "left")))
+    assert found == wanted
+
+
+def test_the_records_of_small_files_are_not_shuffled(spark, plan, tmp_path):
+    (tmp_path / "Court Data.csv").write_text(court_file({"id": "1"}))
+    files = find_court_files(spark, tmp_path)
+    with settings_in_force(spark, AS_IF_LARGE):
+        explained = plan(parse_rows(read_records(files, 29), materialize(files.listing())))
+    assert not re.search("Exchange (hash|range|Single)", explained)
+
+
+def test_a_run_over_the_oldest_and_newest_load_opens_no_file_between_them(spark, tmp_path):
+    warehouse, load_ids = Warehouse(spark, tmp_path), [1, 200, 400, 600, 800]
+    for some in (load_ids[:3], load_ids[3:]):
+        warehouse.write(source_data=Append(table(spark, "source_data", [{"load_id": load_id} for load_id in some])))
+    between = warehouse["source_data"].where("load_id NOT IN (1, 800)").select(F.input_file_name()).collect()
+    for (uri,) in between:
+        Path(urlparse(uri).path).write_text("Spoiled for the test: opening this file would fail.")
+    loads = table(spark, "file_load_metadata", [{"load_id": 1}, {"load_id": 800}])
+    assert len(between) == 3 and values(select_loads(warehouse, loads), "load_id") == [1, 800]

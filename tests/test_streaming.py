@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from docketlake.plans import AS_OF
 from docketlake.plans.court import cleaning
 from docketlake.plans.governance import submissions
+from docketlake.registry import QUERIES
 from docketlake.sources.filesystem import Folder
 from docketlake.sources.tables import TableFolder
 from docketlake.sources.warehouse import Replace, Warehouse
@@ -125,7 +126,34 @@ def test_files_of_one_moment_keep_their_order_and_a_lone_empty_file_is_recorded(
         os.utime(inbox / f"Court Data {label}.csv", (1e9, 1e9))
     warehouse.write(case_types=Replace(table(spark, "case_types", [])))
     court.watch_folder(warehouse, inbox, lambda: AS_OF, files_per_batch=1).awaitTermination()
+    assert len({path.rsplit("/", 2)[0] for path in warehouse["source_data"].inputFiles()}) == 3
     (inbox / "Court Data d.csv").touch()
     court.watch_folder(warehouse, inbox, lambda: AS_OF).awaitTermination()
     new_cases = pairs(court.intake_summary(warehouse), "file_name", "new_cases")
     assert new_cases == {f"Court Data {label}.csv": int(label == "a") for label in "abcd"}
+
+
+def test_the_spread_of_decisions_outlasts_a_restart(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    decision = [{"record_id": "d", "kind": "decision"}]
+    requests = [{"record_id": f"r{number}", "kind": "request", "linked_id": "d"} for number in range(50)]
+    for rows, salts in ((decision, 2), (requests, 9)):
+        table(spark, "access_audit", rows).write.mode("append").parquet(f"{tmp_path}/access_audit.parquet")
+        audit = TableFolder(spark, tmp_path).stream("access_audit")
+        governance.match_decisions(warehouse, audit, salts=salts).awaitTermination()
+    assert warehouse["access_decisions"].count() == 50
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_streams_over_empty_folders_give_no_rows(spark, data_root, tmp_path, name):
+    for table_name in TableFolder(spark, data_root / "sf0.001").names():
+        (tmp_path / f"{table_name}.parquet").mkdir()
+    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+
+
+def test_a_warehouse_can_be_streamed(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    warehouse = Warehouse.scratch(spark)
+    warehouse.write(query_log=Replace(TableFolder(spark, data_dir)["query_log"]))
+    usage = QUERIES["stream_daily_table_usage"](spark, warehouse.root)
+    assert_matches_definition(usage, "stream_daily_table_usage", data_dir)

@@ -6,13 +6,15 @@ folder, which keeps plans short and lets a walk outlive its executors.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.operators.frames import join_null_safe, materialize, materialize_measured, union_all, with_group_summary
+from docketlake.operators.pairing import pair_up
 
 ENDS = ["source", "target"]
 
@@ -22,37 +24,101 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).select(*ENDS).distinct()
 
 
-def shortest_paths(
-    edges: DataFrame, *, starts: Sequence[str] = (), max_depth: float = math.inf, not_through: Sequence[str] = ()
-) -> DataFrame:
-    """``source``, ``target`` and the least ``depth`` for all different nodes that a path connects.
+@dataclass(frozen=True)
+class Stride:
+    """The ``count`` pairs of nodes that ``length`` edges lead from and to, as the table ``steps``."""
+
+    length: int
+    steps: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, steps: DataFrame, length: int) -> Stride:
+        stored, measured = materialize_measured(simple_edges(steps), count=F.count("*"))
+        return cls(length, stored, measured["count"])
 
-    A pass extends only the longest paths known. While those are few, as along chains, it extends them
-    by whole known paths and so doubles the depth reached. Where paths fan out it adds single edges,
-    which finds each pair far fewer times.
+    def advance(self, rows: DataFrame, count: int) -> DataFrame:
+        """Move each of at most ``count`` rows from its ``target`` along every step, and add to its ``depth``."""
+        halves = rows.withColumnRenamed("target", "via"), self.steps.toDF("via", "target")
+        moved = pair_up(*halves, "via", count * self.count)
+        return moved.drop("via").withColumn("depth", F.col("depth") + self.length)
 
-    With ``starts``, only paths from those nodes are walked. Paths may begin or end at the nodes
-    ``not_through``, but not cross them.
+
+def strides(edges: DataFrame) -> Iterator[Stride]:
+    """The strides of a walk's passes. They double while that keeps them about as few as the edges, as along chains.
+
+    A walk that knows all depths up to d advances its last ``length`` levels, and then knows all up to d + ``length``.
     """
-    steps, measured = materialize_measured(simple_edges(edges).withColumn("depth", F.lit(1)), longest=F.count("*"))
-    edge_count = measured["longest"]
-    found, reached = [steps.where(F.col("source").isin(list(starts))) if starts else steps], 1
-    while measured["longest"] and reached < max_depth:
+    stride = Stride.of(edges, 1)
+    edge_count = stride.count
+    while True:
+        yield stride
+        ends = stride.steps.selectExpr("stack(2, source, 0D, 1D, target, 1D, 0D) AS (node, arriving, leaving)")
+        crossings = ends.groupBy("node").agg((F.sum("arriving") * F.sum("leaving")).alias("walks"))
+        if (crossings.agg(F.sum("walks")).first()[0] or 0) > 2 * edge_count:
+            yield from itertools.repeat(stride)
+        stride = Stride.of(stride.advance(stride.steps.withColumn("depth", F.lit(0)), stride.count), 2 * stride.length)
+
+
+def store_pass(rows: DataFrame, reached: int) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize a pass, with the ``count`` of its rows and of the ``longest``, those at depth ``reached``."""
+    return materialize_measured(rows, count=F.count("*"), longest=F.count_if(F.col("depth") == reached))
+
+
+def paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``source``, ``target`` and the least ``depth`` of all other nodes that each start reaches.
+
+    ``starts`` has one row per ``source``, with the ``max_depth`` to walk to or null for no limit. No path
+    from another node is listed.
+    """
+    seeds = starts.select("source", F.col("source").alias("target"), "max_depth", F.lit(0).alias("depth"))
+    paths, measured = store_pass(seeds, 0)
+    found, count, reached = [paths], measured["count"], 0
+    for stride in strides(edges):
         known = union_all(found)
-        can_double = not starts and measured["longest"] <= 2 * edge_count and 2 * reached <= max_depth
-        onward, stride = (known, reached) if can_double else (steps, 1)
-        longest = found[-1].where((F.col("depth") == reached) & ~F.col("target").isin(list(not_through)))
+        frontier = known.where(F.col("depth") > reached - stride.length)
+        reached += stride.length
+        longer = (
+            stride.advance(frontier, count)
+            .where(F.col("max_depth").isNull() | (F.col("depth") <= F.col("max_depth")))
+            .groupBy(*ENDS)
+            .agg(F.min("max_depth").alias("max_depth"), F.min("depth").alias("depth"))
+            .join(known.join(frontier.select("source").distinct(), "source", "left_semi"), ENDS, "left_anti")
+        )
+        paths, measured = store_pass(longer, reached)
+        found.append(paths)
+        count += measured["count"]
+        if not measured["longest"]:
+            break
+    return union_all(found).where("depth > 0").drop("max_depth")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``source``, ``target`` and the least ``depth`` for all different nodes that a path connects.
+
+    A pass extends only the longest paths known, and compares them only with the paths of their own
+    sources. While they are few, as along chains, it extends them by whole known paths and so doubles the
+    depth reached. Where paths fan out it adds single edges, which finds each pair far fewer times.
+    """
+    steps, measured = materialize_measured(simple_edges(edges).withColumn("depth", F.lit(1)), longest=F.count("*"))
+    edge_count = path_count = measured["longest"]
+    found, reached = [steps], 1
+    while measured["longest"]:
+        known, longest = union_all(found), found[-1].where(F.col("depth") == reached)
+        can_double = measured["longest"] <= 2 * edge_count
+        onward, count, stride = (known, path_count, reached) if can_double else (steps, edge_count, 1)
+        halves = longest.select("source", F.col("target").alias("via")), onward.withColumnRenamed("source", "via")
         longer = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(onward.withColumnRenamed("source", "via"), "via")
+            pair_up(*halves, "via", measured["longest"] * count)
             .where(F.col("source") != F.col("target"))
             .groupBy(*ENDS)
             .agg((F.min("depth") + reached).alias("depth"))
-            .join(known, ENDS, "left_anti")
+            .join(known.join(longest, "source", "left_semi"), ENDS, "left_anti")
         )
         reached += stride
-        longer, measured = materialize_measured(longer, longest=F.count_if(F.col("depth") == reached))
+        longer, measured = store_pass(longer, reached)
         found.append(longer)
+        path_count += measured["count"]
     return union_all(found)
 
 

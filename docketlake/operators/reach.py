@@ -1,98 +1,119 @@
-"""How many nodes each node of a graph reaches, counted exactly without listing the pairs behind hubs.
+"""How many nodes each node of a graph reaches, and how far, without listing the pairs.
 
-A table that a million jobs feed and a million others read connects 10^12 pairs. But nodes with the
-same distances to the hubs reach the same nodes through them, equally far away. So such nodes are
-counted as one class, and only paths that avoid the hubs are listed, to correct those counts.
+Both summaries give each ``node`` that has neighbours its number of ``upstream`` and ``downstream`` nodes
+and ``max_depth``, the distance to the farthest downstream one. They pass sets along the edges, in both
+directions at once: exact ones as bitmaps, estimated ones as sketches.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import constant_table, materialize, union_all
-from docketlake.operators.graph import ENDS, shortest_paths
+from docketlake.operators.frames import materialize, materialize_measured, union_all, with_group_summary
+from docketlake.operators.graph import ENDS, simple_edges, store_pass, strides
+from docketlake.operators.ranking import with_running_total
 
-# Which nodes count as hubs changes the cost only, never the result.
-HUB_DEGREE = 2000
-MOST_HUBS = 64
+# 2^12 registers give a standard error of 1.6%. Sets of up to some hundred nodes are counted exactly.
+SKETCH_BITS = 12
 
 
-def reach_summary(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """For each ``node`` that has neighbours: ``upstream`` and ``downstream`` nodes and ``max_depth``.
+def reach_summary(edges: DataFrame) -> DataFrame:
+    """The exact summary. A row of its state tells, in one bit each, which of 64 nodes reach its ``target``.
 
-    ``max_depth`` is the distance to the farthest downstream node. Nodes are strings.
+    Nodes with the same neighbours are walked as two, so a table that a million jobs feed and a million
+    others read is cheap. Where all nodes differ and most reach most, the state is still a 64th of all
+    pairs; no exact method is known that avoids such growth, but ``approx_reach_summary`` does.
     """
-    hubs = _find_hubs(edges, hub_degree)
-    paths = shortest_paths(edges, not_through=hubs)
-    if hubs:
-        downstream, upstream = _tallies_through_hubs(paths, hubs)
-    else:
-        downstream, upstream = (paths.selectExpr(f"{end} AS node", "depth", "1 AS nodes") for end in ENDS)
-    both = [downstream.withColumnRenamed("nodes", "downstream"), upstream.selectExpr("node", "nodes AS upstream")]
-    totals = [F.sum(name).alias(name) for name in ("upstream", "downstream")]
-    return union_all(both).groupBy("node").agg(*totals, F.max("depth").alias("max_depth")).fillna(0)
-
-
-def _find_hubs(edges: DataFrame, hub_degree: int) -> list[str]:
-    degrees = edges.dropna(subset=ENDS).select(F.explode(F.array(*ENDS)).alias("node")).groupBy("node").count()
-    busiest = degrees.where(F.col("count") >= hub_degree).orderBy(F.desc("count"), "node").limit(MOST_HUBS)
-    return [row.node for row in busiest.collect()]
-
-
-def _hub_distances(paths: DataFrame, hubs: list[str]) -> DataFrame:
-    """The shortest way from each hub to each, itself included: at most ``MOST_HUBS`` squared rows."""
-    distance = np.where(np.eye(len(hubs)), 0, np.inf)
-    for path in paths.where(F.col("source").isin(hubs) & F.col("target").isin(hubs)).collect():
-        distance[hubs.index(path.source), hubs.index(path.target)] = path.depth
-    for via in range(len(hubs)):
-        distance = np.minimum(distance, distance[:, [via]] + distance[[via], :])
-    rows = [(hubs[first], hubs[last], int(distance[first, last])) for first, last in np.argwhere(distance < np.inf)]
-    return constant_table(paths.sparkSession, rows, "source_hub string, target_hub string, between int")
-
-
-def _tallies_through_hubs(paths: DataFrame, hubs: list[str]) -> list[DataFrame]:
-    """Per ``node`` and ``depth``, the number of ``nodes`` at that distance: downstream, then upstream."""
-    columns = "source string, target string, depth int"
-    stays = constant_table(paths.sparkSession, [(hub, hub, 0) for hub in hubs], columns)
-    members, classes = {}, {}
-    for end, other_end in zip(ENDS, reversed(ENDS), strict=True):
-        legs = paths.unionByName(stays).where(F.col(other_end).isin(hubs))
-        leg = F.struct(F.col(other_end).alias(f"{end}_hub"), F.col("depth").alias(f"{end}_leg"))
-        members[end] = materialize(legs.groupBy(end).agg(F.sort_array(F.collect_list(leg)).alias(f"{end}_class")))
-        sizes = members[end].groupBy(f"{end}_class").agg(F.count("*").alias(f"{end}_count"))
-        classes[end] = sizes.select("*", F.inline(f"{end}_class"))
-    through = materialize(
-        classes["source"]
-        .join(_hub_distances(paths, hubs), "source_hub")
-        .join(classes["target"], "target_hub")
-        .groupBy("source_class", "source_count", "target_class", "target_count")
-        .agg(F.min(F.col("source_leg") + F.col("between") + F.col("target_leg")).alias("hub_depth"))
+    edges = materialize(simple_edges(edges))
+    nodes = materialize(_twins(edges))
+    walked = nodes.where("weight > 0").select("node", "weight")
+    for end in ENDS:
+        edges = edges.join(walked.select(F.col("node").alias(end)), end, "left_semi")
+    seeds = _in_both_directions(with_running_total(walked, ["node"], F.lit(1), ["weight"])).selectExpr(
+        "target",
+        "weight",
+        "total_before DIV 64 AS block",
+        "0 AS depth",
+        "shiftleft(1L, int(total_before % 64)) AS bits",
     )
+    state, measured = store_pass(seeds, 0)
+    bitmap, reached = ["target", "weight", "block"], 0
+    nearer = Window.partitionBy(*bitmap).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    for stride in strides(_edges_in_both_directions(edges)):
+        # Levels that no pass will advance again are merged into one row.
+        settled, reached = reached - stride.length, reached + stride.length
+        levels = (
+            state.unionByName(stride.advance(state.where(F.col("depth") > settled), measured["count"]))
+            .groupBy(*bitmap, F.greatest("depth", F.lit(settled)))
+            .agg(F.max("depth").alias("depth"), F.bit_or("bits").alias("bits"))
+        )
+        unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("bits").over(nearer))))
+        state, measured = store_pass(levels.select(*bitmap, "depth", unseen.alias("bits")).where("bits != 0"), reached)
+        if not measured["longest"]:
+            break
+    summary = _summarize(state.withColumn("size", F.bit_count("bits") * F.col("weight")))
+    return nodes.join(summary.withColumnRenamed("node", "first"), "first").select(*summary.columns)
 
-    # A listed pair moves from the distance that its classes have to its own, if that is shorter.
-    # Listing each node with itself at depth 0 takes it out of its own count.
-    selves = members["source"].select("source", F.col("source").alias("target"), F.lit(0).alias("depth"))
-    moves = "inline(array((least(depth, hub_depth) AS depth, 1 AS nodes), (hub_depth AS depth, -1 AS nodes)))"
-    corrections = (
-        paths.unionByName(selves)
-        .join(members["source"], "source", "left")
-        .join(members["target"], "target", "left")
-        .join(through, ["source_class", "target_class"], "left")
-        .selectExpr(*ENDS, moves)
-    )
 
-    def tally(end: str, other_end: str) -> DataFrame:
-        per_class = through.groupBy(f"{end}_class", F.col("hub_depth").alias("depth")).agg(
-            F.sum(f"{other_end}_count").alias("nodes")
-        )
-        return (
-            union_all([members[end].join(materialize(per_class), f"{end}_class"), corrections])
-            .where(F.col("depth") > 0)
-            .groupBy(F.col(end).alias("node"), "depth")
-            .agg(F.sum("nodes").alias("nodes"))
-            .where(F.col("nodes") > 0)
+def approx_reach_summary(edges: DataFrame) -> DataFrame:
+    """The summary from one HyperLogLog sketch per node and direction. Its state is linear in the nodes.
+
+    A node that adds nothing to a sketch goes unnoticed, so for large sets ``max_depth`` may be too small.
+    """
+    edges = materialize(_edges_in_both_directions(simple_edges(edges)))
+    nodes = _in_both_directions(edges.select("target.node").distinct())
+    own = nodes.groupBy("target").agg(F.hll_sketch_agg(F.xxhash64("node"), SKETCH_BITS).alias("sketch"))
+    state = materialize(own.withColumns({"size": F.lit(1).cast("long"), "depth": F.lit(0)}))
+    for depth in itertools.count(1):
+        sent = state.where(F.col("depth") == depth - 1).selectExpr("target AS source", "sketch").join(edges, "source")
+        merged = (
+            union_all([state, sent.drop("source")])
+            .groupBy("target")
+            .agg(F.hll_union_agg("sketch").alias("sketch"), F.max("size").alias("size"), F.max("depth").alias("depth"))
         )
+        size = F.hll_sketch_estimate("sketch")
+        last_growth = F.when(size > F.col("size"), depth).otherwise(F.col("depth"))
+        grown = {"depth": last_growth, "size": F.greatest(size, "size")}
+        state, measured = materialize_measured(merged.withColumns(grown), grown=F.count_if(F.col("depth") == depth))
+        if not measured["grown"]:
+            break
+    return _summarize(state)
+
+
+def _twins(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``first`` that has the same neighbours, and the ``weight`` with which it is walked.
+
+    The first stands for itself and gives the result for all. The last stands for all but the first.
+    """
+    ends = edges.selectExpr("stack(2, source, target, true, target, source, false) AS (node, neighbour, is_after)")
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "neighbour", "is_after")) for half in range(2)]
+    neighbours = ends.groupBy("node").agg(F.array(*halves).alias("neighbours"))
+    group = [F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("twins")]
+    return with_group_summary(neighbours, ["neighbours"], *group).selectExpr(
+        "node", "first", "CASE node WHEN first THEN 1 WHEN last THEN twins - 1 ELSE 0 END AS weight"
+    )
+
+
+def _in_both_directions(nodes: DataFrame) -> DataFrame:
+    """Add ``target``, of which a node has two: one gathers what lies upstream of it, one what lies downstream."""
+    return nodes.withColumn("target", F.explode(F.expr("array((node, true AS upstream), (node, false AS upstream))")))
+
 
-    return [tally("source", "target"), tally("target", "source")]
+def _edges_in_both_directions(edges: DataFrame) -> DataFrame:
+    def directed(ends: list[str], upstream: bool) -> DataFrame:
+        return edges.selectExpr(*[f"({end} AS node, {upstream} AS upstream)" for end in ends]).toDF(*ENDS)
+
+    return directed(ENDS, True).union(directed(ENDS[::-1], False))
+
+
+def _summarize(state: DataFrame) -> DataFrame:
+    """The summary of sets that each hold their own node."""
+    is_upstream = F.col("target.upstream")
+    return state.groupBy(F.col("target.node").alias("node")).agg(
+        (F.sum(F.when(is_upstream, F.col("size"))) - 1).alias("upstream"),
+        (F.sum(F.when(~is_upstream, F.col("size"))) - 1).alias("downstream"),
+        F.max(F.when(~is_upstream, F.col("depth"))).alias("max_depth"),
+    )

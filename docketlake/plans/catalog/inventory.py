@@ -20,18 +20,24 @@ COLUMN_KEY = ["asset", "column_name"]
 
 @dataclass(frozen=True)
 class AssetFilter:
-    """Takes the assets in whose schema and name some pattern is found; ``names`` defaults to all."""
+    """Takes the assets in whose database, schema and name some pattern is found; the empty one is in all."""
 
     schemas: Sequence[str]
     names: Sequence[str] = ("",)
     tables: bool = True
     views: bool = True
+    databases: Sequence[str] = ("",)
+
+    def has_place(self) -> Column:
+        """Whether an asset lies in one of the databases and schemas, whatever its name and kind."""
+        in_database = any_of(F.col("database_name").rlike(pattern) for pattern in self.databases)
+        return in_database & any_of(F.col("schema_name").rlike(pattern) for pattern in self.schemas)
 
     def matches(self) -> Column:
         kinds = [kind for kind, is_wanted in {"table": self.tables, "view": self.views}.items() if is_wanted]
         return (
             F.col("table_kind").isin(kinds)
-            & any_of(F.col("schema_name").rlike(pattern) for pattern in self.schemas)
+            & self.has_place()
             & any_of(F.col("table_name").rlike(pattern) for pattern in self.names)
         )
 
@@ -55,7 +61,8 @@ JOB_FILTERS = {
 }
 
 
-def _with_asset(inventory: DataFrame) -> DataFrame:
+def with_asset(inventory: DataFrame) -> DataFrame:
+    """The rows of any crawls, with their ``asset``."""
     return inventory.withColumn("asset", F.concat_ws(".", "database_name", "schema_name", "table_name"))
 
 
@@ -65,17 +72,17 @@ def _latest_day(inventory: DataFrame) -> Column:
 
 def latest_crawl(inventory: DataFrame) -> DataFrame:
     """The rows of the newest crawl, with their ``asset``."""
-    return _with_asset(inventory.where(F.col("crawled_on") == _latest_day(inventory)))
+    return with_asset(inventory.where(F.col("crawled_on") == _latest_day(inventory)))
 
 
 def earlier_crawls(inventory: DataFrame) -> DataFrame:
     """The rows of all other crawls, with their ``asset``."""
-    return _with_asset(inventory.where(F.col("crawled_on") < _latest_day(inventory)))
+    return with_asset(inventory.where(F.col("crawled_on") < _latest_day(inventory)))
 
 
 def select_assets(crawl: DataFrame, filters: Mapping[str, AssetFilter] = JOB_FILTERS) -> DataFrame:
     """The assets that each job's filter takes, with their number of columns."""
-    assets = crawl.groupBy("asset", "schema_name", "table_name", "table_kind").count()
+    assets = crawl.groupBy("asset", "database_name", "schema_name", "table_name", "table_kind").count()
     jobs = F.array_compact(F.array(*[F.when(chosen.matches(), job) for job, chosen in filters.items()]))
     taken = assets.withColumn("job", F.explode(jobs))
     return taken.groupBy("job", "asset", "table_kind").agg(F.sum("count").alias("column_count"))

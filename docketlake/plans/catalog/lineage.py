@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.operators.frames import materialize, union_all
-from docketlake.operators.graph import ENDS, dependency_levels, shortest_paths
-from docketlake.operators.reach import reach_summary
+from docketlake.operators.graph import ENDS, dependency_levels, paths_from
+from docketlake.operators.reach import approx_reach_summary, reach_summary
 from docketlake.plans.catalog import usage
 from docketlake.sources.warehouse import Replace, Warehouse
 
@@ -45,9 +45,10 @@ def store_asset_lineage(warehouse: Warehouse, crawl: DataFrame, log: DataFrame,
     return warehouse["asset_lineage"]
 
 
-def impact(crawl: DataFrame, edges: DataFrame) -> DataFrame:
+def impact(crawl: DataFrame, edges: DataFrame, *, exact: bool = True) -> DataFrame:
     """For each asset in the crawl or on an edge, how many assets lie upstream and downstream, and how far."""
-    reach = reach_summary(edges).toDF("asset", "upstream_assets", "downstream_assets", "max_depth")
+    summary = reach_summary(edges) if exact else approx_reach_summary(edges)
+    reach = summary.toDF("asset", "upstream_assets", "downstream_assets", "max_depth")
     crawled = crawl.select("asset", F.lit(True).alias("in_catalog")).distinct()
     return crawled.join(reach, "asset", "full").fillna(0).fillna(False)
 
@@ -56,18 +57,16 @@ def column_origins(crawl: DataFrame) -> DataFrame:
     """Each derived column with the columns without sources that it comes from, through any chain of views."""
     sources = F.filter("derived_from", lambda source: source["asset"].isNotNull() & source["column_name"].isNotNull())
     columns = materialize(crawl.select(F.struct("asset", "column_name").alias("target"), sources.alias("sources")))
-    paths = shortest_paths(columns.select(F.explode("sources").alias("source"), "target"))
+    edges = columns.select(F.explode("sources").alias("source"), "target")
     known = columns.selectExpr("target AS source", "coalesce(array_size(sources), 0) AS inputs")
-    return (
-        paths.join(known, "source", "left")
-        .where(F.coalesce("inputs", F.lit(0)) == 0)
-        .selectExpr(
-            "target.*",
-            "source.asset AS origin_asset",
-            "source.column_name AS origin_column",
-            "depth",
-            "inputs IS NOT NULL AS origin_exists",
-        )
+    origins = materialize(edges.select("source").distinct().join(known, "source", "left").where("nvl(inputs, 0) = 0"))
+    paths = paths_from(edges, origins.withColumn("max_depth", F.lit(None).cast("int")))
+    return paths.join(origins, "source").selectExpr(
+        "target.*",
+        "source.asset AS origin_asset",
+        "source.column_name AS origin_column",
+        "depth",
+        "inputs IS NOT NULL AS origin_exists",
     )
 
 

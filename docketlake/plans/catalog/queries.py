@@ -13,7 +13,7 @@ from docketlake.operators import profiling
 from docketlake.operators.frames import union_all
 from docketlake.operators.sampling import sample_percent
 from docketlake.plans import AS_OF
-from docketlake.plans.catalog import inventory, learning, lineage, refresh, sensitivity, usage
+from docketlake.plans.catalog import inventory, learning, lineage, lineage_refresh, refresh, sensitivity, usage
 from docketlake.plans.court import curation, verification
 from docketlake.plans.governance.model import distributions
 from docketlake.sources.schemas import RECORD_COLUMNS, ROW_KEYS
@@ -34,9 +34,8 @@ def refresh_court_catalog(spark: SparkSession, data_dir: str, now: datetime = AS
     """Rebuild the final tables and run the court catalog job; gives each column's profile and tag."""
     warehouse = Warehouse.scratch(spark, data_dir)
     curation.replace_final_tables(warehouse)
-    refresh.refresh_court(warehouse, now)
     return (
-        warehouse["column_profiles"]
+        refresh.refresh_court(warehouse, now)
         .join(warehouse["column_tags"], inventory.COLUMN_KEY, "left")
         .fillna({"tag": sensitivity.NOT_SENSITIVE})
         .selectExpr("asset AS table_name", "column_name", "sample_percent", *_COUNTS, "tag")
@@ -46,16 +45,13 @@ def refresh_court_catalog(spark: SparkSession, data_dir: str, now: datetime = AS
 
 def refresh_governance_view_catalog(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the catalog job for the governance views; gives each column's profile."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    refresh.refresh_governance_views(warehouse, now)
-    return warehouse["column_profiles"].selectExpr("asset AS view_name", "column_name", "position", *_COUNTS)
+    profiles = refresh.refresh_governance_views(Warehouse.scratch(spark, data_dir), now)
+    return profiles.selectExpr("asset AS view_name", "column_name", "position", *_COUNTS)
 
 
 def refresh_governance_table_catalog(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run the catalog job for the governance tables; gives each column's profile per kind of row."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    refresh.refresh_governance_tables(warehouse, now)
-    profiles = warehouse["column_profiles"]
+    profiles = refresh.refresh_governance_tables(Warehouse.scratch(spark, data_dir), now)
     return profiles.selectExpr("asset AS table_name", "kind", "column_name", *_COUNTS, "min_length", "max_length")
 
 
@@ -165,6 +161,18 @@ def asset_impact_analysis(spark: SparkSession, data_dir: str, now: datetime = AS
     return lineage.impact(crawl, edges)
 
 
+def approx_asset_impact(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How far a change to each asset reaches, estimated with sketches, for lineage in which most reaches most."""
+    crawl = _latest_crawl(spark, data_dir)
+    edges = lineage.store_asset_lineage(Warehouse.scratch(spark), crawl, _query_log(spark, data_dir), now)
+    return lineage.impact(crawl, edges, exact=False)
+
+
+def refresh_catalog_lineage(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Merge the view, query and procedure lineage of the court schemas into the stored one; gives all its edges."""
+    return lineage_refresh.refresh_lineage(Warehouse.scratch(spark, data_dir), now)
+
+
 def trace_column_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view column with the columns that it finally comes from."""
     return lineage.column_origins(_latest_crawl(spark, data_dir))

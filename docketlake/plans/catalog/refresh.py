@@ -1,6 +1,7 @@
 """The daily jobs that describe the warehouse's own tables and views in the catalog.
 
 Each step replaces what it stored for the same assets before, so a job can be retried at any point.
+A job returns the stored profiles of its own assets.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def examples(assets: Sequence[Asset]) -> dict[str, Replace]:
     return {table: Replace(rows) for table, rows in run_together(assets[0].rows.sparkSession, choices).items()}
 
 
-def refresh_court(warehouse: Warehouse, now: datetime) -> None:
+def refresh_court(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Register the court tables and stages, profile samples, record lineage and classify the columns."""
     tables = [Asset(name, warehouse[name], key, percent) for name, (key, percent) in COURT_SAMPLES.items()]
     register(warehouse, [*tables, *_as_views(stages.build_stages(warehouse))], now)
@@ -115,22 +116,33 @@ def refresh_court(warehouse: Warehouse, now: datetime) -> None:
     warehouse.write(stage_lineage=Replace(stages.stage_lineage(warehouse.spark)))
     tags = measured.where(F.col("data_type") == "string").select(*inventory.COLUMN_KEY, "tag", "match_rate")
     warehouse.write(column_tags=_per_asset(tags, tables), **examples(tables))
+    return _stored_profiles(warehouse, tables)
 
 
-def refresh_governance_views(warehouse: Warehouse, now: datetime) -> None:
-    """Expose and register the four governance views, and profile them in full."""
-    _refresh(warehouse, _as_views(views.register_views(warehouse)), now)
+def refresh_governance_views(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Expose and register the four governance views, and profile them in full.
+
+    A use's list of conditions has no bound, so profiles and example rows take its length and digest instead.
+    """
+    frames = views.register_views(warehouse)
+    register(warehouse, _as_views(frames), now)
+    return _describe(warehouse, _as_views(frames | {"vw_permissible_use": views.uses_with_digests(warehouse)}))
 
 
-def refresh_governance_tables(warehouse: Warehouse, now: datetime) -> None:
+def refresh_governance_tables(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Register the governance tables and profile them in full, each kind of row apart."""
     frames = {name: warehouse[name] for name in (model.ENTITY, model.LINK, model.AUDIT, "dataset_lineage")}
     frames["dataset"] = warehouse["dataset"].drop("distributions")
     frames["distribution"] = model.distributions(warehouse).drop("dataset_id")
     assets = [Asset(name, rows, ROW_KEYS[name], by_kind="kind" in rows.columns) for name, rows in frames.items()]
-    _refresh(warehouse, assets, now)
+    register(warehouse, assets, now)
+    return _describe(warehouse, assets)
 
 
-def _refresh(warehouse: Warehouse, assets: Sequence[Asset], now: datetime) -> None:
-    register(warehouse, assets, now)
+def _describe(warehouse: Warehouse, assets: Sequence[Asset]) -> DataFrame:
     warehouse.write(column_profiles=_per_asset(profile(assets), assets), **examples(assets))
+    return _stored_profiles(warehouse, assets)
+
+
+def _stored_profiles(warehouse: Warehouse, assets: Sequence[Asset]) -> DataFrame:
+    return warehouse["column_profiles"].where(F.col("asset").isin([asset.name for asset in assets]))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import materialize
-from docketlake.operators.graph import ENDS, shortest_paths, spread_minimum
+from docketlake.operators.frames import join_null_safe, materialize, union_all
+from docketlake.operators.graph import ENDS, paths_from, shortest_paths, spread_minimum
+from docketlake.operators.pairing import pair_up
 from docketlake.plans.governance.compliance import marking_levels
 from docketlake.sources.tables import Tables
 
+UPSTREAM, DOWNSTREAM, BOTH = "upstream", "downstream", "both"
+
 _FLOW = ["upstream_dataset_id", "downstream_dataset_id"]
 
 
@@ -25,12 +25,32 @@ def closure(tables: Tables) -> DataFrame:
     return shortest_paths(_edges(tables)).toDF(*_FLOW, "depth")
 
 
-def related(
-    tables: Tables, dataset_ids: Sequence[str], *, upstream: bool = False, max_depth: float = math.inf
-) -> DataFrame:
-    """What lies downstream, or ``upstream``, of some datasets, without walking the rest of the graph."""
-    paths = shortest_paths(_edges(tables, upstream=upstream), starts=dataset_ids, max_depth=max_depth)
-    return paths.toDF("dataset_id", "related_dataset_id", "depth")
+def trace(tables: Tables, requests: DataFrame) -> DataFrame:
+    """What lies upstream or downstream of each request's ``dataset_id``, up to its ``max_depth`` if it has one.
+
+    The direction ``both`` asks for the two traces, each on its own; an unknown direction asks for none.
+    A dataset is walked once per direction, as deep as any request asks, however many there are.
+    """
+    both = F.when(F.col("direction") == BOTH, F.lit([UPSTREAM, DOWNSTREAM])).otherwise(F.array("direction"))
+    asked = (
+        requests.where("dataset_id IS NOT NULL AND (max_depth IS NULL OR max_depth >= 1)")
+        .withColumn("direction", F.explode(both))
+        .select("request_id", F.struct("direction", "dataset_id").alias("source"), "max_depth")
+    )
+    edges = union_all(
+        _edges(tables, upstream=direction == UPSTREAM)
+        .dropna()
+        .selectExpr(*[f"('{direction}' AS direction, {end} AS dataset_id) AS {end}" for end in ENDS])
+        for direction in (UPSTREAM, DOWNSTREAM)
+    )
+    deepest = F.when(F.every(F.col("max_depth").isNotNull()), F.max("max_depth")).alias("max_depth")
+    paths = paths_from(edges, asked.groupBy("source").agg(deepest)).withColumn("level", F.struct("source", "depth"))
+    # A request meets only the levels that it asks for, so a shallow one never pays for a deep one.
+    wanted = join_null_safe(asked, paths.select("source", "level").distinct(), ["source"])
+    wanted = materialize(wanted.where("max_depth IS NULL OR level.depth <= max_depth").select("request_id", "level"))
+    return pair_up(wanted, paths, "level").selectExpr(
+        "request_id", "source.dataset_id AS start_dataset_id", "target.*", "depth"
+    )
 
 
 def inherited_markings(tables: Tables) -> DataFrame:

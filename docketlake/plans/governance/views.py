@@ -74,6 +74,15 @@ def uses_with_conditions(tables: Tables) -> DataFrame:
     return use_details(tables).join(lists, "permissible_use_id", "left")
 
 
+def uses_with_digests(tables: Tables) -> DataFrame:
+    """``uses_with_conditions`` with a count and an order-free 128-bit digest in place of each list."""
+    condition = F.to_json(F.array(*CONDITION_FIELDS))
+    halves = [F.sum(F.xxhash64(F.lit(half), condition).cast("decimal(28)")) for half in range(2)]
+    summary = F.struct(F.count("*").alias("count"), F.array(*halves).alias("digest")).alias("conditions")
+    digests = _conditions(tables).groupBy("permissible_use_id").agg(summary)
+    return use_details(tables).join(digests, "permissible_use_id", "left")
+
+
 def use_conditions(tables: Tables) -> DataFrame:
     """One row per permissible use and condition, or one with nulls for a use without conditions."""
     return left_join_to_many(use_details(tables), _conditions(tables), "permissible_use_id")

@@ -135,3 +135,4 @@ def test_the_daily_jobs_share_one_catalog_and_can_be_repeated(spark, data_root):
     examples = bag(warehouse["examples_source_data"].drop("position"))
     assert examples.total() == 50 and examples <= bag(warehouse["source_data"])
     assert spark.table("vw_catalog_dataset").count() == warehouse["dataset"].count()
+    assert queries.refresh_governance_view_catalog(spark, warehouse.root).count() == 48

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketlake.operators import constraints
-from docketlake.plans.governance import lineage, retention, seeds, submissions, views
+from docketlake.plans.governance import retention, seeds, submissions, views
 from docketlake.plans.governance.model import MODEL, distributions, entities
 from docketlake.sources.schemas import ROW_KEYS
 from docketlake.sources.warehouse import Warehouse
@@ -98,11 +98,3 @@ def test_a_delete_stores_exactly_what_it_reports(spark, data_root, job):
     assert changed == {(*reference, None) for reference in bag(deletion.detached, "row_key", "old_value")}
     assert bag(constraints.orphans(warehouse, MODEL)) <= orphans
     assert job(warehouse).removed.isEmpty()
-
-
-def test_tracing_one_dataset(spark):
-    edges = [{"upstream_dataset_id": a, "downstream_dataset_id": b} for a, b in ["ab", "bc", "cd", "db", "xy"]]
-    tables = {"dataset_lineage": table(spark, "dataset_lineage", edges)}
-    assert pairs(lineage.related(tables, ["a"], max_depth=2), "related_dataset_id", "depth") == {"b": 1, "c": 2}
-    upstream = lineage.related(tables, ["c"], upstream=True)
-    assert pairs(upstream, "related_dataset_id", "depth") == {"b": 1, "a": 2, "d": 2}

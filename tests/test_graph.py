@@ -4,10 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from docketlake.operators import graph
+from docketlake.operators import graph, reach
 from docketlake.operators.frames import constant_table
-from docketlake.operators.reach import reach_summary
 from tests.support import bag, pairs
 
 
@@ -27,6 +27,7 @@ GRAPHS = {
     "sparse": random_edges(1, 40, 42),
     "dense": random_edges(2, 30, 110),
     "acyclic": [(source, target) for source, target in random_edges(4, 30, 140) if source < target],
+    "twins": [(f"{a}{i}", f"{b}{j}") for a, b in ["ab", "bc", "cb", "cd"] for i in range(4) for j in range(4)],
     "hubs": [*random_edges(3, 30, 22), *SPOKES, ("hub", "second"), *[("second", f"n{i}") for i in range(20, 28)]],
 }
 
@@ -60,26 +61,69 @@ def test_shortest_paths(spark, edges):
     assert bag(graph.shortest_paths(frame(spark, edges))) == as_rows(distances(edges))
 
 
-def test_paths_from_some_nodes_or_up_to_a_depth(spark):
-    edges, everything = frame(spark, chain(9)), distances(chain(9))
-    assert bag(graph.shortest_paths(edges, max_depth=5)) == as_rows({p: d for p, d in everything.items() if d <= 5})
-    from_one = {pair: depth for pair, depth in everything.items() if pair[0] == "c006"}
-    assert bag(graph.shortest_paths(edges, starts=["c006"])) == as_rows(from_one)
-
-
-@pytest.mark.parametrize("hub_degree", [3, 9, 1000])
-def test_reach_is_the_same_whichever_nodes_are_hubs(spark, edges, hub_degree):
-    paths = distances(edges)
-    expected = Counter(
-        (
-            node,
-            sum(target == node for _, target in paths),
-            sum(source == node for source, _ in paths),
-            max((depth for (source, _), depth in paths.items() if source == node), default=0),
-        )
-        for node in {node for pair in paths for node in pair}
-    )
-    assert bag(reach_summary(frame(spark, edges), hub_degree)) == expected
+def test_paths_from_some_nodes_up_to_their_own_depths(spark, edges):
+    limits = {"a": None, "c": 1, "a0": 2, "n1": None, "n2": 2, "n3": 3, "n4": 0, "n11": None, "unknown": None}
+    expected = {
+        (source, target): depth
+        for (source, target), depth in distances(edges).items()
+        if source in limits and (limits[source] is None or depth <= limits[source])
+    }
+    starts = constant_table(spark, limits.items(), "source string, max_depth int")
+    assert bag(graph.paths_from(frame(spark, edges), starts)) == as_rows(expected)
+
+
+def summary_by_search(edges):
+    summary = {}
+    for (source, target), depth in distances(edges).items():
+        summary.setdefault(target, [0, 0, 0])[0] += 1
+        summary.setdefault(source, [0, 0, 0])[1] += 1
+        summary[source][2] = max(summary[source][2], depth)
+    return Counter((node, *counts) for node, counts in summary.items())
+
+
+@pytest.mark.parametrize("summarize", [reach.reach_summary, reach.approx_reach_summary])
+def test_reach_of_small_graphs_is_exact_either_way(spark, edges, summarize):
+    assert bag(summarize(frame(spark, edges))) == summary_by_search(edges)
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The number of rows in each table that the passes of a walk store."""
+    sizes, materialize_measured = [], graph.materialize_measured
+
+    def counted(rows, **measures):
+        stored, measured = materialize_measured(rows, **measures, size=F.count("*"))
+        sizes.append(measured["size"])
+        return stored, measured
+
+    for module in (graph, reach):
+        monkeypatch.setattr(module, "materialize_measured", counted)
+    return sizes
+
+
+def test_reach_in_a_cyclic_graph_lists_no_pairs(spark, stored_sizes):
+    edges = random_edges(7, 1000, 3000)
+    expected = summary_by_search(edges)
+    assert bag(reach.reach_summary(frame(spark, edges))) == expected
+    directions, levels, bitmaps = 2, 3, 1000 * 16
+    assert max(stored_sizes) <= directions * levels * bitmaps < sum(downstream for _, _, downstream, _ in expected) / 8
+    estimated = pairs(reach.approx_reach_summary(frame(spark, edges)), "node", "downstream")
+    assert estimated == pytest.approx({node: downstream for node, _, downstream, _ in expected}, rel=0.05)
+
+
+def test_a_hub_between_many_feeders_and_readers_is_cheap(spark, stored_sizes):
+    edges = [edge for number in range(5000) for edge in [(f"in{number}", "hub"), ("hub", f"out{number}")]]
+    summary = reach.reach_summary(frame(spark, edges)).drop("node")
+    assert bag(summary) == {(0, 5001, 2): 5000, (5000, 5000, 1): 1, (5001, 0, 0): 5000}
+    assert max(stored_sizes) < 50
+
+
+def test_a_chain_is_walked_from_its_start_in_few_passes_without_listing_other_paths(spark, stored_sizes):
+    start = constant_table(spark, [("c000", None)], "source string, max_depth int")
+    assert pairs(graph.paths_from(frame(spark, chain(200)), start), "target", "depth") == {
+        f"c{number:03}": number for number in range(1, 201)
+    }
+    assert len(stored_sizes) <= 20 and max(stored_sizes) <= 200
 
 
 def test_the_least_label_spreads_downstream(spark, edges):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -13,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.functions.sql_functions import register_functions
-from docketlake.plans.catalog import inventory, refresh
-from docketlake.plans.court import curation, incremental, ledger, loader, lookup, stages, verification
-from docketlake.plans.governance import lineage, retention, seeds, submissions, views
+from docketlake.operators.frames import constant_table
+from docketlake.plans.catalog import inventory, lineage_refresh, refresh
+from docketlake.plans.court import curation, incremental, ledger, loader, lookup, reconciliation, stages, verification
+from docketlake.plans.governance import glossary, key_audit, lineage, retention, seeds, submissions, views
 from docketlake.registry import QUERIES, run_query
 from docketlake.session import build_session, temporary_scratch
 from docketlake.sources.court_files import COURT_FILE_PATTERN, find_court_files
@@ -99,7 +99,7 @@ def watch(warehouse: Warehouse, args: Namespace) -> None:
 def inspect(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """List the waiting court files, and those that are copies of others."""
     files = find_court_files(warehouse.spark, args.folder, args.pattern)
-    copies = ledger.find_duplicate_files(files.contents()).where("is_duplicate")
+    copies = ledger.find_duplicate_files(files.hashes()).where("is_duplicate")
     return [ledger.describe_files(files.listing(), warehouse[loader.LEDGER]), copies]
 
 
@@ -158,11 +158,47 @@ def delete(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     return [deletion.removed.groupBy("table_name").count(), deletion.detached.groupBy("relation").count()]
 
 
-@job(("ids", {"nargs": "+"}), ("--upstream", {"action": "store_true"}), ("--depth", {"type": int, "default": math.inf}))
+@job(("ids", {"nargs": "+"}), ("--upstream", {"action": "store_true"}), ("--depth", {"type": int}))
 def trace(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
     """List what lies downstream or upstream of some datasets."""
     warehouse.require("dataset_lineage")
-    return [lineage.related(warehouse, args.ids, upstream=args.upstream, max_depth=args.depth).orderBy("depth")]
+    direction = lineage.UPSTREAM if args.upstream else lineage.DOWNSTREAM
+    asked = [(number, dataset_id, direction, args.depth) for number, dataset_id in enumerate(dict.fromkeys(args.ids))]
+    traced = lineage.trace(warehouse, constant_table(warehouse.spark, asked, SCHEMAS["lineage_request"]))
+    return [traced.orderBy("request_id", "depth", "dataset_id").drop("request_id")]
+
+
+@job()
+def publish_glossary(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
+    """Add the missing seeds and replace the business glossary."""
+    glossary.publish(warehouse, _now(args))
+    return [warehouse["glossary"].groupBy("kind").count()]
+
+
+@job(("--stored-cases", {"action": "store_true", "help": "check the stored cases and parties, not those on offer"}))
+def audit_keys(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
+    """Check keys and required columns, and store the rows that break them in key_offenders."""
+    return [key_audit.audit_keys(warehouse, stored_cases=args.stored_cases).orderBy(F.desc("bad_rows"))]
+
+
+@job()
+def reconcile_cases(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
+    """Count the cases on which the incremental and the final tables agree and disagree."""
+    warehouse.require(*key_audit.CASE_TABLES)
+    return [reconciliation.compare_case_tables(warehouse).groupBy("verdict").count()]
+
+
+@job(
+    ("--origins", {"nargs": "+", "choices": lineage_refresh.ORIGINS, "default": lineage_refresh.ORIGINS}),
+    ("--replace-views", {"action": "store_true", "help": "forget the view lineage that was stored before"}),
+)
+def refresh_lineage(warehouse: Warehouse, args: Namespace) -> list[DataFrame]:
+    """Merge view, query and procedure lineage into the stored one."""
+    warehouse.require("catalog_inventory")
+    edges = lineage_refresh.refresh_lineage(
+        warehouse, _now(args), origins=args.origins, replace_views=args.replace_views
+    )
+    return [edges.groupBy("job", "origin").count()]
 
 
 @job(("subject", {"choices": list(CATALOG_JOBS)}))

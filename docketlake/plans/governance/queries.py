@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from docketlake.operators import constraints
 from docketlake.operators.frames import union_all
 from docketlake.plans import AS_OF
-from docketlake.plans.governance import compliance, lineage, retention, seeds, submissions, views
+from docketlake.plans.governance import (
+    approvals,
+    compliance,
+    glossary,
+    key_audit,
+    lineage,
+    retention,
+    seeds,
+    submissions,
+    views,
+)
 from docketlake.plans.governance.model import MODEL, entities
 from docketlake.sources.warehouse import Warehouse, open_tables
 
@@ -45,6 +55,15 @@ def seed_governance(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     )
 
 
+def publish_governance_glossary(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Seed the warehouse and publish its terms, roles, policies and uses, with the datasets that each governs."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    added = glossary.publish(warehouse, now).select("entity_id", F.lit(True).alias("is_added"))
+    details = ["parent_name", "definition", "responsibilities", "datasets"]
+    published = warehouse["glossary"].join(added, "entity_id", "left")
+    return published.selectExpr("kind", "name", "if(is_added, NULL, entity_id) AS stored_id", *details)
+
+
 def upsert_agencies(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Merge the submitted agencies by name; gives every agency afterwards."""
     merged = _merged_entities(spark, data_dir, now, "agency")
@@ -184,6 +203,16 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphans(open_tables(spark, data_dir), MODEL)
 
 
+def audit_table_constraints(spark: SparkSession, data_dir: str, stored_cases: bool = False) -> DataFrame:
+    """How many rows break each primary key, unique or required column, and key of cases and parties."""
+    return key_audit.audit_keys(Warehouse.scratch(spark, data_dir), stored_cases=stored_cases)
+
+
+def audit_access_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approved access request, checked against its decision and against who may approve it."""
+    return approvals.audit_approvals(open_tables(spark, data_dir))
+
+
 def governance_gaps_by_agency(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Per agency, the datasets that lack a steward, a policy or a fitting marking."""
     return compliance.gaps_by_agency(open_tables(spark, data_dir), now)
@@ -199,6 +228,12 @@ def dataset_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.closure(open_tables(spark, data_dir))
 
 
+def trace_dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each lineage request, the datasets upstream or downstream of its start, as deep as it asks."""
+    tables = open_tables(spark, data_dir)
+    return lineage.trace(tables, tables["lineage_request"])
+
+
 def inherit_security_markings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Security levels carried down the lineage graph, flagging datasets marked lower than their sources."""
     return lineage.inherited_markings(open_tables(spark, data_dir))

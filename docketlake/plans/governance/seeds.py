@@ -15,13 +15,13 @@ from docketlake.sources.warehouse import Append, Warehouse
 
 SEED_KINDS = ("governance_role", "policy", "security_marking", "permissible_use")
 
-# Name, level of authority and purpose.
+# Name, level of authority and responsibilities.
 ROLES = [
-    ("Data Owner", "executive", "Answers for a program's data and approves how it is used."),
-    ("Data Steward", "manager", "Keeps a dataset's quality and metadata in order from day to day."),
-    ("Privacy Officer", "executive", "Assesses what collections mean for privacy and handles breaches."),
-    ("Security Officer", "executive", "Authorizes systems and confirms security markings."),
-    ("Data Governance Council Chair", "executive", "Leads the council that settles policy across programs."),
+    ("Data Owner", "executive", "Decides on access requests, names stewards and accepts the risk that remains."),
+    ("Data Steward", "manager", "Describes datasets, follows up on failed checks and answers users' questions."),
+    ("Privacy Officer", "executive", "Reviews uses of personal data, signs off anonymization and reports breaches."),
+    ("Security Officer", "executive", "Assigns markings, reviews who read sensitive tables and tracks open findings."),
+    ("Data Governance Council Chair", "executive", "Sets the council's agenda, settles disputes and records rulings."),
 ]
 
 # Name, type, legal authority and the day it took effect. All are reviewed yearly.
@@ -34,12 +34,8 @@ POLICIES = [
 ]
 REVIEW_CYCLE_DAYS = 365
 
-# Name, classification level and meaning.
-MARKINGS = [
-    ("Public", "low", "May be released to anyone."),
-    ("Controlled Unclassified Information", "moderate", "May be shared only under the controls that apply to it."),
-    ("High-Value Asset", "high", "Needs the strongest protection that the agency has."),
-]
+# Name and classification level.
+MARKINGS = [("Public", "low"), ("Controlled Unclassified Information", "moderate"), ("High-Value Asset", "high")]
 
 # Policy, use case, whether it needs approval, and the role that decides on it.
 USES = [
@@ -50,25 +46,49 @@ USES = [
     ("FedRAMP High Baseline", "Operational monitoring", False, "Security Officer"),
 ]
 
+DESCRIPTIONS = {
+    "Data Owner": "Answers for a program's data and approves how it is used.",
+    "Data Steward": "Keeps a dataset's quality and metadata in order from day to day.",
+    "Privacy Officer": "Assesses what collections mean for privacy and handles breaches.",
+    "Security Officer": "Authorizes systems and confirms security markings.",
+    "Data Governance Council Chair": "Leads the council that settles policy across programs.",
+    "Privacy Act of 1974": "Limits what an agency may keep about a person, and to whom it may pass that on.",
+    "CIPSEA Confidentiality": "Keeps what was given for statistics from being used for anything else.",
+    "OMB M-19-23 FDS Strategy": "Asks agencies to know their data, govern it and use it as evidence.",
+    "FedRAMP High Baseline": "Sets the controls for cloud systems whose failure would do severe harm.",
+    "Records Retention Schedule": "Says how long each kind of record is kept and what happens to it then.",
+    "Public": "May be released to anyone.",
+    "Controlled Unclassified Information": "May be shared only under the controls that apply to it.",
+    "High-Value Asset": "Needs the strongest protection that the agency has.",
+    "Program service delivery": "Staff use a person's records to provide what that person applied for.",
+    "Statistical analysis with de-identification": "Analysts study records from which nobody can be recognized.",
+    "Statistical release": "Totals are published once it is sure that they give no respondent away.",
+    "Data inventory publication": "Descriptions of datasets, not their contents, appear in the public inventory.",
+    "Operational monitoring": "Operators read logs and metrics to keep systems safe and running.",
+}
+
+
+def _described(seeds: DataFrame) -> DataFrame:
+    descriptions = F.create_map(*[F.lit(text) for entry in DESCRIPTIONS.items() for text in entry])
+    return seeds.withColumn("description", descriptions[F.col("name")])
+
 
 def seed(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Add the seeds whose names are not stored in any letter case, and return them. Stored rows never change."""
     spark, stored, defaults = warehouse.spark, warehouse[ENTITY], Defaults(now, warehouse.version)
     policies = constant_table(spark, POLICIES, "name string, policy_type string, authority string, effective_date date")
     named = {
-        "governance_role": constant_table(spark, ROLES, "name string, authority_level string, description string"),
+        "governance_role": constant_table(spark, ROLES, "name string, authority_level string, responsibilities string"),
         "policy": policies.withColumn("review_cycle_days", F.lit(REVIEW_CYCLE_DAYS)),
-        "security_marking": constant_table(
-            spark, MARKINGS, "name string, classification_level string, description string"
-        ),
+        "security_marking": constant_table(spark, MARKINGS, "name string, classification_level string"),
     }
-    offers = union_all(defaults.fill(rows, ENTITY, kind, ["name"]) for kind, rows in named.items())
+    offers = union_all(defaults.fill(_described(rows), ENTITY, kind, ["name"]) for kind, rows in named.items())
     new_named = without_stored_keys(offers, stored, ["kind", F.lower("name")])
 
     parents = of_kind(union_all([stored, new_named]), "policy").selectExpr("name AS policy", "entity_id AS parent_id")
     use_columns = "policy string, name string, requires_approval boolean, approval_authority string"
     uses = constant_table(spark, USES, use_columns).join(parents, "policy").drop("policy")
-    offers = defaults.fill(uses, ENTITY, "permissible_use", ["parent_id", "name"])
+    offers = defaults.fill(_described(uses), ENTITY, "permissible_use", ["parent_id", "name"])
     new_uses = without_stored_keys(offers, entities(warehouse, "permissible_use"), ["parent_id", F.lower("name")])
 
     added = materialize(union_all([new_named, new_uses]))

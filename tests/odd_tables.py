@@ -20,6 +20,7 @@ IDENTIFYING = {
     "metadata_submission": ["submission_id"],
     "catalog_inventory": ["crawled_on", "database_name", "schema_name", "table_name", "column_name"],
     "query_log": ["query_id"],
+    "lineage_request": ["request_id"],
 }
 NEVER_NULL = {
     "intake_files": ["content", "modified_at"],

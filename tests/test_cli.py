@@ -36,6 +36,8 @@ def test_court_commands(spark, run, tmp_path):
     assert "export" not in run("status", warehouse, "--only", "failed")
     assert "|rows|final_cases|1|NULL|pass|" in run("verify", warehouse)
     run("process", warehouse, "--loads", 2)
+    assert "|same|1|" in run("reconcile-cases", warehouse)
+    assert "|cases|foreign_key|source_id|1|0|0|" in run("audit-keys", warehouse, "--stored-cases")
     run("compact", warehouse, "source_data")
     statement = "SELECT c.load_id, safe_to_date(dob, 'YYYY-MM-DD') FROM cases c JOIN vw_drop_extras USING (source_id)"
     assert "|2|1990-01-02|" in run("sql", warehouse, statement)
@@ -55,6 +57,7 @@ def test_governance_commands(run, tmp_path):
     submitted.write_text(json.dumps(submission | {"agency": {"name": "a"}, "markings": [{"name": "Public"}]}))
 
     assert "|security_marking|Public|" in run("seed", warehouse)
+    assert "|governance_role|5|" in run("publish-glossary", warehouse)
     assert "|dataset_security_marking|0|1|0|1|" in run("submit", warehouse, submitted, "--format", "json")
     assert "|a|1|1|1|0|0|" in run("query", "governance_gaps_by_agency", warehouse)
     deleted = run("delete", warehouse, "governance_entity", "name IN ('a', 'Public')")

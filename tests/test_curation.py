@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from docketlake.plans.court import curation, incremental, reports, stages, verification
+from docketlake.plans.court import curation, incremental, reports, stage_counts, stages, verification
 from docketlake.plans.court.incremental import RunReport
 from docketlake.sources.warehouse import Replace, ReplaceKeys, Warehouse
 from tests.support import bag, pairs, table, values, write_tables
@@ -98,6 +98,16 @@ def test_the_stages_can_be_queried_and_end_in_the_final_tables(spark, warehouse)
     assert (sources - targets, targets - sources) == ({"source_data", "case_types"}, set(curation.FINAL_TABLES))
 
 
+@pytest.mark.parametrize("rows", ["by hand", "supplied"])
+def test_the_recorded_counts_are_those_of_the_stages(spark, data_root, warehouse, rows):
+    warehouse = warehouse if rows == "by hand" else Warehouse.scratch(spark, data_root / "sf0.01")
+    stage_counts.record_lineage(warehouse)
+    edges = stage_counts.record_lineage(warehouse).collect()
+    assert len(edges) == len({(edge.source, edge.target) for edge in edges}) == 34
+    counted = {edge.target: edge.target_rows for edge in edges}
+    assert counted == {name: spark.table(stages.FINAL_STAGES.get(name, name)).count() for name in counted}
+
+
 def test_a_rebuild_leaves_nothing_of_the_last(warehouse):
     curation.replace_final_tables(warehouse)
     warehouse.write(source_data=Replace(warehouse["source_data"].limit(0)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from typing import Any
@@ -45,7 +46,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     Spark splits a hot key only if both sides come straight from a shuffle. Null-safe keys shuffle a
     side anew even if it was just grouped by them, so this is also the way to join rows to an aggregate.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"{key}_{uuid.uuid4().hex[:8]}" for key in keys}
     equal = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,7 +22,7 @@ T = TypeVar("T")
 
 # What the jobs rely on, whoever built the session.
 REQUIRED_SETTINGS = {
-    # Joins carry no hints. Spark broadcasts a side that it measures as small, and otherwise
+    # Few joins carry hints. Spark broadcasts a side that it measures as small, and otherwise
     # splits the partitions of hot keys, even where that costs a later step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -74,15 +76,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a session that runs on a single machine
-    and names none falls back to a temporary folder.
+    and names none falls back to a temporary folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     with _shared_folder_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="docketlake-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -18,7 +18,7 @@ from docketlake.llm.quality_rules import judge_quality
 from docketlake.llm.repeats import with_repeats_removed
 from docketlake.llm.url_filter import RULE_FIELDS, judge_urls
 from docketlake.llm.vocabulary import Vocabulary
-from docketlake.operators.frames import constant_table
+from docketlake.operators.frames import as_join_ids, constant_table
 from docketlake.session import configure
 from docketlake.sources.filesystem import escape_glob
 
@@ -52,7 +52,8 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the documents that resemble those labelled good, as large a share as the labels call good."""
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     is_good = F.col("quality") == 1
-    log_ratios = importance.learn_log_ratios(documents.join(labels.where(is_good), "doc_id", "left_semi"), documents)
+    target = documents.join(as_join_ids(labels.where(is_good).select("doc_id")), "doc_id", "left_semi")
+    log_ratios = importance.learn_log_ratios(target, documents)
     good_share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
     return importance.resample(importance.with_log_weight(documents, log_ratios), round(good_share * documents.count()))
 

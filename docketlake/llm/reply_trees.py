@@ -7,29 +7,30 @@ a message with very many replies is an ordinary skewed key, which Spark splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.operators.frames import materialize, materialize_measured, union_all
-from docketlake.operators.ranking import top_per_group, with_running_total
+from docketlake.operators.ranking import top_per_group
 
+_FLAT_TURN = ["conv_id", "turn", "role", "text"]
 _MESSAGE = ["conv_id", "message_id"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat rows (``conv_id``, ``turn``, ``role``, ``text``) as messages that each reply to the one before.
 
-    Rows go by turn, then role, then text, with nulls last. Repeated rows stay, as separate messages.
+    Rows go by turn, then role, then text, with nulls last. Repeated rows stay, as separate messages. The
+    row before a conversation's first belongs to another conversation, which makes that first one a root.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = with_running_total(turns.select("conv_id", "turn", "role", "text"), order, F.lit(1), ["conv_id"])
-    return numbered.selectExpr(
-        "conv_id",
-        "total_before AS message_id",
-        "nullif(total_before, 0) - 1 AS parent_id",
-        "role",
-        "text",
-        "0D AS score",
+    order = [F.asc_nulls_last(name) for name in _FLAT_TURN]
+    # Ranges of the order split a long conversation. Ids count up within a range, and only its last is passed on.
+    ranged = turns.select(*_FLAT_TURN).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    ranges = ranged.groupBy("range").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    ranges = ranges.withColumn("previous", F.lag("last").over(Window.orderBy("range")))
+    return ranged.join(F.broadcast(ranges), "range").selectExpr(
+        "conv_id", "id AS message_id", "if(id = first, previous, id - 1) AS parent_id", "role", "text", "0D AS score"
     )
 
 
@@ -43,17 +44,23 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     without a conversation or an id is left out. A null or NaN score is 0. Of messages with the same id,
     the best-scored one counts.
     """
-    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    best = F.max(F.struct(score, "parent_id", "role", "text")).alias("best")
-    messages = materialize(messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*"))
-    paths, jumps = _climb(messages)
-    answered = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
+    replies = materialize(_best_versions(messages, "parent_id"))
+    paths, jumps = _climb(replies)
+    answered = replies.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = paths.join(answered, _MESSAGE, "left_anti").withColumn("score", F.col("total") / F.col("length"))
     chosen = top_per_group(leaves, ["conv_id"], [F.desc("score"), F.desc("length"), "message_id"], branches)
     turns = chosen.selectExpr(*_MESSAGE, "position AS branch", "score", "length - 1 AS turn")
     for level, jump in reversed(list(enumerate(jumps))):
         turns = _with_ancestors(turns, jump, 1 << level)
-    return turns.join(messages.drop("score"), _MESSAGE).select("conv_id", "branch", "score", "turn", "role", "text")
+    said = _best_versions(messages, "parent_id", "role", "text").drop("score")
+    return turns.join(said, _MESSAGE).select("conv_id", "branch", "score", "turn", "role", "text")
+
+
+def _best_versions(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each identified message once, with its greatest ``score`` and then its greatest ``columns``."""
+    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
+    best = F.max(F.struct(score, *columns)).alias("best")
+    return messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

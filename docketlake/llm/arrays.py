@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# More keys than this do not stay in the processor's cache, unless they are searched in order.
+_CACHED_KEYS = 1 << 16
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers in which every bit depends on every other (SplitMix64)."""
@@ -49,7 +52,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def index_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value among the sorted ``keys``, or ``len(keys)`` if it is not there."""
-    places = np.searchsorted(keys, wanted)
+    if len(keys) > _CACHED_KEYS:
+        order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+        places[order] = np.searchsorted(keys, wanted[order])
+    else:
+        places = np.searchsorted(keys, wanted)
     if len(keys):
         places[keys.take(places, mode="clip") != wanted] = len(keys)
     return places

@@ -173,8 +173,8 @@ def _assemble(pairs: DataFrame, words: DataFrame, overall_share: float, log_prio
         *[F.sum(name).alias(f"before_{name}") for name in masses], F.count("*").alias("followers")
     )
     word_keys, by_word = _fetch(words.select("word", *masses).join(contexts, "word", "full").fillna(0))
-    pair_keys, pair_masses = _fetch(pairs.select(F.col("context").bitwiseXOR(F.shiftleft("word", 1)), *masses))
-    word_masses, seen_masses, followers = np.hsplit(by_word, [2, 4])
+    pair_keys, pair_masses = _fetch(pairs.selectExpr("context ^ shiftleft(word, 1) AS pair", *masses))
+    word_masses, seen_masses, followers = np.hsplit(by_word.astype(np.float64), [2, 4])
     word_masses[-1] = overall * DISCOUNT * max(np.count_nonzero(word_masses.any(axis=1)), 1)
     # After a word that nothing was seen to follow, all the mass is that of the backoff.
     backoff_masses = overall * DISCOUNT * np.maximum(followers, 1)
@@ -191,6 +191,8 @@ def _assemble(pairs: DataFrame, words: DataFrame, overall_share: float, log_prio
 
 def _fetch(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The first column sorted, and the others as a matrix in that order with an added row of zeros."""
-    keys, *values = (column.to_numpy() for column in rows.toArrow().columns)
-    order = np.argsort(keys)
-    return keys[order], np.pad(np.stack(values, axis=1)[order], [(0, 1), (0, 0)])
+    table = rows.sort(rows.columns[0]).toArrow()
+    values = np.zeros((len(table) + 1, table.num_columns - 1), np.float32)
+    for place, column in enumerate(table.columns[1:]):
+        values[:-1, place] = column.to_numpy()
+    return table.column(0).to_numpy(), values

@@ -121,7 +121,7 @@ def _group(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     candidates = materialize(
         originals.join(members, "doc_id", "left_semi").join(texts, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
     )
-    near = _confirm(_tiles_around_pivots(members), candidates, similarity)
+    near = materialize(_confirm(_tiles_around_pivots(members), candidates, similarity))
     components = connected_components(union_all([copies.drop("fingerprint"), near]))
     if (measured["most"] or 0) > 1:
         components = _complete(members.where("blocks > 1"), components, candidates, similarity, block_bytes)

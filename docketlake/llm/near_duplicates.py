@@ -179,9 +179,9 @@ def _complete(
     divided, measured = materialize_measured(_in_divided_neighbourhoods(labelled), rows=F.count("*"))
     if not measured["rows"]:
         return components
-    hopeful = materialize(_sharing_enough(candidates.join(divided, "doc_id", "left_semi"), similarity))
-    divided = materialize(_in_divided_neighbourhoods(divided.join(hopeful, "doc_id", "left_semi")))
-    found = _confirm(_tiles_across_components(divided, block_bytes), hopeful, similarity)
+    hopeful = materialize(_sharing_enough(divided, candidates.join(divided, "doc_id", "left_semi"), similarity))
+    tiles = _tiles_across_components(materialize(_in_divided_neighbourhoods(hopeful)), block_bytes)
+    found = _confirm(tiles, candidates, similarity)
     links, measured = materialize_measured(found, rows=F.count("*"))
     if not measured["rows"]:
         return components
@@ -198,10 +198,11 @@ def _in_divided_neighbourhoods(members: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_enough(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the texts that have too many shingles of their own to be linked with any of the others.
+def _sharing_enough(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members that have too many shingles of their own to be linked with any of the others.
 
-    This dissolves, in linear time, a crowd that only a piece of boilerplate has brought together.
+    At best a text would share all the rest with the smallest member that can hold them. In linear time,
+    this dissolves a crowd that only boilerplate has brought together, and sheds a family's distant copies.
     """
 
     def shingled(batch: pa.Array) -> Columns:
@@ -211,8 +212,12 @@ def _sharing_enough(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     uses = uses.select("version", F.explode("shingles").alias("shingle"))
     holders = uses.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("version").alias("version"))
     own = holders.where("texts = 1").groupBy("version").agg(F.count("*").alias("own"))
-    shared = F.col("n_shingles") - F.zeroifnull("own")
-    return candidates.join(own, "version", "left").where(similarity.is_reached(shared, F.col("n_shingles")))
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("own")
+    sharing = candidates.join(own, "version", "left").where(similarity.is_reached(shared, size))
+    sized = members.join(materialize(sharing.select("doc_id", "n_shingles", "own")), "doc_id")
+    sized = with_group_summary(sized, ["pivot"], F.min(size).alias("smallest"))
+    least_union = size + F.greatest("smallest", shared) - shared
+    return sized.where(similarity.is_reached(shared, least_union)).select(*members.columns).distinct()
 
 
 def _tiles_across_components(members: DataFrame, block_bytes: int) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from docketlake.llm import hyperminhash
+from docketlake.llm import hyperminhash, near_duplicates
 from docketlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, corpus, edited, made_up_words, with_clashes, words_of
 from tests.support import bag
@@ -49,6 +49,27 @@ def test_groups_equal_brute_force(spark, block_bytes):
     assert sorted(map(tuple, groups.collect())) == brute_force(texts, 85)
 
 
+def test_a_large_family_and_a_boilerplate_crowd_take_linear_work(spark, monkeypatch):
+    rng = random.Random(11)
+    original, boilerplate = made_up_words(rng, 150), made_up_words(rng, 100)
+    texts = [" ".join(original), " ".join(boilerplate)]
+    for _ in range(400):
+        replaced = dict(zip(rng.sample(range(150), rng.randint(1, 4)), made_up_words(rng, 4)))
+        texts.append(" ".join(replaced.get(place, word) for place, word in enumerate(original)))
+        texts.append(" ".join(boilerplate + made_up_words(rng, 25)))
+    rng.shuffle(texts)
+    sent, confirm = [], near_duplicates._confirm
+
+    def counted(tiles, *rest):
+        sent.append(tiles.count())
+        return confirm(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    groups = near_duplicate_groups(corpus(spark, texts), Similarity(0.85), block_bytes=50_000)
+    assert sorted(map(tuple, groups.collect())) == brute_force(texts, 85)
+    assert sum(sent) < 4 * len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(5, "a b"), (5, "a b"), (9, "A B"), (None, "c"), (7, None), (8, None), (2, "x"), (2, "y"), (3, "y")]
     kept = drop_near_duplicates(with_clashes(corpus(spark, rows), "kept", "row", "place"))

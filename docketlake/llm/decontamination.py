@@ -158,6 +158,8 @@ def _verify(
     nearest = {}
     for first, after in itertools.pairwise(chain_bounds(starts, ends).tolist()):
         text, start = texts[first], starts[first]
+        if ends[after - 1] - start < len(pattern) - budget:
+            continue
         distance, end = nearest_passage(pattern, hashes[start : ends[after - 1]].tolist())
         if distance < nearest.get(text, (budget + 1,))[0]:
             nearest[text] = (distance, start + end - bounds[text])

@@ -51,6 +51,13 @@ def test_rows_with_the_same_or_no_id_are_not_earlier(spark):
     assert bag(cut, "doc_id", "text") == bag(corpus(spark, [*rows[:-1], (3, "")]))
 
 
+def test_columns_of_any_type_pass_through(spark):
+    extras = "NULL AS nothing; map(1, array(2.5)) AS nested; timestamp'2024-03-10 01:30' AS at; struct(1 AS a) AS pair"
+    documents = corpus(spark, ["a b", None]).selectExpr("*", *extras.split("; "))
+    cut = with_repeats_removed(documents).select(*documents.columns)
+    assert (cut.dtypes, cut.sort("doc_id").collect()) == (documents.dtypes, documents.collect())
+
+
 def test_texts_are_shuffled_once(spark):
     cut = with_repeats_removed(corpus(spark, ["a b c", "a b c"]), 2)
     cut.collect()

@@ -51,10 +51,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def without_partner(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The left rows that an inner join on ``key`` would lose. The right side's hot keys shrink before the shuffle."""
+    return join_null_safe(left, right.select(key).dropna().distinct(), [key], "left_anti")
+
+
 def left_join_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may have hot keys, which Spark splits in inner joins only. Reads both twice."""
-    unmatched = join_null_safe(left, right.select(key).dropna().distinct(), [key], "left_anti")
-    return union_all([left.join(right, key), unmatched])
+    return union_all([left.join(right, key), without_partner(left, right, key)])
 
 
 def write_parquet(rows: DataFrame, path: str, /, *partition_by: str, **measures: Column) -> dict[str, Any]:
@@ -96,7 +100,7 @@ def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
 
 
 def collect_bounded(rows: DataFrame, most: int) -> pa.Table:
-    """All rows on the driver. Raises ``ValueError`` rather than fetch more than ``most``."""
+    """All rows as a local table. Raises ``ValueError`` rather than fetch more than ``most``."""
     stored, measured = materialize_measured(rows, rows=F.count("*"))
     if measured["rows"] > most:
         raise ValueError(f"Expected at most {most} rows of {', '.join(rows.columns)}, but found {measured['rows']}.")

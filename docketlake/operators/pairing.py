@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import join_null_safe, materialize_measured, union_all
+from docketlake.operators.frames import materialize_measured, union_all, without_partner
 
 # The most rows that one task should make of a single key. It changes the plan, never the result.
 PAIRS_PER_TASK = 20_000_000
@@ -37,8 +37,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, most_pairs: float = mat
 
 def pair_up_or_keep(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``pair_up`` as a left join."""
-    unmatched = join_null_safe(left, right.select(key).dropna().distinct(), [key], "left_anti")
-    return union_all([pair_up(left, right, key), unmatched])
+    return union_all([pair_up(left, right, key), without_partner(left, right, key)])
 
 
 def _grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -190,9 +190,18 @@ def _assemble(pairs: DataFrame, words: DataFrame, overall_share: float, log_prio
 
 
 def _fetch(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The first column sorted, and the others as a matrix in that order with an added row of zeros."""
-    table = rows.sort(rows.columns[0]).toArrow()
-    values = np.zeros((len(table) + 1, table.num_columns - 1), np.float32)
-    for place, column in enumerate(table.columns[1:]):
-        values[:-1, place] = column.to_numpy()
-    return table.column(0).to_numpy(), values
+    """The first column sorted, and the others as a matrix in that order with an added row of zeros.
+
+    The rows arrive packed, one partition at a time, so the driver holds them only once.
+    """
+
+    def packed(batch: pa.RecordBatch) -> Iterator[Columns]:
+        keys, *values = (column.to_numpy() for column in batch.columns)
+        yield {"keys": [keys.tobytes()], "values": [np.stack(values, axis=1).astype(np.float32).tobytes()]}
+
+    keys, values, width = bytearray(), bytearray(), len(rows.columns) - 1
+    for some in map_batches(rows.sort(rows.columns[0]), packed, "keys binary, values binary").toLocalIterator():
+        keys += some["keys"]
+        values += some["values"]
+    values += np.zeros(width, np.float32).tobytes()
+    return np.frombuffer(keys, np.int64), np.frombuffer(values, np.float32).reshape(-1, width)

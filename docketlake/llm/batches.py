@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Spark hands a task's rows to Python in batches of about this size.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Batches are worked on in slices whose arrays stay in the processor's cache. No text is ever cut.
 SLICE_BYTES = 512 << 10
 
@@ -58,6 +58,8 @@ def with_computed(
 
     @F.arrow_udf(StructType.fromDDL(fields))
     def computed(values: pa.Array) -> pa.Array:
+        # Workers live on from task to task, and Arrow's allocator would hold on to its largest batch.
+        pa.default_memory_pool().release_unused()
         parts = [values[part] for part in slices(values)] if sliced else [values]
         return pa.concat_arrays([record_batch(compute(part), schema).to_struct_array() for part in parts])
 

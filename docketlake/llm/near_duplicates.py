@@ -41,6 +41,8 @@ from docketlake.operators.graph import connected_components
 BLOCK_BYTES = 4 << 20
 # What a text weighs in a block beyond its own bytes. This bounds the number of texts in one.
 _ROW_BYTES = 4096
+# A block around a pivot costs only one more copy of the pivot, so those are kept small to even out the tasks.
+_TEXTS_AROUND_PIVOT = 128
 # Names one text even where rows share an id. The version is a hash of the text.
 _TEXT_KEY = ["doc_id", "version"]
 
@@ -159,7 +161,8 @@ def _neighbourhoods(originals: DataFrame, banding: Banding, block_bytes: int) ->
     entries = materialize(join_null_safe(entries, shared, ["bucket"]).withColumn("contacts", contacts))
     pivot = F.min(F.struct(-F.col("contacts"), "doc_id"))["doc_id"].alias("pivot")
     members = with_group_summary(entries, ["bucket"], pivot).select("pivot", "doc_id", "bytes").distinct()
-    return with_group_summary(members, ["pivot"], _blocks_for(F.col("bytes"), block_bytes).alias("blocks"))
+    blocks = F.greatest(_blocks_for(F.col("bytes"), block_bytes), F.ceil(F.count("*") / _TEXTS_AROUND_PIVOT))
+    return with_group_summary(members, ["pivot"], blocks.alias("blocks"))
 
 
 def _tiles_around_pivots(members: DataFrame) -> DataFrame:

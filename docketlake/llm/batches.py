@@ -34,7 +34,7 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def arrow_schema(fields: str) -> pa.Schema:
-    """The Arrow form of a schema such as ``doc_id long, text string``. Only the driver can parse one."""
+    """The Arrow form of a schema such as ``doc_id long, text string``. Parsing one needs the session."""
     return to_arrow_schema(StructType.fromDDL(fields))
 
 

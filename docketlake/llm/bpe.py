@@ -22,7 +22,11 @@ from docketlake.llm.vocabulary import Vocabulary
 
 
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``token_ids`` of each ``text``. Null and empty texts have none; a special token's text gives its id."""
+    """Add the ``token_ids`` of each ``text``. Null and empty texts have none; a special token's text gives its id.
+
+    Texts and words of any length are encoded whole, and repeated rows each. Of equal pairs the leftmost
+    merges first. An input column of that name is replaced, and an empty table stays empty.
+    """
 
     def encoded(texts: pa.Array) -> Columns:
         return {"token_ids": encode(vocabulary, texts)}

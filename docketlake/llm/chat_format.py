@@ -38,6 +38,7 @@ def format_conversations(
     The spans hold the ``start`` (from 0) and ``length``, in characters, of what the ``loss_roles`` say.
     A conversation is one row, or with more than ``part_turns`` turns one row for each so many, whose
     texts add up to the whole; so no row or task has to hold it. A null role or text is written as empty.
+    No text is ever cut, other input columns are ignored, and an empty table gives no rows.
     """
     head = F.concat(F.lit(TURN_START), _escape(text_or_empty("role"), ROLE_ESCAPES), F.lit(ROLE_END))
     body, keys = _escape(text_or_empty(), TEXT_ESCAPES), ["conv_id", "branch", "part"]

@@ -39,6 +39,7 @@ def find_benchmark_items(
     the least ``distance`` and, in ``end_word``, after how many words the first passage that near ends.
     Texts that are null or have no word match nothing, and repeated benchmark rows count once. Very
     short items match wherever their words occur, so leave those out that would prove nothing.
+    Texts of any length are read whole, other input columns are ignored, and empty tables give no rows.
 
     The documents are not shuffled. The benchmark is sent to them in blocks of ``block_bytes`` plus at
     most one item, and they are read once for each block.

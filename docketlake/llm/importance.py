@@ -53,7 +53,11 @@ def learn_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS)
 
 
 def with_log_weight(documents: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add the ``log_weight`` of each ``text``; 0 if it is null or has no word."""
+    """Add the ``log_weight`` of each ``text``; 0 if it is null or has no word.
+
+    Texts of any length are read whole, and repeated rows are each weighed. An input column of that name
+    is replaced, and an empty table stays empty.
+    """
     ratio_or_zero = np.append(log_ratios, 0.0)
 
     def weighed(texts: pa.Array) -> Columns:
@@ -67,7 +71,8 @@ def resample(weighted: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """Each row's ``doc_id`` and ``log_weight`` with its place in the ``draw``; the first ``count`` are ``kept``.
 
     The noise depends on the seed and the id alone, so reruns and retried tasks draw alike. Rows that
-    share an id, null included, share their noise but take a place each.
+    share an id, null included, share their noise but take a place each. Ties go to the smaller id.
+    Other input columns are ignored. Of a table with fewer than ``count`` rows, or none, all are kept.
     """
     keys = weighted.select("doc_id", "log_weight", (F.col("log_weight") + _gumbel_noise(seed)).alias("key"))
     drawn = with_position(materialize(keys), [F.desc("key"), "doc_id"])

@@ -61,6 +61,8 @@ def with_language(documents: DataFrame, profiles: LanguageProfiles, min_score: f
     The score is 1 minus the out-of-place distance as a share of the greatest possible one. Below
     ``min_score``, a text is taken to be in none of the languages. Equally near languages go by name.
     Null texts, texts without a letter, and all texts if there is no profile, are ``und`` with score 0.
+    Texts of any length are read whole, and repeated rows are each judged. Input columns with the added
+    names are replaced, and an empty table stays empty.
     """
     fields = "lang_pred string, score double"
     predicted = with_computed(documents, text_or_empty(), partial(_nearest_language, profiles), fields)

@@ -95,6 +95,7 @@ def near_duplicate_groups(
 
     Texts that are null or have no word are linked with nothing. Rows without an id are left out. Rows
     that share an id are one document, which has the links of all its texts and the largest one's size.
+    Texts of any length are read whole, other input columns are ignored, and an empty table gives no rows.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty())
     return result_only(documents.sparkSession, lambda: _group(texts, similarity, block_bytes))

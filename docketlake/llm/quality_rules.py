@@ -19,7 +19,7 @@ from docketlake.llm.label_model import LabelModel
 from docketlake.llm.text_signals import with_signals
 from docketlake.operators.frames import collect_bounded, materialize
 
-# The driver sees one count for each pattern of votes. Twelve rules cannot make more patterns than this.
+# The model is fitted to one count for each pattern of votes. Twelve rules cannot make more patterns than this.
 MOST_PATTERNS = 3**12
 
 Range = tuple[float, float]
@@ -78,6 +78,7 @@ def judge_quality(
     ``quality`` is the posterior probability of good. Whatever it is, a text is ``base_failed`` and not
     kept if it has too few words or too many of them in repeated phrases. Null and empty texts fail so;
     as all rules abstain, their quality is the corpus's share of good texts. Repeated rows count each time.
+    Texts of any length are read whole, other input columns are ignored, and an empty table gives no rows.
     """
     signals = materialize(with_signals(documents.select("doc_id", "text")).drop("text"))
     quality = learn_rule_accuracies(signals, rules).posterior_column([rule.vote() for rule in rules])

@@ -57,7 +57,8 @@ def with_repeats_removed(
     ``n_removed`` and ``repeats``: the ranges of removed words, each with the least id of its sources.
 
     A null text stays null and has no words. Rows with the same id are not earlier than one another, so
-    repeats inside a document stay. A row without an id is neither cut nor a source.
+    repeats inside a document stay. A row without an id is neither cut nor a source. Texts of any length
+    are read whole, input columns with the added names are replaced, and an empty table stays empty.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")

@@ -42,7 +42,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     A message whose parent is null or missing is a root. One on or below a cycle lies on no path, and one
     without a conversation or an id is left out. A null or NaN score is 0. Of messages with the same id,
-    the best-scored one counts.
+    the best-scored one counts. Roles and texts pass as they are, whatever their length and null included.
+    Other input columns are ignored, and an empty table gives no rows.
     """
     replies = materialize(_best_versions(messages, "parent_id"))
     paths, jumps = _climb(replies)
@@ -74,7 +75,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while True:
         stretches, counts = materialize_measured(stretches, complete=F.count_if(is_complete), open=F.count("above"))
         complete.append(stretches.where(is_complete))
-        # Where no stretch has reached a root, the open ones go round in cycles.
+        # Where no stretch has reached a root, the open ones lie on or below cycles.
         if not counts["open"] or not counts["complete"]:
             return union_all(complete), jumps
         jumps.append(stretches.where(~is_complete))

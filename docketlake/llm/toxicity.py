@@ -67,6 +67,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_bytes: int =
 
     Each class is learned from its different texts, drawn by hash up to ``sample_bytes`` plus one text.
     That bounds the model, which keeps every word and pair of the sample. Without labels, nothing is toxic.
+    A null text is learned as an empty one, and a text with both labels counts in both classes.
     """
     with temporary_scratch(documents.sparkSession):
         sample, log_prior_odds = _draw_sample(documents, labels, sample_bytes)
@@ -87,7 +88,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score is a logistic function of their difference, the classes' prior odds included, so it passes
     0.5 where toxic is the likelier class. Words are compared in lower case without punctuation. Texts
-    that are null or have no word get log-likelihoods of 0 and the score 0.
+    that are null or have no word get log-likelihoods of 0 and the score 0. Texts of any length are read
+    whole, and repeated rows are each scored. Input columns with the added names are replaced, and an
+    empty table stays empty.
     """
     tables = documents.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -192,7 +195,7 @@ def _assemble(pairs: DataFrame, words: DataFrame, overall_share: float, log_prio
 def _fetch(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The first column sorted, and the others as a matrix in that order with an added row of zeros.
 
-    The rows arrive packed, one partition at a time, so the driver holds them only once.
+    The rows arrive packed, one partition at a time, so they are held in memory only once.
     """
 
     def packed(batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -24,6 +24,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A URL that is null or lacks ``://`` has an empty host and path. Rows equal in id and URL are judged
     once. A rule with a null path fits every path; one without a host or a verdict is ignored.
+    URLs of any length are read whole, other input columns are ignored, and no pages give no rows.
 
     One sweep finds the rule hosts that enclose a page's host. A second one finds, for each of those,
     the longest rule path that encloses the page's path.

@@ -69,12 +69,12 @@ def test_ties_and_odd_rules(spark, many_ranges):
         (None, "d.org", "/"),
     ]
     urls = ["s://b.org/a/long/path", "s://b.org/x", "s://c.org/", "s://d.org/"]
-    judged = judge(spark, [(None, url) for url in urls], rules, default="review")
+    judged = judge(spark, [(None, url) for url in urls], rules, default="hold")
     assert bag(judged, "rule", "verdict") == {
         ("org/a/long/path", "block"): 1,
         ("b.org", "allow"): 1,
         ("c.org/", "block"): 1,
-        (None, "review"): 1,
+        (None, "hold"): 1,
     }
 
 

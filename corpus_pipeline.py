@@ -1,6 +1,7 @@
 """From raw documents to token ids: language, near duplicates, repeated passages, benchmark leaks, BPE.
 
-Every stage takes the documents that the one before it kept. All but the last return the same columns.
+Every stage takes the documents that the one before it kept. All but the last return the same columns,
+further ones included, whatever their names. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -12,50 +12,42 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import materialize, materialize_measured, union_all, with_group_summary
-from docketlake.operators.graph import ENDS, simple_edges, store_pass, strides
+from docketlake.operators.frames import materialize, materialize_measured, union_all
+from docketlake.operators.graph import ENDS, paths_from, simple_edges, store_pass, strides
+from docketlake.operators.pairing import pair_up
 from docketlake.operators.ranking import with_running_total
 
 # 2^12 registers give a standard error of 1.6%. Sets of up to some hundred nodes are counted exactly.
 SKETCH_BITS = 12
 
+# Which nodes count as hubs changes the cost only, never the result.
+HUB_DEGREE = 2000
+MOST_HUBS = 16
 
-def reach_summary(edges: DataFrame) -> DataFrame:
-    """The exact summary. A row of its state tells, in one bit each, which of 64 nodes reach its ``target``.
 
-    Nodes with the same neighbours are walked as two, so a table that a million jobs feed and a million
-    others read is cheap. Where all nodes differ and most reach most, the state is still a 64th of all
-    pairs; no exact method is known that avoids such growth, but ``approx_reach_summary`` does.
+def reach_summary(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """The exact summary.
+
+    A table that a million jobs feed and a million others read connects 10^12 pairs. But nodes with the same
+    distances to such hubs reach the same nodes through them, so they are counted by the class, and bitmaps
+    walk only the graph without its hubs. Where most nodes reach most even there, the bitmaps are still a
+    64th of all pairs. No exact method is known that avoids such growth; ``approx_reach_summary`` does.
     """
     edges = materialize(simple_edges(edges))
-    nodes = materialize(_twins(edges))
-    walked = nodes.where("weight > 0").select("node", "weight")
+    degrees = materialize(edges.select(F.explode(F.array(*ENDS)).alias("node")).groupBy("node").count())
+    busiest = degrees.where(F.col("count") >= hub_degree).orderBy(F.desc("count"), "node").limit(MOST_HUBS)
+    hubs, measured = materialize_measured(busiest.select("node"), count=F.count("*"))
+    nodes = _in_both_directions(degrees).select("target")
+    if not measured["count"]:
+        return _summarize(_walk_bitmaps(edges, nodes.withColumn("source_class", F.lit(0))))
+
+    legs = materialize(_legs_from_hubs(edges, hubs))
+    # What leads from the hubs to a node in one direction leads from that node to the hubs in the other.
+    mirrored = legs.withColumn("target", F.col("target").withField("upstream", ~F.col("target.upstream")))
     for end in ENDS:
-        edges = edges.join(walked.select(F.col("node").alias(end)), end, "left_semi")
-    seeds = _in_both_directions(with_running_total(walked, ["node"], F.lit(1), ["weight"])).selectExpr(
-        "target",
-        "weight",
-        "total_before DIV 64 AS block",
-        "0 AS depth",
-        "shiftleft(1L, int(total_before % 64)) AS bits",
-    )
-    state, measured = store_pass(seeds, 0)
-    bitmap, reached = ["target", "weight", "block"], 0
-    nearer = Window.partitionBy(*bitmap).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
-    for stride in strides(_edges_in_both_directions(edges)):
-        # Levels that no pass will advance again are merged into one row.
-        settled, reached = reached - stride.length, reached + stride.length
-        levels = (
-            state.unionByName(stride.advance(state.where(F.col("depth") > settled), measured["count"]))
-            .groupBy(*bitmap, F.greatest("depth", F.lit(settled)))
-            .agg(F.max("depth").alias("depth"), F.bit_or("bits").alias("bits"))
-        )
-        unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("bits").over(nearer))))
-        state, measured = store_pass(levels.select(*bitmap, "depth", unseen.alias("bits")).where("bits != 0"), reached)
-        if not measured["longest"]:
-            break
-    summary = _summarize(state.withColumn("size", F.bit_count("bits") * F.col("weight")))
-    return nodes.join(summary.withColumnRenamed("node", "first"), "first").select(*summary.columns)
+        edges = edges.join(hubs.toDF(end), end, "left_anti")
+    classed = nodes.join(mirrored.selectExpr("target", "class AS source_class"), "target", "left")
+    return _summarize(_with_paths_through_hubs(_walk_bitmaps(edges, classed), legs, mirrored))
 
 
 def approx_reach_summary(edges: DataFrame) -> DataFrame:
@@ -83,18 +75,71 @@ def approx_reach_summary(edges: DataFrame) -> DataFrame:
     return _summarize(state)
 
 
-def _twins(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``first`` that has the same neighbours, and the ``weight`` with which it is walked.
+def _walk_bitmaps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Partial counts, as ``size``, of the nodes of each ``source_class`` at each ``depth`` from each ``target``.
 
-    The first stands for itself and gives the result for all. The last stands for all but the first.
+    A row of the walk's state tells, in one bit each, which of 64 nodes of one class reach its target.
     """
-    ends = edges.selectExpr("stack(2, source, target, true, target, source, false) AS (node, neighbour, is_after)")
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "neighbour", "is_after")) for half in range(2)]
-    neighbours = ends.groupBy("node").agg(F.array(*halves).alias("neighbours"))
-    group = [F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("twins")]
-    return with_group_summary(neighbours, ["neighbours"], *group).selectExpr(
-        "node", "first", "CASE node WHEN first THEN 1 WHEN last THEN twins - 1 ELSE 0 END AS weight"
+    seeds = with_running_total(nodes, ["target.upstream", "target.node"], F.lit(1), ["source_class"]).selectExpr(
+        "target",
+        "source_class",
+        "total_before DIV 64 AS block",
+        "0 AS depth",
+        "shiftleft(1L, int(total_before % 64)) AS bits",
+    )
+    state, measured = store_pass(seeds, 0)
+    bitmap, found, reached = ["target", "source_class", "block"], [state], 0
+    nearer = Window.partitionBy(*bitmap).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    for stride in strides(_edges_in_both_directions(edges)):
+        # Levels that no pass will advance again are merged into one row.
+        settled, reached = reached - stride.length, reached + stride.length
+        levels = (
+            state.unionByName(stride.advance(state.where(F.col("depth") > settled), measured["count"]))
+            .groupBy(*bitmap, F.greatest("depth", F.lit(settled)))
+            .agg(F.max("depth").alias("depth"), F.bit_or("bits").alias("bits"))
+        )
+        unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("bits").over(nearer))))
+        state, measured = store_pass(levels.select(*bitmap, "depth", unseen.alias("bits")).where("bits != 0"), reached)
+        found.append(state.where(F.col("depth") > reached - stride.length))
+        if not measured["longest"]:
+            break
+    return union_all(found).select("target", "source_class", "depth", F.bit_count("bits").alias("size"))
+
+
+def _legs_from_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each ``target`` that a hub reaches with its ``legs``, the distances from all such hubs, and their ``class``."""
+    starts = _in_both_directions(hubs).selectExpr("target AS source", "target", "0 AS depth", "int(NULL) AS max_depth")
+    paths = union_all([starts, paths_from(_edges_in_both_directions(edges), starts)])
+    legs = F.sort_array(F.collect_list(F.struct(F.col("source.node").alias("hub"), F.col("depth").alias("leg"))))
+    return paths.groupBy("target").agg(legs.alias("legs")).withColumn("class", F.xxhash64("legs"))
+
+
+def _with_paths_through_hubs(direct: DataFrame, legs: DataFrame, mirrored: DataFrame) -> DataFrame:
+    """The ``size`` at each true ``depth`` from each ``target``, given the ``direct`` counts without the hubs."""
+
+    def classes(members: DataFrame, end: str) -> DataFrame:
+        counted = members.groupBy("target.upstream", "class", "legs").count()
+        legs_apart = counted.select("upstream", "class", "count", F.inline("legs"))
+        return legs_apart.toDF("upstream", f"{end}_class", f"{end}s", "hub", f"{end}_leg")
+
+    through = materialize(
+        pair_up(classes(mirrored, "source"), classes(legs, "target").withColumnRenamed("upstream", "way"), "hub")
+        .where("upstream = way")
+        .groupBy("upstream", "source_class", "target_class", "sources")
+        .agg(F.min(F.col("source_leg") + F.col("target_leg")).alias("hub_depth"))
+    )
+    targets = legs.selectExpr("target", "target.upstream", "class AS target_class")
+    per_class = through.groupBy("upstream", "target_class", F.col("hub_depth").alias("depth"))
+    by_hubs = targets.join(materialize(per_class.agg(F.sum("sources").alias("size"))), ["upstream", "target_class"])
+    # Nodes that also reach a target directly move from their class's depth to their own, if that is less.
+    moves = "inline(array((least(depth, hub_depth) AS depth, size), (hub_depth AS depth, -size AS size)))"
+    corrections = (
+        direct.join(targets, "target", "left")
+        .join(through, ["upstream", "source_class", "target_class"], "left")
+        .selectExpr("target", moves)
     )
+    sizes = union_all([by_hubs, corrections]).groupBy("target", "depth").agg(F.sum("size").alias("size"))
+    return sizes.where("size > 0")
 
 
 def _in_both_directions(nodes: DataFrame) -> DataFrame:

@@ -81,9 +81,13 @@ def summary_by_search(edges):
     return Counter((node, *counts) for node, counts in summary.items())
 
 
-@pytest.mark.parametrize("summarize", [reach.reach_summary, reach.approx_reach_summary])
-def test_reach_of_small_graphs_is_exact_either_way(spark, edges, summarize):
-    assert bag(summarize(frame(spark, edges))) == summary_by_search(edges)
+@pytest.mark.parametrize("hub_degree", [3, 9, 1000])
+def test_reach_is_the_same_whichever_nodes_are_hubs(spark, edges, hub_degree):
+    assert bag(reach.reach_summary(frame(spark, edges), hub_degree)) == summary_by_search(edges)
+
+
+def test_sketches_count_small_graphs_exactly(spark, edges):
+    assert bag(reach.approx_reach_summary(frame(spark, edges))) == summary_by_search(edges)
 
 
 @pytest.fixture
@@ -112,10 +116,11 @@ def test_reach_in_a_cyclic_graph_lists_no_pairs(spark, stored_sizes):
 
 
 def test_a_hub_between_many_feeders_and_readers_is_cheap(spark, stored_sizes):
-    edges = [edge for number in range(5000) for edge in [(f"in{number}", "hub"), ("hub", f"out{number}")]]
+    edges = [edge for n in range(5000) for edge in [(f"raw{n}", f"in{n}"), (f"in{n}", "hub"), ("hub", f"out{n}")]]
     summary = reach.reach_summary(frame(spark, edges)).drop("node")
-    assert bag(summary) == {(0, 5001, 2): 5000, (5000, 5000, 1): 1, (5001, 0, 0): 5000}
-    assert max(stored_sizes) < 50
+    assert bag(summary) == {(0, 5002, 3): 5000, (1, 5001, 2): 5000, (10_000, 5000, 1): 1, (10_001, 0, 0): 5000}
+    nodes, edges_apart_from_the_hub = 15_001, 5000
+    assert max(stored_sizes) <= 2 * (nodes + edges_apart_from_the_hub)
 
 
 def test_a_chain_is_walked_from_its_start_in_few_passes_without_listing_other_paths(spark, stored_sizes):

@@ -38,11 +38,10 @@ from docketlake.operators.frames import (
 )
 from docketlake.operators.graph import connected_components
 
+# A block holds about this much at most, and a task compares at most two blocks at a time.
 BLOCK_BYTES = 4 << 20
-# What a text weighs in a block beyond its own bytes. This bounds the number of texts in one.
-_ROW_BYTES = 4096
-# A block around a pivot costs only one more copy of the pivot, so those are kept small to even out the tasks.
-_TEXTS_AROUND_PIVOT = 128
+BLOCK_TEXTS = 128
+
 # Names one text even where rows share an id. The version is a hash of the text.
 _TEXT_KEY = ["doc_id", "version"]
 
@@ -143,7 +142,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "registers": [registers.tobytes() for registers in sketch(sets)],
         }
 
-    sized = texts.withColumn("bytes", F.octet_length("text") + _ROW_BYTES)
+    sized = texts.withColumn("bytes", F.octet_length("text"))
     fields = "n_shingles long, fingerprint binary, registers binary"
     return with_computed(sized, F.col("text"), sketched, fields).drop("text")
 
@@ -162,8 +161,7 @@ def _neighbourhoods(originals: DataFrame, banding: Banding, block_bytes: int) ->
     entries = materialize(join_null_safe(entries, shared, ["bucket"]).withColumn("contacts", contacts))
     pivot = F.min(F.struct(-F.col("contacts"), "doc_id"))["doc_id"].alias("pivot")
     members = with_group_summary(entries, ["bucket"], pivot).select("pivot", "doc_id", "bytes").distinct()
-    blocks = F.greatest(_blocks_for(F.col("bytes"), block_bytes), F.ceil(F.count("*") / _TEXTS_AROUND_PIVOT))
-    return with_group_summary(members, ["pivot"], blocks.alias("blocks"))
+    return with_group_summary(members, ["pivot"], _blocks_for(F.col("bytes"), block_bytes).alias("blocks"))
 
 
 def _tiles_around_pivots(members: DataFrame) -> DataFrame:
@@ -282,7 +280,9 @@ def _as_registers(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _blocks_for(size: Column, block_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum(size) / block_bytes), F.count(size))
+    """An aggregate: over how many blocks to deal the texts whose ``size`` is not null."""
+    needed = F.ceil(F.greatest(F.sum(size) / block_bytes, F.count(size) / BLOCK_TEXTS))
+    return F.least(needed, F.count(size))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

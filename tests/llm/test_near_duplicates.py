@@ -42,7 +42,7 @@ def families() -> list:
     return texts
 
 
-@pytest.mark.parametrize("block_bytes", [4 << 20, 20_000], ids=["roomy", "crowded"])
+@pytest.mark.parametrize("block_bytes", [4 << 20, 4000], ids=["roomy", "crowded"])
 def test_groups_equal_brute_force(spark, block_bytes):
     texts = families()
     groups = near_duplicate_groups(corpus(spark, texts), Similarity(0.85), block_bytes=block_bytes)
@@ -65,7 +65,7 @@ def test_a_large_family_and_a_boilerplate_crowd_take_linear_work(spark, monkeypa
         return confirm(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counted)
-    groups = near_duplicate_groups(corpus(spark, texts), Similarity(0.85), block_bytes=50_000)
+    groups = near_duplicate_groups(corpus(spark, texts), Similarity(0.85), block_bytes=15_000)
     assert sorted(map(tuple, groups.collect())) == brute_force(texts, 85)
     assert sum(sent) < 4 * len(texts)
 

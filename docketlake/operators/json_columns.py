@@ -64,7 +64,7 @@ def with_json_objects(rows: DataFrame, name: str, text: str, keys: Sequence[str]
     before_number = rf'\G((?:[^"\d-]++|{_STRING})*+)'
     number = rf"{before_number}({_NUMBER})(?=\s*+[,\]}}])"
     marked = F.regexp_replace(text, number, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
-    has_fraction = F.col(text).rlike(r"[:,\[]\s*+(?:-|\d++[.eE])")
+    has_fraction = F.col(text).rlike(r"[:,\[]\s*+(?:-|\d++[.eE])[\d.eE+-]*+\s*+[,\]}]")
     rows = rows.withColumn("_json", F.when(has_fraction, marked).otherwise(F.col(text)))
 
     # Only texts with other elements than objects are taken apart one by one. Emptying their strings

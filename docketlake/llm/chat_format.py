@@ -16,36 +16,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.llm.batches import arrow_schema, in_small_batches, text_or_empty
+from docketlake.operators.frames import union_all
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 # The backslash comes first, so that those of the other escapes are not escaped again.
 TEXT_ESCAPES = {"\\": r"\0", "###": r"\1", "</turn>": r"\2"}
 ROLE_ESCAPES = {**TEXT_ESCAPES, "\n": r"\3"}
 
-PART_TURNS = 1024
-
 _TURN = re.compile(f"{TURN_START}([^\n]*){ROLE_END}(.*?){TURN_END}", re.DOTALL)
 _ESCAPE = re.compile(r"\\[0-3]")
 _ESCAPED = {escape: control for control, escape in ROLE_ESCAPES.items()}
 _DIGEST_FIELDS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
-def format_conversations(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), part_turns: int = PART_TURNS
-) -> DataFrame:
-    """``conv_id``, ``branch``, ``part``, ``text`` and ``loss_spans`` for the turns that ``best_branches`` gives.
+def format_conversations(turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``conv_id``, ``branch``, ``part``, ``parts``, ``text`` and ``loss_spans`` for the turns of ``best_branches``.
 
     The spans hold the ``start`` (from 0) and ``length``, in characters, of what the ``loss_roles`` say.
-    A conversation is one row, or with more than ``part_turns`` turns one row for each so many, whose
-    texts add up to the whole; so no row or task has to hold it. A null role or text is written as empty.
+    A conversation is one row, or if it is very long one row for each part, whose texts add up to the
+    whole; so no row or task has to hold it. A null role or text is written as empty.
     No text is ever cut, other input columns are ignored, and an empty table gives no rows.
     """
     head = F.concat(F.lit(TURN_START), _escape(text_or_empty("role"), ROLE_ESCAPES), F.lit(ROLE_END))
-    body, keys = _escape(text_or_empty(), TEXT_ESCAPES), ["conv_id", "branch", "part"]
+    body, keys = _escape(text_or_empty(), TEXT_ESCAPES), ["conv_id", "branch", "part", "parts"]
     written = turns.select(
-        "conv_id",
-        "branch",
-        F.floor(F.col("turn") / part_turns).alias("part"),
+        *keys,
         "turn",
         F.concat(head, body, F.lit(TURN_END)).alias("text"),
         F.when(F.col("role").isin(*loss_roles), F.length(body)).cast("long").alias("length"),
@@ -72,7 +67,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     r"""Read each ``conv_id`` and ``branch`` back from its formatted parts, to compare it with its source.
 
     ``turns_sha256`` covers ``role\ntext\n`` of each of the ``n_turns``; ``loss_sha256`` and ``loss_chars``
-    cover the unescaped text under the mask. The parts stream through the hashes one after the other.
+    cover the unescaped text under the mask. A conversation of one part is read where it lies. The parts of
+    a longer one are brought together and stream through the hashes one after the other.
     """
     fields = f"{formatted.select('conv_id', 'branch').schema.toNullable().toDDL()}, {_DIGEST_FIELDS}"
     schema = arrow_schema(fields)
@@ -84,8 +80,9 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(itertools.islice(rows, 4096)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    in_order = formatted.repartition("conv_id", "branch").sortWithinPartitions("conv_id", "branch", "part")
-    return in_small_batches(in_order).mapInArrow(digested, fields)
+    whole, split = formatted.where("parts = 1"), formatted.where("parts > 1")
+    in_order = split.repartition("conv_id", "branch").sortWithinPartitions("conv_id", "branch", "part")
+    return union_all(in_small_batches(parts).mapInArrow(digested, fields) for parts in (whole, in_order))
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

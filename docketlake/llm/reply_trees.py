@@ -1,67 +1,105 @@
 """Turning trees of replies into conversations: the best-scored paths from a root to a leaf.
 
 Each self-join doubles how far every message can see up its tree, so a depth of d takes log2(d) joins.
-The same jumps then list the messages of the chosen paths. Texts take no part until the last join, and
-a message with very many replies is an ordinary skewed key, which Spark splits.
+The same jumps then list the messages of the chosen paths. A message with very many replies is an
+ordinary skewed key, which Spark splits. Texts stay out of all this: they are shuffled once, straight to
+the task that will format them. Only those of a conversation too long for one task take a detour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import materialize, materialize_measured, union_all
+from docketlake.operators.frames import as_join_ids, materialize, materialize_measured, union_all
 from docketlake.operators.ranking import top_per_group
 
+PART_TURNS = 1024
+
 _FLAT_TURN = ["conv_id", "turn", "role", "text"]
 _MESSAGE = ["conv_id", "message_id"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
-    """Flat rows (``conv_id``, ``turn``, ``role``, ``text``) as messages that each reply to the one before.
+    """Flat rows (``conv_id``, an integer ``turn``, ``role``, ``text``) as messages that each reply to the one before.
 
-    Rows go by turn, then role, then text, with nulls last. Repeated rows stay, as separate messages. The
-    row before a conversation's first belongs to another conversation, which makes that first one a root.
+    Rows go by turn, then role, then text, with nulls last. Repeated rows stay, as separate messages.
+    Turns that count up by one serve as ids as they are; only conversations with gaps, ties or nulls are sorted.
     """
-    order = [F.asc_nulls_last(name) for name in _FLAT_TURN]
-    # Ranges of the order split a long conversation. Ids count up within a range, and only its last is passed on.
-    ranged = turns.select(*_FLAT_TURN).repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ranged.withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
-    ranges = ranged.groupBy("range").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    ranges = ranges.withColumn("previous", F.lag("last").over(Window.orderBy("range")))
-    return ranged.join(F.broadcast(ranges), "range").selectExpr(
-        "conv_id", "id AS message_id", "if(id = first, previous, id - 1) AS parent_id", "role", "text", "0D AS score"
+    turns, turn = turns.select(*_FLAT_TURN), F.col("turn").cast("long")
+    counts_up = (F.count_distinct(turn) == F.count("*")) & (F.try_subtract(F.max(turn), F.min(turn)) < F.count("*"))
+    judged = turns.groupBy("conv_id").agg(counts_up.alias("counts_up"))
+    irregular = as_join_ids(judged.where("counts_up IS NOT TRUE").select("conv_id"))
+    numbered = turns.join(irregular, "conv_id", "left_anti").select(
+        "conv_id", turn.alias("message_id"), F.try_subtract(turn, F.lit(1)).alias("parent_id"), "role", "text"
     )
+    renumbered = _number_in_order(turns.join(irregular, "conv_id", "left_semi"))
+    return union_all([numbered, renumbered]).withColumn("score", F.lit(0.0))
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_branches(messages: DataFrame, branches: int = 1, *, part_turns: int = PART_TURNS) -> DataFrame:
     """The turns of each conversation's best paths: ``conv_id``, ``branch``, ``score``, ``turn``, ``role``, ``text``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
     are ranked from 1 by their mean score, then by length, then by the least leaf id; turns count from 0.
+    A path falls into ``parts`` of ``part_turns`` turns, and each turn names its ``part``, from 0.
 
     A message whose parent is null or missing is a root. One on or below a cycle lies on no path, and one
     without a conversation or an id is left out. A null or NaN score is 0. Of messages with the same id,
     the best-scored one counts. Roles and texts pass as they are, whatever their length and null included.
     Other input columns are ignored, and an empty table gives no rows.
     """
-    replies = materialize(_best_versions(messages, "parent_id"))
+    messages = messages.dropna(subset=_MESSAGE)
+    replies = _best_versions(messages.select(*_MESSAGE, _version("parent_id")))
+    replies = materialize(replies.select(*_MESSAGE, "version.*"))
     paths, jumps = _climb(replies)
     answered = replies.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = paths.join(answered, _MESSAGE, "left_anti").withColumn("score", F.col("total") / F.col("length"))
     chosen = top_per_group(leaves, ["conv_id"], [F.desc("score"), F.desc("length"), "message_id"], branches)
-    turns = chosen.selectExpr(*_MESSAGE, "position AS branch", "score", "length - 1 AS turn")
+    turns = chosen.selectExpr(*_MESSAGE, "position AS branch", "score", "length", "length - 1 AS turn")
     for level, jump in reversed(list(enumerate(jumps))):
         turns = _with_ancestors(turns, jump, 1 << level)
-    said = _best_versions(messages, "parent_id", "role", "text").drop("score")
-    return turns.join(said, _MESSAGE).select("conv_id", "branch", "score", "turn", "role", "text")
+    parts = {"part": F.floor(F.col("turn") / part_turns), "parts": F.ceil(F.col("length") / part_turns)}
+    filled = _with_versions(materialize(turns).withColumns(parts).drop("length"), messages, part_turns)
+    return filled.select("conv_id", "branch", "score", "turn", "version.role", "version.text", *parts)
+
+
+def _number_in_order(turns: DataFrame) -> DataFrame:
+    """Chain all rows in one order. The row before a conversation's first is of another one, which makes it a root."""
+    order = [F.asc_nulls_last(name) for name in _FLAT_TURN]
+    # Ranges of the order split a long conversation. Ids count up within a range, and only its last is passed on.
+    ranged = turns.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    ranges = ranged.groupBy("range").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    ranges = ranges.withColumn("previous", F.lag("last").over(Window.orderBy("range")))
+    return ranged.join(F.broadcast(ranges), "range").selectExpr(
+        "conv_id", "id AS message_id", "if(id = first, previous, id - 1) AS parent_id", "role", "text"
+    )
 
 
-def _best_versions(messages: DataFrame, *columns: str) -> DataFrame:
-    """Each identified message once, with its greatest ``score`` and then its greatest ``columns``."""
+def _version(*columns: str) -> Column:
+    """What a message says, in the order that ranks those with one id: its ``score``, then the ``columns``."""
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
-    best = F.max(F.struct(score, *columns)).alias("best")
-    return messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*")
+    return F.struct(score, *columns).alias("version")
+
+
+def _best_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*_MESSAGE).agg(F.max("version").alias("version"))
+
+
+def _with_versions(turns: DataFrame, messages: DataFrame, part_turns: int) -> DataFrame:
+    """The turns with the best ``version`` of their messages, partitioned by conversation and part.
+
+    A conversation of at most ``part_turns`` rows has only part 0, so its texts need no join to find their task.
+    """
+    versions = messages.select(*_MESSAGE, _version("parent_id", "role", "text"))
+    long = as_join_ids(messages.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
+    of_short = versions.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0))
+    wanted_in = turns.join(long, "conv_id", "left_semi").select(*_MESSAGE, "part").distinct()
+    of_long = _best_versions(versions.join(long, "conv_id", "left_semi")).join(wanted_in, _MESSAGE)
+    together = union_all([turns, of_short, of_long]).repartition("conv_id", "part")
+    best = F.max("version").over(Window.partitionBy(*_MESSAGE, "part"))
+    return together.withColumn("version", best).where(F.col("turn").isNotNull())
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -91,4 +129,4 @@ def _with_ancestors(turns: DataFrame, jump: DataFrame, distance: int) -> DataFra
     """The turns, and for each the one that lies ``distance`` before it on its path."""
     both = F.expr("array(struct(message_id, turn), struct(above AS message_id, turn - distance AS turn))")
     joined = turns.join(jump.select(*_MESSAGE, "above"), _MESSAGE, "left").withColumn("distance", F.lit(distance))
-    return joined.select("conv_id", "branch", "score", F.inline(both)).where("turn >= 0")
+    return joined.select("conv_id", "branch", "score", "length", F.inline(both)).where("turn >= 0")

@@ -2,20 +2,24 @@
 
 import hashlib
 import itertools
+import math
 import random
 
+import pytest
+
 from docketlake.llm.chat_format import digest_conversations, format_conversations, parse_turns, unescape
-from docketlake.llm.reply_trees import best_branches, chain_turns
+from docketlake.llm.reply_trees import PART_TURNS, best_branches, chain_turns
 from docketlake.operators.frames import constant_table
-from tests.llm.support import with_clashes
+from tests.llm.support import physical_plan, with_clashes
 from tests.support import bag
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 FLAT_TURNS = "conv_id long, turn long, role string, text string"
-TURNS = "conv_id long, branch int, turn long, role string, text string"
+TURNS = "conv_id long, branch int, turn long, role string, text string, part long, parts long"
 
 
-def test_the_best_paths_equal_brute_force(spark):
+@pytest.mark.parametrize("part_turns", [8, PART_TURNS])
+def test_the_best_paths_equal_brute_force(spark, part_turns):
     rng, messages, expected = random.Random(10), [], {}
     for conv_id, (size, reach) in enumerate([(1, 1), (8, 1), (9, 1), (40, 2), (40, 6), (60, 60)]):
         scores, paths = [float(rng.randrange(3)) for _ in range(size)], [[0]]
@@ -26,8 +30,10 @@ def test_the_best_paths_equal_brute_force(spark):
         leaves = [path for path in paths if not any(other[:-1] == path for other in paths)]
         ranked = sorted((-sum(scores[m] for m in path) / len(path), -len(path), path[-1], path) for path in leaves)
         for branch, (score, _, _, path) in enumerate(ranked[:3], 1):
-            expected |= {(conv_id, branch, -score, turn, "user", str(message)): 1 for turn, message in enumerate(path)}
-    assert bag(best_branches(constant_table(spark, messages, MESSAGES), branches=3)) == expected
+            parts = math.ceil(len(path) / part_turns)
+            for turn, message in enumerate(path):
+                expected[conv_id, branch, -score, turn, "user", str(message), turn // part_turns, parts] = 1
+    assert bag(best_branches(constant_table(spark, messages, MESSAGES), branches=3, part_turns=part_turns)) == expected
 
 
 def test_orphans_are_roots_and_cycles_are_no_paths(spark):
@@ -54,8 +60,27 @@ def test_flat_turns_keep_ties_repeats_and_nulls(spark):
     assert parse_turns(formatted.text) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "z")]
 
 
+def test_any_numbering_of_turns_reads_back_in_order(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    numberings = [range(3), range(5, 16), range(0, 33, 3), [0, 0, 2], [None], [least, least + 1], [least, greatest]]
+    rows = [
+        (conv_id, turn, "user", f"{place:02}")
+        for conv_id, turns in enumerate(numberings)
+        for place, turn in enumerate(turns)
+    ]
+    turns = best_branches(chain_turns(constant_table(spark, rows[::-1], FLAT_TURNS)), part_turns=4)
+    transcripts = ["".join(f"user\n{place:02}\n" for place in range(len(turns))) for turns in numberings]
+    expected = {(conv_id, hashlib.sha256(text.encode()).hexdigest()): 1 for conv_id, text in enumerate(transcripts)}
+    assert bag(digest_conversations(format_conversations(turns)), "conv_id", "turns_sha256") == expected
+
+
+def test_formatting_adds_no_shuffle(spark):
+    turns = best_branches(constant_table(spark, [(1, 1, None, "user", "hello", 0.0)], MESSAGES))
+    assert physical_plan(format_conversations(turns)).count("Exchange") == physical_plan(turns).count("Exchange")
+
+
 def test_the_template_and_its_mask(spark):
-    turns = constant_table(spark, [(1, 1, 1, "assistant", "</turn>🙂"), (1, 1, 0, "user", "é?")], TURNS)
+    turns = constant_table(spark, [(1, 1, 1, "assistant", "</turn>🙂", 0, 1), (1, 1, 0, "user", "é?", 0, 1)], TURNS)
     (formatted,) = format_conversations(turns).collect()
     assert formatted.text == "### user:\né?</turn>\n### assistant:\n\\2🙂</turn>\n"
     assert list(map(tuple, formatted.loss_spans)) == [(35, 3)]
@@ -65,8 +90,8 @@ def test_no_text_can_fake_a_turn_however_the_conversation_is_split(spark):
     pieces = ["", "#", "###", "### user:\n", "</turn>", "</tu", "rn>\n", "\\", "\\1", "0", ":\n", "🙂"]
     texts = ["".join(some) for some in itertools.product(pieces, repeat=3)] + ["long " * 200_000]
     said = [("assistant" if turn % 2 else text, text) for turn, text in enumerate(texts)]
-    turns = constant_table(spark, [(1, 1, turn, *pair) for turn, pair in enumerate(said)], TURNS)
-    formatted = format_conversations(turns, part_turns=100)
+    turns = constant_table(spark, [(1, 1, turn, *pair, turn // 100, 18) for turn, pair in enumerate(said)], TURNS)
+    formatted = format_conversations(turns)
     parts = formatted.sort("part").collect()
     answers = "".join(text for role, text in said if role == "assistant")
     assert len(parts) == 18

@@ -8,6 +8,7 @@ A word of n symbols therefore takes O(n log n) steps, however long it is.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 
@@ -18,6 +19,8 @@ _GAP = (1 << 31) - 1
 _POSITION = (1 << 32) - 1
 # The trees of as many words advance together as have this many leaves.
 _LEAVES_AT_ONCE = 1 << 16
+# For so few words, array operations cost more than they save.
+_FEW_WORDS = 16
 
 
 class Merges:
@@ -35,6 +38,11 @@ class Merges:
         """The rank of each pair; ``no_rank`` if it cannot be merged."""
         return self._ranks[index_in(self._pairs, left << 32 | right)]
 
+    @cached_property
+    def rank_by_pair(self) -> dict[int, int]:
+        """The rank of each mergeable ``left << 32 | right``, for looking up one at a time."""
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
 
 def merge_words(symbols: np.ndarray, bounds: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     """Merge each word ``symbols[bounds[i]:bounds[i + 1]]`` as far as possible. Returns symbols and bounds again."""
@@ -57,7 +65,8 @@ def _merge_in_trees(symbols: np.ndarray, height: int, merges: Merges) -> None:
     """Merge words of ``2 ** height`` places each, of which at least the last is a gap.
 
     All trees share one array in which node i has the children 2i and 2i + 1. With w words, their
-    roots are the nodes w to 2w - 1. Each turn of the loop makes one merge in every unfinished word.
+    roots are the nodes w to 2w - 1. Each turn of the loop makes one merge in every unfinished word,
+    and the last few, such as one of a million letters, are finished one by one.
     """
     size, words = len(symbols), len(symbols) >> height
     places = np.arange(size)
@@ -74,7 +83,7 @@ def _merge_in_trees(symbols: np.ndarray, height: int, merges: Merges) -> None:
         tree[level] = np.minimum(left_children[level], right_children[level])
 
     roots = np.arange(words, 2 * words)
-    while len(roots := roots[tree[roots] < merges.no_rank << 32]):
+    while len(roots := roots[tree[roots] < merges.no_rank << 32]) > _FEW_WORDS:
         best = tree[roots]
         left = best & _POSITION
         right = following[left]
@@ -87,3 +96,23 @@ def _merge_in_trees(symbols: np.ndarray, height: int, merges: Merges) -> None:
         for _ in range(height):
             nodes >>= 1
             tree[nodes] = np.minimum(left_children[nodes], right_children[nodes])
+    for root in roots.tolist():
+        _finish_word(root, merges, *map(memoryview, (tree, symbols, following, preceding)))
+
+
+def _finish_word(
+    root: int, merges: Merges, tree: memoryview, symbols: memoryview, following: memoryview, preceding: memoryview
+) -> None:
+    """Make the remaining merges under one root. An update climbs only as far as it changes a node."""
+    ranks, no_rank, merged = merges.rank_by_pair, merges.no_rank, memoryview(merges.merged)
+    while (best := tree[root]) < no_rank << 32:
+        left = best & _POSITION
+        right = following[left]
+        symbols[left], symbols[right] = merged[best >> 32], _GAP
+        following[left] = following[right]
+        preceding[following[left]] = left
+        for at in (preceding[left], right, left):
+            node, least = len(symbols) + at, ranks.get(symbols[at] << 32 | symbols[following[at]], no_rank) << 32 | at
+            while node >= root and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])

@@ -51,9 +51,16 @@ def test_single_characters_and_long_words_are_coded_like_the_library(tokenizers)
     assert_like_the_library(tokenizers, [f"A{c}b {c}  {c}'s 1{c}.\n{c}" for c in characters] + long_words)
 
 
+def test_a_text_that_is_one_huge_word_is_coded_like_the_library(tokenizers):
+    assert_like_the_library(tokenizers, ["".join(random.Random(1).choices("etaoinsh", k=200_000))])
+
+
+# Few words are merged one by one, and many together.
+@pytest.mark.parametrize("copies", [1, 5, 20])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=40), max_size=6), st.randoms())
-def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(words, rng):
+def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(copies, words, rng):
+    words = words * copies
     pairs = rng.sample([(left, right) for left in range(6) for right in range(6)], 20)
     merged = {pair: rng.randrange(6) for pair in pairs}
     expected = []

@@ -28,9 +28,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def as_list(texts: pa.Array | pa.ChunkedArray) -> list:
+    """Strings or bytes as Python objects. For short ones, this is ten times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts without nulls in UTF-8."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return as_list(texts.cast(pa.large_binary()))
 
 
 def arrow_schema(fields: str) -> pa.Schema:

@@ -57,8 +57,7 @@ def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     """The token ids of a batch of texts without nulls."""
 
     def encode_stretches(stretches: pa.Array) -> pa.ListArray:
-        words = pa.array(map(vocabulary.words, stretches.to_pylist()), pa.list_(pa.string()), size=len(stretches))
-        return _encode_once_each(words, partial(_encode_words, vocabulary))
+        return _encode_once_each(vocabulary.words(stretches), partial(_encode_words, vocabulary))
 
     return _encode_once_each(_stretches(as_bytes(texts)), encode_stretches)
 

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
+from docketlake.llm.batches import as_list
 from docketlake.llm.merge_tree import Merges
 
 # How the format's byte-level step cuts a text into words unless the file has a pattern of its own.
@@ -23,6 +25,11 @@ LOWER_CASING = [
     {"type": "Lowercase"},
 ]
 
+_NOT_LATIN = r"[^\t\n\r -~\xa1-ſ]"
+# Follows each of the Latin texts that are cut in one go, none of which can hold it.
+_END_MARK = "\0"
+_WORD_LISTS = pa.list_(pa.string())
+
 
 class Vocabulary:
     """A tokenizer's symbols, merges and way of cutting words. Raises ``ValueError`` for other kinds of file."""
@@ -50,20 +57,36 @@ class Vocabulary:
         specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
         self._word = regex.compile(pattern)
         self._special = re.compile(f"({specials})")
-        self._needs_care = re.compile(rf"[^\t\n\r -~\xa1-ſ]|{specials}")
+        self._needs_care = "|".join([_NOT_LATIN, *map(re.escape, self.special_ids)])
+        self._sets_mark_apart = self._word.findall(f"! {_END_MARK} !") == ["!", _END_MARK, "!"]
         self._normalizer = Tokenizer.from_str(source).normalizer
         self._cutter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         if any(self._word.fullmatch(token) or len(token.split()) > 1 for token in self.special_ids):
             raise ValueError("Added tokens that look like ordinary words are not supported.")
 
-    def words(self, text: str) -> list[str]:
-        """The normalized words and the special tokens of a text, in order.
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """The normalized words and the special tokens of each text, in order.
 
         Beyond the Latin alphabet, case and character classes differ between Unicode versions, so such
         text is normalized and cut with the tables of the library that defines the format.
         """
-        if not self._needs_care.search(text):
-            return self._word.findall(text.lower() if self._normalizer else text)
+        needs_care = pc.match_substring_regex(texts, self._needs_care)
+        latin = self._latin_words(as_list(texts.filter(pc.invert(needs_care))))
+        others = pa.array(map(self._careful_words, as_list(texts.filter(needs_care))), _WORD_LISTS)
+        return pa.concat_arrays([latin, others]).take(pc.rank(needs_care, tiebreaker="first").to_numpy() - 1)
+
+    def _latin_words(self, texts: list[str]) -> pa.ListArray:
+        """One search over all texts, which is far cheaper than one for each, if the pattern lets marks divide them."""
+        normalize = str.lower if self._normalizer else str
+        if not self._sets_mark_apart:
+            return pa.array(map(self._word.findall, map(normalize, texts)), _WORD_LISTS)
+        marked = normalize(f" {_END_MARK} ".join([*texts, ""]))
+        found = pa.array(self._word.findall(marked, concurrent=False), pa.string())
+        is_word = pc.not_equal(found, _END_MARK)
+        marks = np.flatnonzero(pc.invert(is_word))
+        return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), found.filter(is_word))
+
+    def _careful_words(self, text: str) -> list[str]:
         words = []
         for part in self._special.split(text):
             if part in self.special_ids:

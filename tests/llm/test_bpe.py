@@ -51,6 +51,10 @@ def test_single_characters_and_long_words_are_coded_like_the_library(tokenizers)
     assert_like_the_library(tokenizers, [f"A{c}b {c}  {c}'s 1{c}.\n{c}" for c in characters] + long_words)
 
 
+def test_words_never_join_across_texts(tokenizers):
+    assert_like_the_library(tokenizers, ["a", "b!", "!", "", "\0", " \0 ", "it'", "s ", " ", "ΟΣ", "<|endof", "text|>"])
+
+
 def test_a_text_that_is_one_huge_word_is_coded_like_the_library(tokenizers):
     assert_like_the_library(tokenizers, ["".join(random.Random(1).choices("etaoinsh", k=200_000))])
 

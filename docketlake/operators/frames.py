@@ -84,6 +84,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def materialize_salted(rows: DataFrame, name: str) -> DataFrame:
+    """``materialize`` with a hash of each row's place in its file. That parts equal rows, and alike in every retry."""
+    return materialize(rows).withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames at once."""
     actions = {str(index): partial(materialize, frame) for index, frame in enumerate(frames)}

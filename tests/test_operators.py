@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import constant_table, left_join_to_many, with_group_summary
+from docketlake.operators.frames import constant_table, left_join_to_many, materialize_salted, with_group_summary
 from docketlake.operators.merge import insert_ignore, insert_missing, upsert, with_defaults
 from docketlake.operators.ranking import exact_quantiles, with_position, with_rank
 from docketlake.operators.sampling import example_rows, sample_percent
@@ -117,3 +117,9 @@ def test_samples_are_nested_and_ignore_partitioning(spark):
     assert half < most and 900 < len(half) < 1100 and 1600 < len(most) < 1800
     assert bag(example_rows(rows, "id")) == bag(example_rows(rows.repartition(5), "id"))
     assert values(example_rows(rows.limit(3), "id"), "position") == [1, 2, 3]
+
+
+def test_salts_part_equal_rows_alike_in_every_read(spark):
+    salted = materialize_salted(spark.range(0, 300, 1, 3).select(F.lit("same").alias("name")), "salt")
+    assert len(set(values(salted, "salt"))) == 300
+    assert values(salted.repartition(5), "salt") == values(salted, "salt")

@@ -12,7 +12,8 @@ block's length:
 
 Texts are shuffled once, into bundles of bounded size, which all three steps read. Hashes travel between
 bundles and shards of the hash space as arrays. A bundle sends a hash at most twice, however often it
-occurs, so no passage is a hot key.
+occurs, so no passage is a hot key. Nor is a row: of a crowd of rows equal in id and text, only one enters
+a bundle, and the others are given its result.
 
 Extensions are equal if a 64-bit fingerprint and an independently chosen shard agree. Shards multiply
 with the corpus, so a window is mistaken for another with a chance below 1e-13 at any size.
@@ -35,12 +36,15 @@ from pyspark.sql.types import StructType
 from docketlake.llm.arrays import chain_bounds, find_hashes, run_bounds, sums_between
 from docketlake.llm.batches import as_bytes, text_or_empty
 from docketlake.llm.words import SECOND_FACTOR, Words, window_hashes
+from docketlake.operators.frames import as_join_ids, union_all
 
 WINDOW_WORDS = 13
 BUNDLE_BYTES = 6 << 20
 
 RESULT_FIELDS = "n_words long, n_removed long, repeats array<struct<first_word: long, end_word: long, source_id: long>>"
 
+# What a row takes of a bundle beyond its text. Repeats of one row that would fill this share of one are a crowd.
+_ROW_BYTES, _CROWD_SHARE = 64, 0.25
 _KEY_ROWS = "receiver long, sender long, keys array<int>"
 _EXTENSION_ROWS = "receiver long, sender long, fingerprints array<long>, doc_ids array<long>"
 # The two lowest bits of a probe say that it is also a block, and that it occurs more than once in its bundle.
@@ -62,32 +66,54 @@ def with_repeats_removed(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    total_bytes = documents.agg(F.sum(F.octet_length(text_or_empty()) + 64)).first()[0] or 0
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    search = _AnchorSearch(window_words, max(tasks, math.ceil(total_bytes / bundle_bytes)))
     # The input row passes through Python without its text, of which it only remembers whether it was null.
     packed = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.shards)).alias("bundle"),
+        F.xxhash64("doc_id", "text", F.col("text").isNull()).alias("version"),
         F.col("doc_id").cast("long"),
         text_or_empty(),
         F.struct("*").withField("text", F.col("text").isNotNull()).alias("row"),
     )
-    bundles, added = packed.groupBy("bundle"), StructType.fromDDL(RESULT_FIELDS)
+    size = F.octet_length("text") + _ROW_BYTES
+    versions = packed.groupBy("version").agg(F.max(size).alias("one"), F.sum(size).alias("all"))
+    is_crowd = F.col("all") - F.col("one") > bundle_bytes * _CROWD_SHARE
+    searched_bytes = F.sum(F.when(is_crowd, F.col("one")).otherwise(F.col("all")))
+    total_bytes, crowds = versions.agg(F.zeroifnull(searched_bytes), F.count_if(is_crowd)).first()
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    search = _AnchorSearch(window_words, max(tasks, math.ceil(total_bytes / bundle_bytes)))
+    if crowds:
+        cut = _cut_crowds_once(packed, as_join_ids(versions.where(is_crowd).select("version")), search)
+    else:
+        cut = _cut_in_bundles(packed, search)
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    for name in StructType.fromDDL(RESULT_FIELDS).names:
+        row = row.withField(name, F.col(name))
+    return cut.select(row.alias("row")).select("row.*")
+
+
+def _cut_in_bundles(packed: DataFrame, search: _AnchorSearch) -> DataFrame:
+    """Each ``version`` and ``row`` with the ``RESULT_FIELDS`` and what is left of its ``text``."""
+    bundles = packed.withColumn("bundle", F.pmod("version", F.lit(search.shards))).groupBy("bundle")
     probes = bundles.applyInArrow(lambda bundle: search.index_and_probe(bundle), _KEY_ROWS)
     anchors = probes.groupBy("receiver").applyInArrow(_find_anchors, _KEY_ROWS)
     extensions = bundles.cogroup(anchors.groupBy("receiver")).applyInArrow(
         lambda bundle, received: search.extend(bundle, received), _EXTENSION_ROWS
     )
     sources = extensions.groupBy("receiver").applyInArrow(_find_sources, _EXTENSION_ROWS)
-    cut_rows = StructType([packed.schema["row"], *added]).add("text", "string").toNullable()
+    added = StructType.fromDDL(f"{RESULT_FIELDS}, text string")
+    cut_rows = StructType([*packed.select("version", "row").schema, *added]).toNullable()
     cut_schema = to_arrow_schema(cut_rows)
-    cut = bundles.cogroup(sources.groupBy("receiver")).applyInArrow(
+    return bundles.cogroup(sources.groupBy("receiver")).applyInArrow(
         lambda bundle, received: search.chain_and_cut(bundle, received).cast(cut_schema), cut_rows
     )
-    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
-    for name in added.names:
-        row = row.withField(name, F.col(name))
-    return cut.select(row.alias("row")).select("row.*")
+
+
+def _cut_crowds_once(packed: DataFrame, crowds: DataFrame, search: _AnchorSearch) -> DataFrame:
+    """``_cut_in_bundles`` in which one text without a ``row`` stands for all rows of each version in ``crowds``."""
+    crowded, others = (packed.join(crowds, "version", how) for how in ("left_semi", "left_anti"))
+    cut = _cut_in_bundles(union_all([others, crowded.drop("row").distinct()]), search)
+    stands_in = F.col("row").isNull()
+    copied = crowded.select("version", "row").join(cut.where(stands_in).drop("row"), "version")
+    return union_all([cut.where(~stands_in), copied])
 
 
 @dataclass(frozen=True)
@@ -150,6 +176,7 @@ class _AnchorSearch:
         )
         return pa.table(
             {
+                "version": bundle["version"],
                 "row": bundle["row"],
                 "n_words": words.counts,
                 "n_removed": sums_between(end - first, by_text),

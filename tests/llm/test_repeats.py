@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketlake.llm.repeats import with_repeats_removed
+from docketlake.operators.frames import materialize
 from tests.llm.support import ODD_TEXTS, corpus, made_up_words, physical_plan, with_clashes, words_of
 from tests.support import bag
 
@@ -51,6 +53,16 @@ def test_rows_with_the_same_or_no_id_are_not_earlier(spark):
     assert bag(cut, "doc_id", "text") == bag(corpus(spark, [*rows[:-1], (3, "")]))
 
 
+def test_a_crowd_of_equal_rows_is_searched_once_and_comes_back_whole(spark):
+    few = [(1, "a b c"), (3, "x y z"), (3, "x y z")]
+    crowds = [(2, "a b x y"), (None, "a b"), (None, None), (None, "")]
+    documents = corpus(spark, few + crowds * 500).withColumn("place", F.monotonically_increasing_id())
+    cut = with_repeats_removed(materialize(documents), 2, bundle_bytes=2000)
+    expected = [(1, "a b c"), (3, "z"), (3, "z")] + [(2, "x y"), *crowds[1:]] * 500
+    assert [(row.doc_id, row.text) for row in sorted(cut.collect(), key=lambda row: row.place)] == expected
+    assert "LeftAnti" in physical_plan(cut)
+
+
 def test_columns_of_any_type_pass_through(spark):
     extras = "NULL AS nothing; map(1, array(2.5)) AS nested; timestamp'2024-03-10 01:30' AS at; struct(1 AS a) AS pair"
     documents = corpus(spark, ["a b", None]).selectExpr("*", *extras.split("; "))

@@ -110,7 +110,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest of the ``URL_RULES`` that fits its address."""
-    return judge_urls(read_table(spark, data_dir, "pages"), constant_table(spark, URL_RULES, RULE_FIELDS))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), constant_table(spark, URL_RULES, RULE_FIELDS))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def _is_held_out() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.llm.prefix_sweep import prefix_stacks
+from docketlake.operators.frames import join_null_safe, materialize, result_only
 
 RULE_FIELDS = "verdict string, host string, path string"
 
@@ -15,42 +16,47 @@ _URL = r"://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Each ``page_id`` with the ``host`` and ``path`` of its ``url``, the ``rule`` that decides and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides and the ``verdict``.
 
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains, where the path starts with
     its own. The longest rule wins; of equally long ones that with the longer host, and of equal ones
     ``block``. Hosts are compared with A to Z in lower case and keep any port. Without a fitting rule,
     ``rule`` is null and the verdict is ``default``.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Rows equal in id and URL are judged
-    once. A rule with a null path fits every path; one without a host or a verdict is ignored.
-    URLs of any length are read whole, other input columns are ignored, and no pages give no rows.
-
-    One sweep finds the rule hosts that enclose a page's host. A second one finds, for each of those,
-    the longest rule path that encloses the page's path.
+    A URL that is null or lacks ``://`` has an empty host and path. Repeated rows are each judged.
+    A rule with a null path fits every path; one without a host or a verdict is ignored. URLs of any length
+    are read whole, input columns with the added names are replaced, and an empty table stays empty.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    located = pages.select(
-        "page_id",
-        "url",
-        _lower_ascii(F.regexp_extract(url, _URL, 1)).alias("host"),
-        F.regexp_extract(url, _URL, 2).alias("path"),
-    )
+    address = {"host": _lower_ascii(F.regexp_extract(url, _URL, 1)), "path": F.regexp_extract(url, _URL, 2)}
+    located = pages.withColumns(address).drop("rule", "verdict")
     rules = (
         rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
         .groupBy(_lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
         .agg(F.max("verdict").alias("verdict"))
     )
+    decided = result_only(pages.sparkSession, lambda: _longest_rules(located.select(*address), rules))
+    judged = join_null_safe(located, decided, list(address), "left")
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each different ``host`` and ``path`` that some rule fits, with the longest such ``rule`` and its ``verdict``.
+
+    One sweep over the hosts finds the rule hosts that enclose them. Only the addresses under those enter the
+    second sweep, which finds for each rule host the longest rule path that encloses the address's path.
+    """
+    addresses = materialize(addresses.distinct())
     hosts = rules.select(_host_key("host").alias("prefix"), F.col("host").alias("value")).distinct()
-    hosted = prefix_stacks(located, _host_key("host"), hosts).select("row.*", F.explode_outer("stack").alias("ruled"))
+    enclosing = prefix_stacks(addresses.select("host").distinct(), _host_key("host"), hosts)
+    hosted = addresses.join(materialize(enclosing.select("row.host", F.explode("stack").alias("ruled"))), "host")
 
     name = F.concat("host", "path")
     ranked = F.struct(F.length(name), F.length("host"), name.alias("rule"), "verdict")
     paths = rules.select(_path_key("host").alias("prefix"), ranked.alias("value"))
-    stacks = prefix_stacks(hosted, _path_key("ruled"), paths)
-    innermost = stacks.select("row.*", F.try_element_at("stack", F.lit(-1)).alias("top"))
-    best = innermost.groupBy("page_id", "url", "host", "path").agg(F.max("top").alias("best"))
-    return best.select("page_id", "host", "path", "best.rule", "best.verdict").fillna({"verdict": default})
+    stacks = prefix_stacks(hosted, _path_key("ruled"), paths).where(F.size("stack") > 0)
+    best = stacks.groupBy("row.host", "row.path").agg(F.max(F.element_at("stack", -1)).alias("best"))
+    return best.select("host", "path", "best.rule", "best.verdict")
 
 
 def _host_key(host: str) -> Column:

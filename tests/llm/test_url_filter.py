@@ -21,7 +21,9 @@ def many_ranges(spark):
 
 def judge(spark, pages, rules, **options):
     pages = with_clashes(constant_table(spark, pages, "page_id long, url string"), "host", "row", "verdict")
-    return judge_urls(pages, constant_table(spark, rules, RULE_FIELDS), **options)
+    judged = judge_urls(pages, constant_table(spark, rules, RULE_FIELDS), **options)
+    assert sorted(judged.columns) == ["host", "page_id", "path", "row", "rule", "url", "verdict"]
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def test_stacks_hold_all_prefixes_and_a_hot_key_is_split(spark, many_ranges):
@@ -55,7 +57,7 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     pages = list(enumerate(expected))
-    assert bag(judge(spark, pages * 2, URL_RULES)) == {(page, *expected[url]): 1 for page, url in pages}
+    assert bag(judge(spark, pages * 2, URL_RULES)) == {(page, *expected[url]): 2 for page, url in pages}
 
 
 def test_ties_and_odd_rules(spark, many_ranges):
@@ -78,6 +80,22 @@ def test_ties_and_odd_rules(spark, many_ranges):
     }
 
 
+def test_many_nested_rules_equal_brute_force_without_any_broadcast(spark, many_ranges):
+    rng = random.Random(10)
+    hosts = [".".join(labels) for depth in (1, 2, 3) for labels in itertools.product(["a", "ab", "b"], repeat=depth)]
+    paths = ["/" + "".join(steps) for length in range(4) for steps in itertools.product("x/", repeat=length)]
+    addresses = list(itertools.product(hosts, paths))
+    rules = [(rng.choice(["allow", "block"]), *address) for address in rng.sample(addresses, 120)]
+    addresses += addresses[-1:] * 300
+    expected = {}
+    for page, (host, path) in enumerate(addresses):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1])), default=None)
+        expected[page, host, path, *((best[1] + best[2], best[0]) if best else (None, "allow"))] = 1
+    with settings_in_force(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(judge(spark, enumerate(f"s://{host}{path}" for host, path in addresses), rules)) == expected
+
+
 def test_empty_tables(spark):
     assert judge(spark, [], URL_RULES).collect() == []
     assert bag(judge(spark, [(1, "s://a/")], [])) == {(1, "a", "/", None, "allow"): 1}

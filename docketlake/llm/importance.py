@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docketlake.llm.arrays import sums_between
 from docketlake.llm.batches import Columns, as_bytes, map_batches, slices, text_or_empty, with_computed
 from docketlake.llm.words import Words, window_hashes
-from docketlake.operators.frames import materialize
+from docketlake.operators.frames import materialize_salted
 from docketlake.operators.ranking import with_position
 
 BUCKETS = 10_000
@@ -71,11 +71,12 @@ def resample(weighted: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """Each row's ``doc_id`` and ``log_weight`` with its place in the ``draw``; the first ``count`` are ``kept``.
 
     The noise depends on the seed and the id alone, so reruns and retried tasks draw alike. Rows that
-    share an id, null included, share their noise but take a place each. Ties go to the smaller id.
+    share an id, null included, share their noise but take a place each. Ties go to the smaller id, and a
+    crowd of equal rows is ranked by many tasks.
     Other input columns are ignored. Of a table with fewer than ``count`` rows, or none, all are kept.
     """
     keys = weighted.select("doc_id", "log_weight", (F.col("log_weight") + _gumbel_noise(seed)).alias("key"))
-    drawn = with_position(materialize(keys), [F.desc("key"), "doc_id"])
+    drawn = with_position(materialize_salted(keys, "salt"), [F.desc("key"), "doc_id", F.desc("log_weight"), "salt"])
     drawn = drawn.select("doc_id", "log_weight", F.col("position").alias("draw"))
     return drawn.withColumn("kept", F.col("draw") <= count)
 

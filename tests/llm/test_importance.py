@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketlake.llm.importance import learn_log_ratios, resample, with_log_weight
+from docketlake.session import settings_in_force
 from tests.llm.support import ODD_TEXTS, corpus, with_clashes, words_of
 from tests.support import bag, values
 
@@ -44,6 +45,14 @@ def test_tied_rows_take_one_place_each(spark):
     assert bag(resample(weighted, 3), "draw", "kept") == {(1, True): 1, (2, True): 1, (3, True): 1, (4, False): 1}
 
 
+def test_a_crowd_of_equal_rows_is_ranked_by_many_tasks(spark):
+    weighted = spark.range(4000).selectExpr("7L AS doc_id", "0D AS log_weight")
+    with settings_in_force(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        drawn = resample(weighted, 10).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.draw for row in drawn) == list(range(1, 4001))
+    assert len({row.task for row in drawn}) >= 3
+
+
 def test_empty_tables(spark):
     log_ratios = learn_log_ratios(corpus(spark, []), corpus(spark, ["a b"]))
     assert np.allclose(log_ratios, 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import as_join_ids, materialize, materialize_measured, union_all
+from docketlake.operators.frames import as_join_ids, materialize, materialize_measured, materialize_salted, union_all
 from docketlake.operators.ranking import top_per_group
 
 PART_TURNS = 1024
@@ -67,8 +67,10 @@ def best_branches(messages: DataFrame, branches: int = 1, *, part_turns: int = P
 def _number_in_order(turns: DataFrame) -> DataFrame:
     """Chain all rows in one order. The row before a conversation's first is of another one, which makes it a root."""
     order = [F.asc_nulls_last(name) for name in _FLAT_TURN]
-    # Ranges of the order split a long conversation. Ids count up within a range, and only its last is passed on.
-    ranged = turns.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ranges of the order split a long conversation, through equal rows too.
+    # Ids count up within a range, and only its last is passed on.
+    ranged = materialize_salted(turns, "salt").repartitionByRange(*order, "salt").drop("salt")
+    ranged = ranged.sortWithinPartitions(*order)
     ranged = materialize(ranged.withColumns({"range": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
     ranges = ranged.groupBy("range").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     ranges = ranges.withColumn("previous", F.lag("last").over(Window.orderBy("range")))

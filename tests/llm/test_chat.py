@@ -6,10 +6,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from docketlake.llm.chat_format import digest_conversations, format_conversations, parse_turns, unescape
 from docketlake.llm.reply_trees import PART_TURNS, best_branches, chain_turns
 from docketlake.operators.frames import constant_table
+from docketlake.session import settings_in_force
 from tests.llm.support import physical_plan, with_clashes
 from tests.support import bag
 
@@ -60,6 +62,15 @@ def test_flat_turns_keep_ties_repeats_and_nulls(spark):
     assert parse_turns(formatted.text) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "z")]
 
 
+def test_a_crowd_of_equal_turns_is_chained_by_many_tasks(spark):
+    flat = constant_table(spark, [(1, 0, "user", "again")] * 2000, FLAT_TURNS)
+    with settings_in_force(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chained = chain_turns(flat).select("message_id", "parent_id", F.spark_partition_id()).collect()
+    ids, parents, tasks = zip(*sorted(chained))
+    assert len(set(ids)) == 2000 and parents == (None, *ids[:-1])
+    assert len(set(tasks)) >= 2
+
+
 def test_any_numbering_of_turns_reads_back_in_order(spark):
     least, greatest = -(2**63), 2**63 - 1
     numberings = [range(3), range(5, 16), range(0, 33, 3), [0, 0, 2], [None], [least, least + 1], [least, greatest]]

@@ -1,7 +1,8 @@
 """The operators with their production settings, each as ``query(spark, data_dir)`` over a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url). Long outputs are given as SHA-256 digests.
+``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
+``repeated_passages`` and ``token_round_trip`` give SHA-256 digests in place of long outputs, for comparing runs.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from docketlake.llm import bpe, decontamination, importance, language, toxicity
 from docketlake.llm.batches import text_or_empty
+from docketlake.llm.chat_format import format_conversations
 from docketlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from docketlake.llm.quality_rules import judge_quality
 from docketlake.llm.repeats import with_repeats_removed
+from docketlake.llm.reply_trees import best_branches, chain_turns
 from docketlake.llm.url_filter import RULE_FIELDS, judge_urls
 from docketlake.llm.vocabulary import Vocabulary
 from docketlake.operators.frames import as_join_ids, constant_table
@@ -58,13 +61,23 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.resample(importance.with_log_weight(documents, log_ratios), round(good_share * documents.count()))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages that an earlier document has, and where those came from."""
+    return with_repeats_removed(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the runs of 13 or more words that an earlier document has."""
-    cut = with_repeats_removed(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = texts_without_repeats(spark, data_dir)
     single_spaced = F.trim(F.regexp_replace(text_or_empty(), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a training text, with the spans of the assistant's words as its loss mask."""
+    return format_conversations(best_branches(chain_turns(read_table(spark, data_dir, "conversations"))))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a benchmark item with at most a fifth of its words changed."""
     documents = read_table(spark, data_dir, "documents")
@@ -88,6 +101,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "recognised")
 
 
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids."""
+    coded = bpe.with_token_ids(read_table(spark, data_dir, "documents"), production_vocabulary(tokenizer_dir))
+    return coded.select("doc_id", "token_ids")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document as token ids and decode them again."""
     coded = bpe.with_round_trip(read_table(spark, data_dir, "documents"), production_vocabulary(tokenizer_dir))

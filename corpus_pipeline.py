@@ -6,6 +6,9 @@ further ones included, whatever their names. Texts of any length are read whole,
 
 from __future__ import annotations
 
+import zlib
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,9 @@ from docketlake.llm.near_duplicates import drop_near_duplicates
 from docketlake.llm.queries import production_vocabulary, read_table
 from docketlake.llm.repeats import with_repeats_removed
 from docketlake.operators.frames import join_null_safe, result_only
-from docketlake.session import configure
+from docketlake.session import build_session, configure, temporary_scratch
+from docketlake.sources.filesystem import Folder
+from docketlake.sources.warehouse import Replace, Warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +80,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(warehouse: Warehouse, data_dir: str) -> dict[str, int]:
+    """Keep each stage's result as a table of that name, and return how many documents each left.
+
+    Stored stages are skipped, so a run that was stopped goes on with its first unfinished stage. The input must
+    not change in between. Raises ``ValueError`` if the warehouse was begun from another folder.
+    """
+    spark = warehouse.spark
+    docs = read_table(spark, data_dir, "documents")
+    origin = zlib.crc32(Folder(spark, data_dir).full_path().encode())
+    if warehouse.counters.setdefault("corpus_origin", origin) != origin:
+        raise ValueError(f"{warehouse.root} holds the stages of another corpus than {data_dir}.")
+    left = {"documents": docs.count()}
+    for name, stage in STAGES:
+        if name not in warehouse:
+            with temporary_scratch(spark):
+                warehouse.write(**{name: Replace(stage(spark, docs, data_dir))})
+        docs = warehouse[name]
+        left[name] = docs.count()
+    return left
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("warehouse", help="where the stages are kept; name it again to resume")
+    args = parser.parse_args(argv)
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), args.warehouse)
+    for name, count in run_into(warehouse, args.data_dir).items():
+        print(f"{name}: {count}")
+
+
 def _beside_row(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole ``row``, whose columns their results then cannot replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from docketlake.operators.frames import constant_table, materialize
+from docketlake.sources.warehouse import Warehouse
 from tests.llm.support import with_clashes
 from tests.support import pairs
 
@@ -60,3 +61,22 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, data_dir):
 def test_an_empty_corpus_runs_through(spark, data_dir):
     constant_table(spark, [], DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, data_dir, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    documents = constant_table(spark, [(doc, TEXTS[doc], "en", None, 7) for doc in (1, 2, 12, 20, 31, 40)], DOCUMENTS)
+    stages, root = dict(corpus_pipeline.STAGES), f"{data_dir}/stages"
+    for folder in (data_dir, f"{data_dir}/other"):
+        documents.write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | {"substring_dedup": stop}).items()))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main([data_dir, root])
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.main([f"{data_dir}/other", root])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list((stages | {"language_id": stop, "near_dedup": stop}).items()))
+    corpus_pipeline.main([data_dir, root])
+    assert capsys.readouterr().out.split()[1::2] == ["6", "5", "4", "3", "2", "2"]
+    assert pairs(Warehouse(spark, root)["bpe"], "doc_id", "n_tokens").keys() == {1, 2}

@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import materialize, materialize_measured, union_all
+from docketlake.operators.frames import join_counted, materialize, materialize_measured, union_all
 from docketlake.operators.graph import ENDS, paths_from, simple_edges, store_pass, strides
 from docketlake.operators.pairing import pair_up
 from docketlake.operators.ranking import with_running_total
@@ -20,6 +20,9 @@ from docketlake.operators.ranking import with_running_total
 # 2^12 registers give a standard error of 1.6%. Sets of up to some hundred nodes are counted exactly.
 SKETCH_BITS = 12
 
+# In a join, a sketch weighs as much as one row of keys for every so many of its bytes.
+ROW_BYTES = 100
+
 # Which nodes count as hubs changes the cost only, never the result.
 HUB_DEGREE = 2000
 MOST_HUBS = 16
@@ -55,12 +58,13 @@ def approx_reach_summary(edges: DataFrame) -> DataFrame:
 
     A node that adds nothing to a sketch goes unnoticed, so for large sets ``max_depth`` may be too small.
     """
-    edges = materialize(_edges_in_both_directions(simple_edges(edges)))
+    edges, counted = materialize_measured(_edges_in_both_directions(simple_edges(edges)), edges=F.count("*"))
     nodes = _in_both_directions(edges.select("target.node").distinct())
     own = nodes.groupBy("target").agg(F.hll_sketch_agg(F.xxhash64("node"), SKETCH_BITS).alias("sketch"))
-    state = materialize(own.withColumns({"size": F.lit(1).cast("long"), "depth": F.lit(0)}))
+    state, measured = _store_sketches(own.withColumns({"size": F.lit(1).cast("long"), "depth": F.lit(0)}), 0)
     for depth in itertools.count(1):
-        sent = state.where(F.col("depth") == depth - 1).selectExpr("target AS source", "sketch").join(edges, "source")
+        senders = state.where(F.col("depth") == depth - 1).selectExpr("target AS source", "sketch")
+        sent = join_counted(senders, edges, "source", measured["weight"], counted["edges"])
         merged = (
             union_all([state, sent.drop("source")])
             .groupBy("target")
@@ -69,12 +73,19 @@ def approx_reach_summary(edges: DataFrame) -> DataFrame:
         size = F.hll_sketch_estimate("sketch")
         last_growth = F.when(size > F.col("size"), depth).otherwise(F.col("depth"))
         grown = {"depth": last_growth, "size": F.greatest(size, "size")}
-        state, measured = materialize_measured(merged.withColumns(grown), grown=F.count_if(F.col("depth") == depth))
+        state, measured = _store_sketches(merged.withColumns(grown), depth)
         if not measured["grown"]:
             break
     return _summarize(state)
 
 
+def _store_sketches(state: DataFrame, depth: int) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize a pass, with the number of sketches that have ``grown`` at ``depth`` and their ``weight`` in rows."""
+    has_grown = F.col("depth") == depth
+    weight = F.sum(F.when(has_grown, F.ceil(F.length("sketch") / ROW_BYTES)))
+    return materialize_measured(state, grown=F.count_if(has_grown), weight=F.zeroifnull(weight))
+
+
 def _walk_bitmaps(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Partial counts, as ``size``, of the nodes of each ``source_class`` at each ``depth`` from each ``target``.
 

@@ -7,18 +7,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from docketlake.operators import pairing
+from docketlake.operators import frames, pairing
 from docketlake.operators.frames import left_join_to_many, materialize, with_group_summary
 from docketlake.operators.json_columns import with_json_objects
 from docketlake.operators.merge import upsert
 from docketlake.operators.ranking import with_running_total
+from docketlake.operators.reach import approx_reach_summary
 from docketlake.plans.court.incremental import select_loads
 from docketlake.registry import QUERIES
 from docketlake.session import settings_in_force
 from docketlake.sources.court_files import find_court_files, parse_rows
 from docketlake.sources.csv_records import read_records
 from docketlake.sources.warehouse import Append, Warehouse
-from tests.support import court_file, table, values
+from tests.support import bag, court_file, table, values
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -47,6 +48,20 @@ def skewed(spark):
         yield spark.range(60_000, numPartitions=12).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, plan):
+    """The plan of each table that a job stores, as adaptive execution leaves it."""
+    plans, write_parquet = [], frames.write_parquet
+
+    def explained(rows, path, /, **measures):
+        rows.toArrow()
+        plans.append(plan(rows).partition("== Initial Plan ==")[0])
+        return write_parquet(rows, path, **measures)
+
+    monkeypatch.setattr(frames, "write_parquet", explained)
+    return plans
+
+
 def largest_share(rows):
     """The share of the rows that the fullest task produces."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
@@ -114,6 +129,21 @@ def test_a_key_with_small_inputs_and_a_large_product_is_split(spark, monkeypatch
     assert found == wanted
 
 
+def test_sketches_pass_along_many_edges_without_a_broadcast(spark, stored_plans):
+    chains = spark.range(12_000).selectExpr("stack(2, 'a' || id, 'b' || id, 'b' || id, 'c' || id) AS (source, target)")
+    summary = approx_reach_summary(chains).drop("node")
+    assert bag(summary) == {(0, 2, 2): 12_000, (1, 1, 1): 12_000, (2, 0, 0): 12_000}
+    assert stored_plans and not any("BroadcastExchange" in stored for stored in stored_plans)
+
+
+def test_few_but_full_sketches_are_not_broadcast(spark, stored_plans):
+    spokes = spark.range(3000).selectExpr("stack(2, 'in' || id, 'hub', 'hub', 'out' || id) AS (source, target)")
+    feeders = approx_reach_summary(spokes).where("node LIKE 'in%'")
+    assert values(feeders, "downstream") == pytest.approx([3001] * 3000, rel=0.05)
+    many, few_and_light, few_and_full = ["BroadcastExchange" in stored for stored in stored_plans if "Join" in stored]
+    assert few_and_light and not many and not few_and_full
+
+
 def test_the_records_of_small_files_are_not_shuffled(spark, plan, tmp_path):
     (tmp_path / "Court Data.csv").write_text(court_file({"id": "1"}))
     files = find_court_files(spark, tmp_path)

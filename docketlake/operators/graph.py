@@ -9,11 +9,20 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.frames import join_null_safe, materialize, materialize_measured, union_all, with_group_summary
+from docketlake.operators.frames import (
+    BROADCAST_ROWS,
+    join_counted,
+    join_null_safe,
+    materialize,
+    materialize_measured,
+    union_all,
+    with_group_summary,
+)
 from docketlake.operators.pairing import pair_up
 
 ENDS = ["source", "target"]
@@ -40,7 +49,8 @@ class Stride:
     def advance(self, rows: DataFrame, count: int) -> DataFrame:
         """Move each of at most ``count`` rows from its ``target`` along every step, and add to its ``depth``."""
         halves = rows.withColumnRenamed("target", "via"), self.steps.toDF("via", "target")
-        moved = pair_up(*halves, "via", count * self.count)
+        join = partial(join_counted, left_rows=count, right_rows=self.count)
+        moved = pair_up(*halves, "via", count * self.count, join)
         return moved.drop("via").withColumn("depth", F.col("depth") + self.length)
 
 
@@ -73,21 +83,26 @@ def paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     seeds = starts.select("source", F.col("source").alias("target"), "max_depth", F.lit(0).alias("depth"))
     paths, measured = store_pass(seeds, 0)
-    found, count, reached = [paths], measured["count"], 0
+    found, counts, reached = [paths], {0: measured["count"]}, 0
     for stride in strides(edges):
-        known = union_all(found)
-        frontier = known.where(F.col("depth") > reached - stride.length)
-        reached += stride.length
+        known, settled = union_all(found), reached - stride.length
+        if measured["longest"] <= BROADCAST_ROWS:
+            # Only starts with a path of the full depth can go on. Once they are few, the rest stay out of the shuffle.
+            unfinished = paths.where(F.col("depth") == reached).select("source")
+            known = known.join(F.broadcast(unfinished), "source", "left_semi")
+        count = sum(rows for deepest, rows in counts.items() if deepest > settled)
         longer = (
-            stride.advance(frontier, count)
+            stride.advance(known.where(F.col("depth") > settled), count)
             .where(F.col("max_depth").isNull() | (F.col("depth") <= F.col("max_depth")))
+            .unionByName(known)
             .groupBy(*ENDS)
             .agg(F.min("max_depth").alias("max_depth"), F.min("depth").alias("depth"))
-            .join(known.join(frontier.select("source").distinct(), "source", "left_semi"), ENDS, "left_anti")
+            .where(F.col("depth") > reached)
         )
+        reached += stride.length
         paths, measured = store_pass(longer, reached)
         found.append(paths)
-        count += measured["count"]
+        counts[reached] = measured["count"]
         if not measured["longest"]:
             break
     return union_all(found).where("depth > 0").drop("max_depth")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,24 @@ from docketlake.operators.frames import materialize_measured, union_all, without
 PAIRS_PER_TASK = 20_000_000
 
 
-def pair_up(left: DataFrame, right: DataFrame, key: str, most_pairs: float = math.inf) -> DataFrame:
+def pair_up(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    most_pairs: float = math.inf,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = DataFrame.join,
+) -> DataFrame:
     """The inner join on ``key``, in which a key with many rows on both sides is spread over a grid of tasks.
 
     Adaptive execution goes by input size, and so misses a key whose inputs are small but whose product is
     huge. Both sides are read once more to measure that, unless the caller knows ``most_pairs`` to be small.
+    The keys that need no grid meet in ``join``.
     """
     if most_pairs <= PAIRS_PER_TASK:
-        return left.join(right, key)
+        return join(left, right, key)
     grids, measured = materialize_measured(_grids(left, right, key), cells=F.sum(F.col("_rows") * F.col("_columns")))
     if not measured["cells"]:
-        return left.join(right, key)
+        return join(left, right, key)
     cell = [key, "_row", "_column"]
 
     def dealt(side: DataFrame, one: str, every: str) -> DataFrame:
@@ -31,8 +39,8 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, most_pairs: float = mat
         copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
         return copied.drop("_rows", "_columns").repartition(measured["cells"], *cell)
 
-    hot = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), cell).drop("_row", "_column")
-    return left.join(grids, key, "left_anti").join(right, key).unionByName(hot)
+    hot = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), cell)
+    return join(left.join(grids, key, "left_anti"), right, key).unionByName(hot.drop("_row", "_column"))
 
 
 def pair_up_or_keep(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -58,10 +58,11 @@ def column_origins(crawl: DataFrame) -> DataFrame:
     sources = F.filter("derived_from", lambda source: source["asset"].isNotNull() & source["column_name"].isNotNull())
     columns = materialize(crawl.select(F.struct("asset", "column_name").alias("target"), sources.alias("sources")))
     edges = columns.select(F.explode("sources").alias("source"), "target")
-    known = columns.selectExpr("target AS source", "coalesce(array_size(sources), 0) AS inputs")
+    # Column names compress so well that Spark would take these tables for small and broadcast the whole catalog.
+    known = columns.selectExpr("target AS source", "coalesce(array_size(sources), 0) AS inputs").hint("merge")
     origins = materialize(edges.select("source").distinct().join(known, "source", "left").where("nvl(inputs, 0) = 0"))
     paths = paths_from(edges, origins.withColumn("max_depth", F.lit(None).cast("int")))
-    return paths.join(origins, "source").selectExpr(
+    return paths.join(origins.hint("merge"), "source").selectExpr(
         "target.*",
         "source.asset AS origin_asset",
         "source.column_name AS origin_column",

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from docketlake.operators import graph, reach
+from docketlake.operators import frames, graph, pairing, reach
 from docketlake.operators.frames import constant_table
 from tests.support import bag, pairs
 
@@ -72,6 +72,15 @@ def test_paths_from_some_nodes_up_to_their_own_depths(spark, edges):
     assert bag(graph.paths_from(frame(spark, edges), starts)) == as_rows(expected)
 
 
+def test_paths_are_the_same_when_passes_shuffle_and_spread_hubs(spark, monkeypatch):
+    for module in (frames, graph):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(pairing, "PAIRS_PER_TASK", 50)
+    edges = frame(spark, GRAPHS["hubs"])
+    starts = edges.selectExpr("source", "int(NULL) AS max_depth").distinct()
+    assert bag(graph.paths_from(edges, starts)) == as_rows(distances(GRAPHS["hubs"]))
+
+
 def summary_by_search(edges):
     summary = {}
     for (source, target), depth in distances(edges).items():

@@ -13,6 +13,7 @@ from docketlake.operators.json_columns import with_json_objects
 from docketlake.operators.merge import upsert
 from docketlake.operators.ranking import with_running_total
 from docketlake.operators.reach import approx_reach_summary
+from docketlake.plans.catalog.lineage import column_origins
 from docketlake.plans.court.incremental import select_loads
 from docketlake.registry import QUERIES
 from docketlake.session import settings_in_force
@@ -144,6 +145,17 @@ def test_few_but_full_sketches_are_not_broadcast(spark, stored_plans):
     assert few_and_light and not many and not few_and_full
 
 
+def test_many_columns_are_traced_without_a_broadcast(spark, stored_plans):
+    crawl = spark.range(12_000).selectExpr(
+        "stack(3, 'raw', NULL, 'view', 'raw', 'top', 'view') AS (asset, reads)",
+        "'column' || id AS column_name",
+    )
+    crawl = crawl.withColumn("derived_from", F.expr("array((reads AS asset, column_name))"))
+    origins = bag(materialize(column_origins(crawl)), "asset", "origin_asset", "depth", "origin_exists")
+    assert origins == {("view", "raw", 1, True): 12_000, ("top", "raw", 2, True): 12_000}
+    assert stored_plans and not any("BroadcastExchange" in stored for stored in stored_plans)
+
+
 def test_the_records_of_small_files_are_not_shuffled(spark, plan, tmp_path):
     (tmp_path / "Court Data.csv").write_text(court_file({"id": "1"}))
     files = find_court_files(spark, tmp_path)
